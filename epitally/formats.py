@@ -26,19 +26,23 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# A code point that Unicode reserves for a program's own use. It takes the place of CSV defaults that do occur in text.
+_NONCHARACTER = chr(0xFDD0)
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NONCHARACTER,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# CSV that keeps white space, quotes and line breaks. Null is written as nothing and empty text as "". The reader tells
-# them apart only if its word for null is not the empty text, so it is given a noncharacter that no file holds. Files
-# with line breaks inside values cannot be split among tasks, so their length is limited.
+# CSV that keeps white space, quotes and line breaks. Null is written as nothing and empty text as "", which the reader
+# tells apart as long as its word for null is not the empty text. Files with line breaks inside values cannot be split
+# among tasks, so their length is limited.
 CSV = FileFormat(
     "csv",
     write_options={**_CSV_DIALECT, "maxRecordsPerFile": "1000000"},
-    read_options={**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": chr(0xFDD0) + "null"},
+    read_options={**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": _NONCHARACTER + "null"},
 )

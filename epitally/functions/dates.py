@@ -4,37 +4,48 @@ Each source states the formats it uses, so that 03/04/2020 is never guessed to b
 order and cast, which does not depend on the session's time zone or parser policy and raises nothing for bad dates.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import ColumnOrName, as_column
+from epitally.functions.text import matches
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# For each format, the shapes that it accepts and how each is rewritten to year-month-day. Two-digit years are 20yy,
-# except that dd-MM-yy reads 69 to 99 as 19yy.
+
+def _year_first(text: Column) -> Column:
+    return text
+
+
+def _day_first(separator: str, century: str = "") -> Callable[[Column], Column]:
+    def reorder(text: Column) -> Column:
+        day, day_and_month, year = [F.substring_index(text, separator, count) for count in (1, 2, -1)]
+        return F.concat_ws("-", F.concat(F.lit(century), year), F.substring_index(day_and_month, separator, -1), day)
+
+    return reorder
+
+
+# For each format, the shapes that it accepts and how each is put in ISO order. Two-digit years are 20yy, except that
+# dd-MM-yy reads 69 to 99 as 19yy.
 DATE_FORMATS = {
-    "yyyy-MM-dd": [(rf"{_YEAR}-\d\d-\d\d", None)],
-    "yyyy-M-d": [(rf"{_YEAR}-\d\d?-\d\d?", None)],
-    "yyyy-MM-dd HH:mm:ss": [(rf"({_YEAR}-\d\d-\d\d) {_TIME}", "$1")],
-    "d/M/yyyy": [(rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$2-$1")],
-    "dd-MM-yyyy": [(rf"(\d\d)-(\d\d)-({_YEAR})", "$3-$2-$1")],
-    "dd/MM/yy": [(r"(\d\d)/(\d\d)/(\d\d)", "20$3-$2-$1")],
-    "dd-MM-yy": [(r"(\d\d)-(\d\d)-(69|[7-9]\d)", "19$3-$2-$1"), (r"(\d\d)-(\d\d)-(\d\d)", "20$3-$2-$1")],
+    "yyyy-MM-dd": {rf"{_YEAR}-\d\d-\d\d": _year_first},
+    "yyyy-M-d": {rf"{_YEAR}-\d\d?-\d\d?": _year_first},
+    "yyyy-MM-dd HH:mm:ss": {rf"{_YEAR}-\d\d-\d\d {_TIME}": _year_first},
+    "d/M/yyyy": {rf"\d\d?/\d\d?/{_YEAR}": _day_first("/")},
+    "dd-MM-yyyy": {rf"\d\d-\d\d-{_YEAR}": _day_first("-")},
+    "dd/MM/yy": {r"\d\d/\d\d/\d\d": _day_first("/", "20")},
+    "dd-MM-yy": {r"\d\d-\d\d-(?:[0-5]\d|6[0-8])": _day_first("-", "20"), r"\d\d-\d\d-\d\d": _day_first("-", "19")},
 }
 
 
 def parse_date(text: ColumnOrName, *formats: str) -> Column:
     """The text as a date, read by the first of ``formats`` that has its shape; null otherwise or if impossible."""
     text = as_column(text)
-    rewritten = []
-    for name in formats:
-        for shape, template in DATE_FORMATS[name]:
-            pattern = rf"\A{shape}\z"
-            iso = F.regexp_replace(text, pattern, template) if template else text
-            rewritten.append(F.when(text.rlike(pattern), iso))
-    return F.coalesce(*rewritten).try_cast("date")
+    shapes = [shape for name in formats for shape in DATE_FORMATS[name].items()]
+    return F.coalesce(*[F.when(matches(text, shape), reorder(text)) for shape, reorder in shapes]).try_cast("date")
 
 
 def iso_date(day: ColumnOrName) -> Column:

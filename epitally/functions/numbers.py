@@ -25,7 +25,7 @@ def parse_grouped_count(text: ColumnOrName) -> Column:
 
 def parse_exported_count(text: ColumnOrName) -> Column:
     """A count as exported by tools that hold it as a float, so that ``12.0`` is 12."""
-    return F.regexp_extract(as_column(text), r"\A(\d{1,18})(?:\.0)?\z", 1).try_cast("bigint")
+    return F.when(matches(text, r"\d{1,18}(?:\.0)?"), F.substring_index(as_column(text), ".", 1)).cast("bigint")
 
 
 def parse_decimal(text: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def strip_whitespace(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return strip_whitespace(text) == ""
+    # Most values begin with a visible ASCII character, which a comparison settles far sooner than trimming.
+    return ~as_column(text).between("!", "~") & (strip_whitespace(text) == "")
 
 
 def null_if_blank(text: ColumnOrName) -> Column:
@@ -42,7 +44,7 @@ def null_if_empty(text: ColumnOrName) -> Column:
 
 def strip_markers(text: ColumnOrName, markers: str) -> Column:
     """The text without any of the characters in ``markers``, such as footnote signs."""
-    return F.translate(as_column(text), markers, "")
+    return reduce(lambda stripped, marker: replace_substring(stripped, marker, ""), markers, as_column(text))
 
 
 def replace_substring(text: ColumnOrName, old: str, new: str) -> Column:

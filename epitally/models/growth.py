@@ -35,24 +35,26 @@ def closest_curve(df: DataFrame, timeline: Timeline, value: str, curves: GrowthC
 def linear_or_exponential(df: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Fit a line to each series' positive values and another to their logarithms, and say which is ``better``."""
     x, y, series = F.col("x"), F.col(value), timeline.whole()
+    # Logarithms relative to the first value keep their precision in a large series that barely moves.
+    growth = F.log(y / F.col("first_value"))
     lines = {
         "intercept": F.regr_intercept(y, x).over(series),
         "slope": F.regr_slope(y, x).over(series),
-        "log_level": F.regr_intercept(F.log(y), x).over(series),
-        "log_factor": F.regr_slope(F.log(y), x).over(series),
+        "log_level": F.regr_intercept(growth, x).over(series),
+        "log_factor": F.regr_slope(growth, x).over(series),
     }
     results = {
         "intercept": F.first("intercept"),
         "slope": F.first("slope"),
-        "start_level": F.exp(F.first("log_level")),
+        "start_level": F.first(F.col("first_value") * F.exp("log_level")),
         "daily_factor": F.exp(F.first("log_factor")),
         "linear_rmse": _rmse(y, F.col("intercept") + F.col("slope") * x),
-        "exponential_rmse": _rmse(y, F.exp(F.col("log_level") + F.col("log_factor") * x)),
+        "exponential_rmse": _rmse(y, F.col("first_value") * F.exp(F.col("log_level") + F.col("log_factor") * x)),
     }
     exponential_wins = F.col("linear_rmse") - F.col("exponential_rmse") > NOISE
     return (
         df.where(y > 0)
-        .withColumn("x", timeline.days_since_first())
+        .withColumns({"x": timeline.days_since_first(), "first_value": F.first(y).over(timeline.ordered())})
         .withColumns(lines)
         .groupBy(*timeline.keys)
         .agg(F.count("*").alias("days"), *[snap_to_zero(result, NOISE).alias(name) for name, result in results.items()])

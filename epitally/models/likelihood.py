@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 
 # The smallest and largest gap, as multiples of the series' range.
 GAP_RANGE = (1e-6, 1e3)
-GRID_POINTS = 10
+GRID_POINTS = 8
 REFINEMENTS = 8
 SOLVER_STEPS = 12
 
@@ -33,7 +33,7 @@ _RESULTS = [*PARAMETERS, "log_likelihood"]
 
 
 def _mean(values, weights):
-    return (values * weights).sum(axis=-1)
+    return np.einsum("...d,...d->...", values, weights)
 
 
 def _log_gamma(x):

@@ -38,9 +38,9 @@ def is_missing(name: str) -> Column:
     return F.col(name).isNull() | F.isnan(name)
 
 
-def drop_sparse_rows(df: DataFrame, columns: Sequence[str], more_than: int) -> DataFrame:
-    """Keep the rows in which more than ``more_than`` of ``columns`` have a value."""
-    return df.dropna(thresh=more_than + 1, subset=list(columns))
+def filled_fields(columns: Sequence[str]) -> Column:
+    """How many of ``columns`` have a value in a row, which tells records from nearly empty rows."""
+    return sum(F.isnotnull(name).cast("int") for name in columns)
 
 
 def exclude_label(df: DataFrame, name: str, label: str) -> DataFrame:

@@ -3,12 +3,19 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.columns import nested_literal
+
 MAX_CATEGORIES = 10_000
 
 
+def table_of(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
+    """A short list of texts as a table with one column."""
+    return spark.range(1, numPartitions=1).select(F.explode(nested_literal(list(texts), "array<string>")).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows and filling absent columns with null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -16,7 +16,7 @@ from epitally.session import parallelism
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 PARTS_PER_TASK = 8
-MIN_PART_ROWS = 1_000
+MIN_HOT_ROWS = 2_000
 MAX_PARTS = 65_536
 
 
@@ -63,8 +63,9 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups:
         .take(most_parts // 2 + 1)
     )
     rows_by_hash = dict(largest)
-    rows_per_part = max(rows_by_hash.pop(None, 0) / most_parts, MIN_PART_ROWS)
-    parts = {group: int(rows / rows_per_part) for group, rows in rows_by_hash.items() if rows >= 2 * rows_per_part}
+    rows_per_part = rows_by_hash.pop(None, 0) / most_parts
+    threshold = max(2 * rows_per_part, MIN_HOT_ROWS)
+    parts = {group: int(rows / rows_per_part) for group, rows in rows_by_hash.items() if rows >= threshold}
     return HotGroups(tuple(keys), parts, rows_per_part)
 
 

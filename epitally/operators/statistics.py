@@ -11,6 +11,7 @@ from epitally.functions.numbers import or_zero
 from epitally.functions.text import is_blank
 from epitally.operators.joins import lookup_join
 from epitally.operators.ordering import Descending, position, running_total, with_running
+from epitally.operators.reshape import table_of
 from epitally.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -119,9 +120,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("maximum"),
         )
     )
-    names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return (
-        names.join(moments, "column_name", "left")
+        table_of(df.sparkSession, "column_name", columns)
+        .join(moments, "column_name", "left")
         .join(exact_quantiles(counts, ["column_name"], "value", QUARTILES), "column_name", "left")
         .withColumn("value_count", or_zero("value_count"))
         .select("column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.numbers import or_zero
+from epitally.operators.reshape import union_all
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,13 @@ def revised_rows(
     values = [name for name in fresh.columns if name not in row_keys]
     compared = [name for name in derive(fresh).columns if name not in row_keys]
     is_fresh = F.col("_fresh").isNotNull()
-    old_rows = stored.select(*row_keys, F.struct(*compared).alias("_stored"))
-    both = old_rows.join(fresh.select(*row_keys, F.struct(*values).alias("_fresh")), row_keys, "full")
+    sides = [
+        stored.select(*row_keys, F.struct(*compared).alias("_stored")),
+        fresh.select(*row_keys, F.struct(*values).alias("_fresh")),
+    ]
+    # Pairing by an aggregate within the entity's partition lets the window below use the same shuffle and sort.
+    by_entity = union_all(sides).repartition(*timeline.keys)
+    both = by_entity.groupBy(*row_keys).agg(*[F.first(side, True).alias(side) for side in ("_stored", "_fresh")])
     current = {name: F.when(is_fresh, F.col("_fresh")[name]).otherwise(F.col("_stored")[name]) for name in values}
     return (
         derive(both.withColumns(current))

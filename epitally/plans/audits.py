@@ -94,11 +94,11 @@ def case_list_vs_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = panel_reports(read_table(spark, data_dir, "daily_reports"))
     official = reports.select(*REGION_DAY, or_zero("confirmed").alias("confirmed"))
-    listed = exported_cases(spark, data_dir).select("detected_state", "diagnosed_date", F.lit(True))
+    listed = exported_cases(spark, data_dir).select("detected_state", "diagnosed_date", "diagnosed_date")
     days = (
-        union_all([official, listed.toDF(*REGION_DAY, "is_listed").dropna()])
+        union_all([official, listed.toDF(*REGION_DAY, "diagnosed_date")])
         .groupBy(*REGION_DAY)
-        .agg(F.max("confirmed").alias("confirmed"), F.count("is_listed").alias("listed_today"))
+        .agg(F.max("confirmed").alias("confirmed"), F.count("diagnosed_date").alias("listed_today"))
     )
     return (
         days.withColumn("listed_so_far", REGION_TIMELINE.running_total("listed_today"))

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from epitally.functions.columns import evaluate_once
 from epitally.functions.dates import parse_date
 from epitally.functions.numbers import or_zero, ratio
-from epitally.functions.text import recode
+from epitally.operators.cleaning import recode_values
 from epitally.operators.dedupe import dedupe_by_max
 from epitally.operators.timeseries import Timeline
 from epitally.sinks.publish import publish_table, setting_aside
-from epitally.sources.json_feeds import parse_keyed_series
+from epitally.sources.json_feeds import parse_keyed_series, reject_records
 from epitally.sources.parsed import Parsed
 from epitally.sources.tables import read_documents
 from epitally.storage import output_dir
@@ -30,15 +30,10 @@ COUNTRY_NAMES = {"US": "United States", "Korea,South": "South Korea"}
 def parse_country_feeds(feeds: DataFrame) -> Parsed:
     """One dated report per record of a table or stream of fetches. Records without a valid date are rejected."""
     parsed = parse_keyed_series(feeds, "country", StructType.fromDDL(RECORD_SCHEMA))
-    undated = F.col("reason").isNull() & F.col("report_date").isNull()
-    rows = parsed.rows.withColumn("report_date", evaluate_once(parse_date("date", "yyyy-M-d"))).withColumns(
-        {
-            "country": recode("country", COUNTRY_NAMES),
-            "text": F.when(undated, F.to_json(F.struct("country", "date", *COUNTS))).otherwise(F.col("text")),
-            "reason": F.when(undated, "undated record").otherwise(F.col("reason")),
-        }
-    )
-    return replace(parsed, rows=rows.drop("date"), accepted_columns=[*COUNTRY_DAY, *COUNTS])
+    rows = parsed.rows.withColumn("report_date", evaluate_once(parse_date("date", "yyyy-M-d")))
+    rows = recode_values(rows, {"country": COUNTRY_NAMES})
+    dated = reject_records(replace(parsed, rows=rows), F.isnull("report_date"), "no valid date")
+    return replace(dated, accepted_columns=[*COUNTRY_DAY, *COUNTS])
 
 
 def country_counts(reports: DataFrame) -> DataFrame:

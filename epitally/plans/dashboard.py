@@ -14,7 +14,6 @@ from epitally.plans.countries import country_panel
 from epitally.plans.patients import (
     AGE_RANGES,
     RECORD_VERSION,
-    clean_feed_records,
     current_patients,
     detailed_cases,
     exported_cases,
@@ -164,7 +163,7 @@ def age_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def transmission_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients by transmission category, at state and at district level. Each counts once, by the latest record."""
     state, district, category = fields = ["detectedstate", "detecteddistrict", "typeoftransmission"]
-    records = clean_feed_records(parse_case_feeds(read_documents(spark, data_dir, "case_feeds")).accepted)
+    records = parse_case_feeds(read_documents(spark, data_dir, "case_feeds")).accepted
     patients = current_patients(records.select("patientnumber", *RECORD_VERSION, *fields))
     level = F.when(F.grouping(district) == 1, "state").otherwise("district")
     return (

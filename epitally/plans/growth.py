@@ -115,7 +115,7 @@ def chart_frames(reports: DataFrame, starts: Mapping[str, date] = FRAME_STARTS)
         )
         for measure, start in starts.items()
     )
-    return with_running(frames, ["measure", "report_date"], ["total", "region"], position=position())
+    return with_running(frames, ["report_date", "measure"], ["total", "region"], position=position())
 
 
 def ranked_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """Patient lists: cleaning their three editions, keeping current records, and tracing who infected whom."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.formats import CSV
 from epitally.functions.dates import parse_date
 from epitally.functions.numbers import parse_age
-from epitally.operators.cleaning import blank_to_null, drop_sparse_rows, recode_values
+from epitally.operators.cleaning import blank_to_null, filled_fields, recode_values
 from epitally.operators.components import connected_components
 from epitally.operators.dedupe import last_row
 from epitally.operators.joins import lookup_join
 from epitally.operators.selection import split_at, wave_starts
 from epitally.sinks.daily_table import DailyTable
 from epitally.sinks.publish import publish_table, setting_aside
-from epitally.sources.json_feeds import parse_record_list
+from epitally.sources.json_feeds import parse_record_list, reject_records
 from epitally.sources.parsed import Parsed
-from epitally.sources.tables import read_documents, read_table
+from epitally.sources.tables import check_columns, read_documents, read_table
 from epitally.storage import child, materialize, output_dir
 
 NOT_AVAILABLE = "Not Available"
@@ -44,7 +44,10 @@ class CaseRules:
     diagnosis_date: str = "diagnosed_date"
     status_date: str = "status_change_date"
     numeric_age: str | None = None
-    blank_is_missing: bool = False
+
+    def keeps_row(self) -> Column:
+        """Whether a row has enough values to stand for a patient."""
+        return filled_fields(self.columns) > self.more_than
 
 
 FEED_FIELDS = """patientnumber agebracket gender nationality detectedstate detecteddistrict detectedcity currentstatus
@@ -58,7 +61,6 @@ FEED_RULES = CaseRules(
     diagnosis_date="dateannounced",
     status_date="statuschangedate",
     numeric_age="agebracket",
-    blank_is_missing=True,
 )
 
 EXPORT_RULES = CaseRules(
@@ -89,20 +91,24 @@ DETAILS_RULES = CaseRules(
 RECORD_VERSION = ["fetched_at", "feed_id", "record_no"]
 
 
-def clean_cases(cases: DataFrame, rules: CaseRules, carry: Sequence[str] = ()) -> DataFrame:
-    """Clean a patient list row by row, without a shuffle. The ``carry`` columns pass through and count for nothing."""
-    cases = cases.select(*carry, *rules.columns)
-    if rules.blank_is_missing:
-        cases = blank_to_null(cases, rules.columns)
+def _tidy_fields(cases: DataFrame, rules: CaseRules) -> DataFrame:
     typed = {
         rules.diagnosis_date: parse_date(rules.diagnosis_date, *DATE_FORMATS),
-        rules.status_date: parse_date(F.coalesce(rules.status_date, rules.diagnosis_date), *DATE_FORMATS),
+        rules.status_date: parse_date(rules.status_date, *DATE_FORMATS),
     }
     if rules.numeric_age:
         typed[rules.numeric_age] = parse_age(rules.numeric_age, AGE_RANGES)
     filled = {name: F.coalesce(name, F.lit(text)) for name, text in rules.defaults.items()}
-    kept = drop_sparse_rows(cases, rules.columns, rules.more_than)
-    return recode_values(kept, rules.recodes).withColumns({**filled, **typed})
+    return (
+        recode_values(cases, rules.recodes)
+        .withColumn(rules.status_date, F.coalesce(rules.status_date, rules.diagnosis_date))
+        .withColumns({**filled, **typed})
+    )
+
+
+def clean_cases(cases: DataFrame, rules: CaseRules) -> DataFrame:
+    """Drop the nearly empty rows of a patient list, then recode, fill and type the others. Needs no shuffle."""
+    return _tidy_fields(cases.select(*rules.columns).where(rules.keeps_row()), rules)
 
 
 def exported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +123,7 @@ def detailed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_case_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the crowd-sourced patient list for its eighteen columns, clean it and publish it."""
+    check_columns(spark, data_dir, "case_list")
     return publish_table(exported_cases(spark, data_dir), output_dir(spark, out_dir), "case_export").table
 
 
@@ -126,13 +133,10 @@ def clean_case_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def parse_case_feeds(feeds: DataFrame) -> Parsed:
-    """The raw records of a table or stream of fetches of the patient feed."""
-    return parse_record_list(feeds, "raw_data", StructType([StructField(name, StringType()) for name in FEED_FIELDS]))
-
-
-def clean_feed_records(records: DataFrame) -> DataFrame:
-    """The cleaned records of the patient feed, each with the fetch and place it came from."""
-    return clean_cases(records, FEED_RULES, carry=RECORD_VERSION)
+    """The cleaned records of fetches of the patient feed, in which blank text is missing, each with its origin."""
+    raw = parse_record_list(feeds, "raw_data", StructType([StructField(name, StringType()) for name in FEED_FIELDS]))
+    kept = blank_to_null(raw.rows, FEED_FIELDS).where(F.isnotnull("reason") | FEED_RULES.keeps_row())
+    return replace(raw, rows=_tidy_fields(kept, FEED_RULES))
 
 
 def clean_case_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,9 +144,9 @@ def clean_case_feed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = output_dir(spark, out_dir)
     parsed = parse_case_feeds(read_documents(spark, data_dir, "case_feeds"))
     with setting_aside(parsed, out_dir, "rejected_case_payloads") as records:
-        cleaned = clean_feed_records(records).withColumn("fetch_date", F.to_date("fetched_at")).drop("fetched_at")
-        DailyTable(spark, child(out_dir, "patient_archive"), cleaned.schema, "fetch_date", CSV).replace_days(cleaned)
-        return publish_table(cleaned.drop("fetch_date"), out_dir, "patients").table
+        dated = records.withColumn("fetch_date", F.to_date("fetched_at")).drop("fetched_at")
+        DailyTable(spark, child(out_dir, "patient_archive"), dated.schema, "fetch_date", CSV).replace_days(dated)
+        return publish_table(dated.drop("fetch_date"), out_dir, "patients").table
 
 
 def current_patients(cleaned: DataFrame) -> DataFrame:
@@ -176,20 +180,18 @@ def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
     """Merge fetches into the stored patient table, in any order and any number of times.
 
     The table is stored by the day on which a patient was first seen. Updates mostly concern recent patients, so a run
-    rewrites few days. Unusable input goes to side tables under the name of the ``run``.
+    rewrites few days. Unusable input goes to a side table under the name of the ``run``.
     """
-    with setting_aside(parse_case_feeds(feeds), out_dir, f"rejected_merge_payloads/run={run}") as records:
-        cleaned = clean_feed_records(records)
-        unnumbered = cleaned.where(F.col("patientnumber") == NOT_AVAILABLE)
-        publish_table(unnumbered.hint("rebalance"), out_dir, f"unnumbered_records/run={run}")
-        arrivals = current_patients(cleaned)
+    parsed = reject_records(parse_case_feeds(feeds), F.col("patientnumber") == NOT_AVAILABLE, "no patient number")
+    with setting_aside(parsed, child(out_dir, "unmerged_case_input"), f"run={run}") as records:
+        arrivals = current_patients(records)
         table = DailyTable(feeds.sparkSession, child(out_dir, "current_patients"), arrivals.schema, "first_seen")
         if not table.exists():
             table.overwrite(arrivals)
             return table
         changes = materialize(_patient_changes(arrivals, table.read()))
     old_rows = changes.select("patientnumber", F.col("stored_under").alias("first_seen")).dropna()
-    table.upsert(changes.drop("stored_under"), ["patientnumber", "first_seen"], superseded=old_rows)
+    table.supersede(old_rows, changes.drop("stored_under"))
     return table
 
 

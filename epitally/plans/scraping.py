@@ -39,14 +39,14 @@ def snapshot_archive(spark: SparkSession, path: str, layout: PageLayout) -> Dail
 
 def archive_snapshots(archive: DailyTable, latest: DataFrame) -> None:
     """Put each page's lines in place of everything archived for its source and day, even if it has none."""
-    archive.upsert(snapshot_lines(latest), SNAPSHOT_KEYS, superseded=latest)
+    archive.supersede(latest.select(*SNAPSHOT_KEYS), snapshot_lines(latest).select(*archive.schema.names))
 
 
 def _scrape(spark: SparkSession, data_dir: str, out_dir: str, layout: PageLayout, name: str) -> DataFrame:
     parsed = parse_status_pages(read_documents(spark, data_dir, "status_pages"), layout)
     archive = snapshot_archive(spark, child(out_dir, name), layout)
-    with setting_aside(parsed, out_dir, f"unusable_pages_for_{name}") as usable:
-        archive_snapshots(archive, latest_pages(usable))
+    with setting_aside(parsed, out_dir, f"unusable_pages_for_{name}") as usable, cached(latest_pages(usable)) as latest:
+        archive_snapshots(archive, latest)
     return archive.read()
 
 
@@ -79,9 +79,9 @@ def regional_daily_refresh(
         cached(latest_pages(usable)) as latest,
     ):
         archive_snapshots(snapshot_archive(spark, child(archive_dir, "snapshots"), CURRENT_LAYOUT), latest)
-        scraped = snapshot_lines(latest).select(*ARCHIVE_COLUMNS)
         if archive.exists():
-            archive.upsert(scraped, SNAPSHOT_KEYS, superseded=latest)
+            archive_snapshots(archive, latest)
         else:
+            scraped = snapshot_lines(latest).select(*ARCHIVE_COLUMNS)
             archive.overwrite(without_keys(history, latest, SNAPSHOT_KEYS).unionByName(scraped))
     return publish_metrics(archive.read(), read_table(spark, data_dir, "region_geo"), out_dir)

@@ -10,8 +10,12 @@ from pyspark.sql.types import StructType
 
 from epitally.formats import PARQUET, FileFormat
 from epitally.operators.joins import without_keys
+from epitally.session import using_settings
 from epitally.storage import child, list_names, read_note, write_note
 
+# Every day costs a file however few rows it has, so small days are not all handed to one task.
+SMALL_DAYS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 
 def distinct_days(df: DataFrame, day: str) -> set[date]:
     """The days that occur in a column. The calendar bounds their number."""
@@ -59,25 +63,24 @@ class DailyTable:
         self._write_days(rows, "dynamic")
         write_note(self.spark, self._complete_note, "complete")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], superseded: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of the stored rows that have the same ``keys``, which include the day.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or update ``rows``, which ``keys`` identify; the day is among them. ``rows`` is read more than once."""
+        if not self.exists():
+            self.overwrite(rows)
+        elif days := distinct_days(rows, self.day):
+            self._stage(self.read(days).join(rows, list(keys), "left_anti").unionByName(rows))
+            self._swap(emptied=set())
+
+    def supersede(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that match ``outdated`` in all its columns, the day among them, and add ``rows``.
 
-        ``superseded`` names the keys to remove where they differ from those of ``rows``, as when a row moves to
-        another day or is replaced by nothing. Both are read more than once. Repeating an upsert changes nothing.
+        This serves where a group of rows is replaced by more, fewer or none, or where a row moves to another day.
         """
         if not self.exists():
             self.overwrite(rows)
-            return
-        outdated = (rows if superseded is None else superseded).select(*keys)
-        days = distinct_days(outdated if superseded is None else outdated.union(rows.select(*keys)), self.day)
-        if not days:
-            return
-        merged = without_keys(self.read(days), outdated, keys).unionByName(rows)
-        PARQUET.writer(merged).save(self._staged)
-        staged = PARQUET.reader(self.spark, self.schema).load(self._staged)
-        emptied = [] if superseded is None else days - distinct_days(staged, self.day)
-        write_note(self.spark, self._pending_note, json.dumps({"emptied": sorted(map(str, emptied))}))
-        self._finish_pending()
+        elif days := distinct_days(outdated.select(self.day).union(rows.select(self.day)), self.day):
+            self._stage(without_keys(self.read(days), outdated, outdated.columns).unionByName(rows))
+            self._swap(emptied=days - distinct_days(self._read_staged(), self.day))
 
     @property
     def _staged(self) -> str:
@@ -94,13 +97,24 @@ class DailyTable:
     def _write_days(self, rows: DataFrame, overwrite_mode: str) -> None:
         balanced = rows.select(*self.schema.names).hint("rebalance", self.day)
         writer = self.file_format.writer(balanced).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.day).save(self.path)
+        with using_settings(rows.sparkSession, SMALL_DAYS_APART):
+            writer.partitionBy(self.day).save(self.path)
+
+    def _stage(self, whole_days: DataFrame) -> None:
+        PARQUET.writer(whole_days).save(self._staged)
+
+    def _read_staged(self) -> DataFrame:
+        return PARQUET.reader(self.spark, self.schema).load(self._staged)
+
+    def _swap(self, emptied: set[date]) -> None:
+        write_note(self.spark, self._pending_note, json.dumps({"emptied": sorted(map(str, emptied))}))
+        self._finish_pending()
 
     def _finish_pending(self) -> None:
         pending = read_note(self.spark, self._pending_note)
         if not pending:
             return
-        staged = PARQUET.reader(self.spark, self.schema).load(self._staged)
+        staged = self._read_staged()
         self._write_days(staged, "dynamic")
         for day in json.loads(pending)["emptied"]:
             self.file_format.writer(staged.drop(self.day).limit(0)).save(child(self.path, f"{self.day}={day}"))

@@ -19,14 +19,16 @@ ship_with_tasks(__name__)
 # The limits that the HTML standard sets on spans.
 MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
 
-_UNRENDERED = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_CLOSED_TABLE = r"(?i)<table(?=[\s/>])(?:[^<]++|<(?!/?table[\s/>]))*+</table\s*>"
+_UNRENDERED = r"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)))"
+_CLOSED_TABLE = r"<(?i:table)(?=[\s/>])[^<]*+(?:<(?!/?(?i:table)[\s/>])[^<]*+)*+</(?i:table)\s*>"
 
-_TAG = re.compile(r"""<(/?[a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""")
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_CONTENT = r"[^<]*+(?:<(?!/?t(?:[dhr]|head|body|foot|able)[\s/>])[^<]*+)*+"
+_TABLE_PART = re.compile(rf"<(t[dhr]|/?thead|tbody|tfoot)(?=[\s/>])({_ATTRIBUTES})>({_CONTENT})", re.I | re.A)
+_TAG = re.compile(rf"</?[a-zA-Z]{_ATTRIBUTES}>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _SPAN_VALUE = re.compile(r"""["']?\s*0*([1-9][0-9]{0,8})""")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
-_STRUCTURE = {prefix + name for name in ("td", "th", "tr", "thead", "tbody", "tfoot", "table") for prefix in ("", "/")}
 _GRID_TYPE = pa.list_(pa.struct([("is_header", pa.bool_()), ("cells", pa.list_(pa.string()))]))
 
 
@@ -35,57 +37,57 @@ def page_tables(html: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(html, _UNRENDERED, ""), F.lit(_CLOSED_TABLE), 0)
 
 
-def _written_rows(markup: str) -> list[tuple[bool, list]]:
-    """Each row as written: whether it is a header, and the tag, attributes and text pieces of each cell."""
-    rows, pieces, in_head, has_head = [], None, False, False
-    parts = _TAG.split(markup)
-    for name, attributes, text in zip(map(str.lower, parts[1::3]), parts[2::3], parts[3::3]):
-        if name in ("td", "th") and rows:
-            pieces = []
-            rows[-1][1].append((name, attributes, pieces))
-        elif name in _STRUCTURE:
-            pieces = None
-            if name == "tr":
-                rows.append((in_head, []))
-            elif name in ("thead", "/thead", "tbody", "tfoot"):
-                in_head = name == "thead"
-                has_head |= in_head
-        if pieces is not None:
-            pieces.append(text)
-    if not has_head:
-        for place, (_, cells) in enumerate(rows):
-            if not cells or any(name == "td" for name, _, _ in cells):
-                break
-            rows[place] = (True, cells)
-    return rows
+def _text(content: str) -> str:
+    return _SPACES.sub(" ", "".join(map(unescape, _TAG.split(content)))).strip(" ")
 
 
 def _spans(attributes: str) -> tuple[int, int]:
     spans = {}
-    if "span" in attributes.lower():
-        for name, value in _ATTRIBUTE.findall(attributes.lower()):
-            if name in MAX_SPAN and (digits := _SPAN_VALUE.match(value)):
-                spans.setdefault(name, min(int(digits[1]), MAX_SPAN[name]))
+    for name, value in _ATTRIBUTE.findall(attributes.lower()):
+        if name in MAX_SPAN and (digits := _SPAN_VALUE.match(value)):
+            spans.setdefault(name, min(int(digits[1]), MAX_SPAN[name]))
     return spans.get("colspan", 1), spans.get("rowspan", 1)
 
 
+def _lay_out(cells: list[str], spans: dict, hanging: dict) -> tuple[list[str], dict]:
+    """A row's texts by column, given the cells ``hanging`` down from above, and those that hang on below it."""
+    line = {column: text for column, (text, _) in hanging.items()}
+    hanging = {column: (text, left - 1) for column, (text, left) in hanging.items() if left > 1}
+    column = 0
+    for place, text in enumerate(cells):
+        across, down = spans.get(place, (1, 1))
+        for _ in range(across):
+            while column in line:
+                column += 1
+            line[column] = text
+            if down > 1:
+                hanging[column] = (text, down - 1)
+    return [line[column] for column in sorted(line)], hanging
+
+
 def _grid(markup: str) -> list[tuple[bool, list[str]]]:
     """The rows of one table, with a spanning cell repeated in every position it covers."""
-    grid, hanging = [], {}
-    for is_header, cells in _written_rows(markup):
-        line = {column: text for column, (text, _) in hanging.items()}
-        hanging = {column: (text, left - 1) for column, (text, left) in hanging.items() if left > 1}
-        column = 0
-        for _, attributes, pieces in cells:
-            text = _SPACES.sub(" ", "".join(map(unescape, pieces))).strip(" ")
-            across, down = _spans(attributes)
-            for _ in range(across):
-                while column in line:
-                    column += 1
-                line[column] = text
-                if down > 1:
-                    hanging[column] = (text, down - 1)
-        grid.append((is_header, [line[column] for column in sorted(line)]))
+    written, in_head, has_head = [], False, False
+    for name, attributes, content in _TABLE_PART.findall(markup):
+        name = name.lower()
+        if name == "tr":
+            tags, cells, spans = set(), [], {}
+            written.append((in_head, tags, cells, spans))
+        elif name not in ("td", "th"):
+            in_head = name == "thead"
+            has_head |= in_head
+        elif written:
+            if attributes and "span" in attributes.lower():
+                spans[len(cells)] = _spans(attributes)
+            tags.add(name)
+            cells.append(content if content.isalnum() else _text(content))
+
+    grid, hanging, leading = [], {}, not has_head
+    for in_head, tags, cells, spans in written:
+        leading = leading and tags == {"th"}
+        if spans or hanging:
+            cells, hanging = _lay_out(cells, spans, hanging)
+        grid.append((in_head or leading, cells))
     return grid
 
 

@@ -1,11 +1,13 @@
 """Stored fetches of JSON feeds. Each has a ``feed_id``, a ``fetched_at`` time and the text of its ``payload``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from epitally.functions.columns import evaluate_once
-from epitally.functions.text import strip_whitespace
+from epitally.functions.text import is_blank
 from epitally.sources.parsed import Parsed
 
 FETCH_COLUMNS = ["feed_id", "fetched_at"]
@@ -15,7 +17,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 def _parse_payload(schema: DataType) -> Column:
     """The payload as ``schema``, or null. The parser stops at the first object, so trailing text is ruled out first."""
-    return F.from_json(F.when(strip_whitespace("payload").endswith("}"), F.col("payload")), schema, _STRICT_JSON)
+    ends_cleanly = is_blank(F.substring_index("payload", "}", -1))
+    return F.from_json(F.when(ends_cleanly, F.col("payload")), schema, _STRICT_JSON)
 
 
 def _with_content(feeds: DataFrame, content: Column) -> DataFrame:
@@ -51,3 +54,14 @@ def parse_keyed_series(feeds: DataFrame, key: str, record: StructType) -> Parsed
         .select(*FETCH_COLUMNS, "reason", "text", key, "record.*")
     )
     return Parsed(rows, [*FETCH_COLUMNS, key, *record.names], [*FETCH_COLUMNS, "text"])
+
+
+def reject_records(parsed: Parsed, condition: Column, reason: str) -> Parsed:
+    """Also reject the records that meet ``condition``, keeping their fields as JSON text for the side table."""
+    fields = [name for name in parsed.accepted_columns if name not in FETCH_COLUMNS]
+    rejected = F.isnull("reason") & condition
+    outcome = {
+        "text": F.when(rejected, F.to_json(F.struct(*fields))).otherwise(F.col("text")),
+        "reason": F.when(rejected, reason).otherwise(F.col("reason")),
+    }
+    return replace(parsed, rows=parsed.rows.withColumns(outcome))

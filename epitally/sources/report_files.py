@@ -7,12 +7,13 @@ Here every file's own header decides where its columns are, and all layouts are
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import evaluate_once, nested_literal
+from epitally.functions.columns import evaluate_once
 from epitally.functions.dates import parse_date
 from epitally.functions.numbers import parse_exported_count
 from epitally.functions.text import matches, replace_substring
+from epitally.operators.reshape import table_of, union_all
 from epitally.sources.parsed import Parsed
-from epitally.storage import list_names
+from epitally.storage import file_sizes
 
 REPORT_SCHEMA = """
     file_id bigint, is_split boolean, region string, report_date date, confirmed_in bigint, confirmed_fn bigint,
@@ -60,9 +61,9 @@ def _column_places(header: Column) -> Column:
 def _records(files: DataFrame) -> DataFrame:
     """One row per record, beside the layout of its file, and one row for each file that is skipped."""
     lines = F.array_remove(F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n"), "")
-    place = F.col("place")
+    name, place = F.col("file_name"), F.col("place")
     skipped = (
-        F.when(F.col("file_name").startswith("."), "hidden file")
+        F.when(name.startswith(".") | (name.startswith("_") & F.isnull("content")), "hidden file")
         .when(F.get("lines", 0).isNull(), "empty file")
         .when(place["region"].isNull() | place["report_date"].isNull(), "no report header")
     )
@@ -121,12 +122,12 @@ def as_report_files(whole_texts: DataFrame) -> DataFrame:
 def read_report_folder(spark: SparkSession, folder: str, skip_first: int = 0) -> DataFrame:
     """The files of a folder as a table for ``parse_report_files``, without the first ``skip_first`` by name.
 
-    Spark's scans pass over hidden files. They are added here without content, so that they are reported as skipped.
+    Spark's scans cannot see empty files, or those whose names start with a dot or an underscore. They are added here
+    without content, so that they are reported as skipped.
     """
-    visible = as_report_files(spark.read.text(str(folder), wholetext=True))
+    scanned = as_report_files(spark.read.text(str(folder), wholetext=True))
     if skip_first:
-        first_files = visible.orderBy("file_name").limit(skip_first).select("file_id")
-        visible = visible.join(first_files, "file_id", "left_anti")
-    hidden_names = nested_literal(list_names(spark, folder, ".*"), "array<string>")
-    hidden = spark.range(1, numPartitions=1).select(F.explode(hidden_names).alias("file_name"))
-    return visible.unionByName(hidden.withColumn("file_id", F.xxhash64("file_name")), allowMissingColumns=True)
+        scanned = scanned.join(scanned.orderBy("file_name").limit(skip_first), "file_id", "left_anti")
+    names = [name for name, size in file_sizes(spark, folder) if not size or name.startswith((".", "_"))]
+    unseen = table_of(spark, "file_name", names).withColumn("file_id", F.xxhash64("file_name"))
+    return union_all([scanned, unseen])

@@ -1,7 +1,5 @@
 """The raw tables of the service, stored as ``<name>.parquet`` in one folder."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,19 +39,22 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_TABLES[name])
 
 
-def require_columns(df: DataFrame, expected: Iterable[str], what: str) -> None:
-    """Fail before any work is done if ``df`` lacks one of the expected columns."""
-    missing = [name for name in expected if name not in df.columns]
+def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table is stored."""
+    return child(data_dir, f"{name}.parquet")
+
+
+def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail if a stored table lacks one of its declared columns, which a scan would silently fill with nulls."""
+    stored = spark.read.parquet(table_path(data_dir, name)).columns
+    missing = [column for column in table_schema(name).names if column not in stored]
     if missing:
-        raise ValueError(f"{what} lacks the columns {', '.join(missing)}.")
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table, checked against its declared columns and brought to their order and types."""
-    schema = table_schema(name)
-    stored = spark.read.parquet(child(data_dir, f"{name}.parquet"))
-    require_columns(stored, schema.names, name)
-    return stored.to(schema)
+    """A raw table with its declared schema."""
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

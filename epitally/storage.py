@@ -30,6 +30,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
+def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size in bytes of each file in ``folder``."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        if status.isFile():
+            yield status.getPath().getName(), status.getLen()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small control file, or None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -7,13 +7,7 @@ from pyspark.sql.types import StructType
 from epitally.operators.dedupe import last_row
 from epitally.operators.timeseries import days_around, revised_rows
 from epitally.plans.countries import COUNTRY_DAY, COUNTRY_TIMELINE, country_counts, parse_country_feeds, with_new_cases
-from epitally.plans.patients import (
-    RECORD_VERSION,
-    clean_feed_records,
-    current_patients,
-    pair_with_known,
-    parse_case_feeds,
-)
+from epitally.plans.patients import RECORD_VERSION, current_patients, pair_with_known, parse_case_feeds
 from epitally.sinks.daily_table import DailyTable, distinct_days
 from epitally.sinks.publish import publish_table, scan_table_pattern, setting_aside
 from epitally.storage import cached, child, output_dir
@@ -60,7 +54,7 @@ def stream_country_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _moves(records: DataFrame, earlier_moves: DataFrame) -> DataFrame:
     """For each patient whose newest record is in this batch, the group that was ``entered`` and the one ``vacated``."""
-    placed = clean_feed_records(records).select("patientnumber", *RECORD_VERSION, F.struct(*STATUS_GROUP).alias("entered"))
+    placed = records.select("patientnumber", *RECORD_VERSION, F.struct(*STATUS_GROUP).alias("entered"))
     arrivals = current_patients(placed).drop("first_seen")
     known = last_row(earlier_moves.join(arrivals, "patientnumber", "left_semi"), ["patientnumber"], RECORD_VERSION)
     newer = pair_with_known(arrivals, known).where(F.col("is_newer"))
@@ -83,7 +77,8 @@ def follow_patient_status_counts(feeds: DataFrame, out_dir: str) -> None:
     log = BatchLog(feeds.sparkSession, child(out_dir, "patient_moves"), StructType.fromDDL(MOVES_SCHEMA))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with setting_aside(parse_case_feeds(batch), child(out_dir, "rejected_case_log"), batch_name(batch_id)) as records:
+        rejects = child(out_dir, "rejected_case_log")
+        with setting_aside(parse_case_feeds(batch), rejects, batch_name(batch_id)) as records:
             log.append(_moves(records, log.read(except_batch=batch_id)), batch_id)
         publish_table(_counts_after(log.read()), out_dir, STATUS_COUNTS_TABLE)
 

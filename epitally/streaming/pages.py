@@ -14,7 +14,8 @@ from epitally.streaming.runner import BatchLog, backfill, batch_name, run_until_
 LEDGER_SCHEMA = "source_id bigint, report_date date, fetched_at timestamp_ntz, page_id bigint"
 
 
-def _archive(spark: SparkSession, out_dir: str) -> DailyTable:
+def streamed_snapshots(spark: SparkSession, out_dir: str) -> DailyTable:
+    """The archive that ``follow_status_pages`` keeps."""
     return snapshot_archive(spark, child(out_dir, "snapshots"), CURRENT_LAYOUT)
 
 
@@ -24,7 +25,7 @@ def follow_status_pages(pages: DataFrame, out_dir: str) -> None:
     A ledger records which fetch was archived for each source and day. The archive alone cannot tell, because it has
     no fetch times and no trace of a page without lines.
     """
-    archive = _archive(pages.sparkSession, out_dir)
+    archive = streamed_snapshots(pages.sparkSession, out_dir)
     ledger = BatchLog(pages.sparkSession, child(out_dir, "archived_pages"), StructType.fromDDL(LEDGER_SCHEMA))
     version = F.struct(*PAGE_VERSION)
 
@@ -45,4 +46,4 @@ def stream_status_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_dir(spark, out_dir)
     for pages in backfill(spark, data_dir, out_dir, "status_pages", waves):
         follow_status_pages(pages, out_dir)
-    return _archive(spark, out_dir).read()
+    return streamed_snapshots(spark, out_dir).read()

@@ -15,7 +15,7 @@ from epitally.operators.selection import split_at, wave_starts
 from epitally.session import using_settings
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_documents, table_schema
-from epitally.storage import cached, child, list_names, read_note, write_note
+from epitally.storage import child, list_names, read_note, write_note
 
 # No input is ever too late, so state has a row for every key seen. RocksDB keeps it on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -23,6 +23,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # By default Spark ignores a file that is a week older than the newest it has seen, such as one copied in with its date.
@@ -78,16 +79,20 @@ def run_aggregation(
 ) -> None:
     """Give ``merge`` the groups that each batch changed, and append the ``set_aside`` streams to side tables.
 
-    All outputs travel in one query, so that they share one checkpoint and cannot drift apart.
+    All outputs travel in one query, so that they share one checkpoint and cannot drift apart. Each batch is written
+    out first. That updates the state exactly once, and lets the merge use adaptive execution, which Spark turns off
+    for plans with state.
     """
-    outputs = {"changed": aggregate, **set_aside}
+    spark, outputs = aggregate.sparkSession, {"changed": aggregate, **set_aside}
+    latest_batch = child(out_dir, "_latest_batch", job)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = {name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in outputs}
-            merge(rows["changed"])
-            for name in set_aside:
-                publish_table(rows[name].hint("rebalance"), child(out_dir, name), batch_name(batch_id))
+        PARQUET.writer(batch).save(latest_batch)
+        stored = PARQUET.reader(spark, batch.schema).load(latest_batch)
+        rows = {name: stored.where(F.isnotnull(name)).select(f"{name}.*") for name in outputs}
+        merge(rows["changed"])
+        for name in set_aside:
+            publish_table(rows[name], child(out_dir, name), batch_name(batch_id))
 
     together = union_all(stream.select(F.struct("*").alias(name)) for name, stream in outputs.items())
     run_until_caught_up(together, out_dir, job, apply)

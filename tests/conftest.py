@@ -1,14 +1,17 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from epitally.session import local_session
+from epitally.sources.tables import RAW_TABLES
+from tests.odd_rows import ODD_ROWS
+from tests.support import arrow_table
 
-pytest.register_assert_rewrite("tests.support")
 
-
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     session = local_session(cores=4, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
@@ -22,10 +25,16 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def small_tables(data_root):
-    return str(data_root / "sf0.001")
+def tables(data_root, tmp_path_factory):
+    """The smallest sample tables, with awkward rows added to each."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name, schema in RAW_TABLES.items():
+        odd = arrow_table(schema, ODD_ROWS[name])
+        sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet").cast(odd.schema)
+        pq.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
-def sample_tables(data_root):
+def larger_tables(data_root):
     return str(data_root / "sf0.01")

@@ -80,7 +80,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order, with floats compared to a relative tolerance."""
     actual, expected = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted)), (got, wanted)
+        agree = len(got) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(got, wanted))
+        assert agree, f"{got} is not {wanted}"
     assert len(actual) == len(expected)
 
 
