@@ -1,7 +1,8 @@
 """Least-squares logistic growth curves, one for each series.
 
 Given a rate and a midpoint, the best capacity has a closed form. A grid over those two finds the right valley, and
-damped Gauss-Newton steps on all three then descend to its floor without leaving the bounds.
+damped Gauss-Newton steps descend to its floor. Solving for the capacity anew after each step keeps them from crawling
+along the curved valley of an outbreak that is still growing exponentially.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ LOWER = np.array([0.5, 0.001, -365.0])
 UPPER = np.array([100.0, 2.0, 365.0])
 MIN_DAYS = 10
 GRID_RATES = 20
-DESCENT_STEPS = 25
+DESCENT_STEPS = 50
 
 _RESULTS = ["capacity", "rate", "midpoint", "rmse"]
 
@@ -30,6 +31,11 @@ def _sigmoid(x, rate, midpoint):
     return 0.5 + 0.5 * np.tanh(rate * (x - midpoint) / 2)
 
 
+def _best_capacity(overlap, energy):
+    """The least-squares height of a curve, from its mean product with the series and with itself."""
+    return np.clip(overlap / (energy + 1e-30), LOWER[0], UPPER[0])
+
+
 def _grid(last_day):
     """Rates and midpoints, the midpoints as dense as the rate demands and only where the curve is not yet flat."""
     points = []
@@ -49,21 +55,22 @@ def _best_on_grid(x, y, weights):
     grid = _grid(days[-1])
     curves = _sigmoid(days[:, None], *grid.T)
     overlap, energy = value_by_day @ curves, weight_by_day @ curves**2
-    capacity = np.clip(overlap / (energy + 1e-30), LOWER[0], UPPER[0])
-    best = np.round(capacity * (capacity * energy - 2 * overlap), 9).argmin(axis=1)
-    return np.column_stack([np.round(capacity[np.arange(len(x)), best], 6), grid[best]])
+    capacity = _best_capacity(overlap, energy)
+    return grid[np.round(capacity * (capacity * energy - 2 * overlap), 9).argmin(axis=1)]
 
 
 def _fit(x, y, weights):
     largest = y.max(axis=1)
     y = y / largest[:, None]
 
-    def squared_error(parameters):
-        capacity, rate, midpoint = parameters.T[..., None]
-        return (weights * (y - capacity * _sigmoid(x, rate, midpoint)) ** 2).sum(axis=1)
+    def completed(rate_and_midpoint):
+        curve = _sigmoid(x, *rate_and_midpoint.T[..., None])
+        capacity = _best_capacity((weights * y * curve).sum(axis=1), (weights * curve**2).sum(axis=1))
+        squared_error = (weights * (y - capacity[:, None] * curve) ** 2).sum(axis=1)
+        return np.column_stack([capacity, rate_and_midpoint]), squared_error
 
-    best = _best_on_grid(x, y, weights)
-    error, damping = squared_error(best), np.full(len(x), 1e-3)
+    best, error = completed(_best_on_grid(x, y, weights))
+    damping = np.full(len(x), 1e-4)
     for _ in range(DESCENT_STEPS):
         capacity, rate, midpoint = best.T[..., None]
         curve = _sigmoid(x, rate, midpoint)
@@ -73,11 +80,11 @@ def _fit(x, y, weights):
         free = ~(((best <= LOWER) & (pull < 0)) | ((best >= UPPER) & (pull > 0)))
         normal = np.einsum("spd,sqd->spq", slopes * weights[:, None], slopes) * free[:, None] * free[..., None]
         normal += np.eye(3) * (normal * damping[:, None, None] + 1e-18)
-        trial = np.clip(best + np.linalg.solve(normal, (pull * free)[..., None])[..., 0], LOWER, UPPER)
-        trial_error = squared_error(trial)
+        step = np.linalg.solve(normal, (pull * free)[..., None])[..., 0]
+        trial, trial_error = completed(np.clip(best + step, LOWER, UPPER)[:, 1:])
         better = trial_error < error
         best, error = np.where(better[:, None], trial, best), np.where(better, trial_error, error)
-        damping = np.where(better, np.maximum(damping / 5, 1e-9), damping * 8)
+        damping = np.where(better, np.maximum(damping / 5, 1e-10), damping * 8)
     return best[:, 0] * largest, best[:, 1], best[:, 2], np.sqrt(error) * largest
 
 
