@@ -5,6 +5,7 @@ order and cast, which does not depend on the session's time zone or parser polic
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,3 +52,8 @@ def parse_date(text: ColumnOrName, *formats: str) -> Column:
 def iso_date(day: ColumnOrName) -> Column:
     """A date as yyyy-MM-dd text."""
     return as_column(day).cast("string")
+
+
+def date_literal(day: date) -> Column:
+    """A day as a constant. Unlike ``lit``, this also takes the years before 1000 that typing errors produce."""
+    return F.lit(day.isoformat()).cast("date")

@@ -29,9 +29,14 @@ def join_dimensions(base: DataFrame, dimensions: Sequence[DataFrame], on: Sequen
     return base
 
 
-def lookup_join(facts: DataFrame, dimensions: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Left join dimensions to facts whose keys may be skewed, shuffling the facts once at most."""
-    hot = find_hot_groups(facts, on)
+def lookup_join(
+    facts: DataFrame, dimensions: Sequence[DataFrame], on: Sequence[str], hot: HotGroups | None = None
+) -> DataFrame:
+    """Left join dimensions to facts whose keys may be skewed, shuffling the facts once at most.
+
+    Passing the ``hot`` groups of those keys, where they are known already, saves looking for them.
+    """
+    hot = find_hot_groups(facts, on) if hot is None else hot
     if not hot:
         return join_dimensions(facts, dimensions, on)
     key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in on}

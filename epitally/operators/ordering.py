@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from epitally.functions.columns import nested_literal
+from epitally.functions.columns import evaluate_once, nested_literal
 from epitally.functions.numbers import or_zero
 from epitally.operators.skew import SAMPLE_SEED, HotGroups, find_hot_groups
 
@@ -29,6 +29,10 @@ class Descending:
 Order = Sequence[str | Descending]
 
 
+def _name(key: str | Descending) -> str:
+    return key.name if isinstance(key, Descending) else key
+
+
 def sort_columns(order: Order) -> list[Column]:
     """``order`` as arguments for ``orderBy``."""
     return [F.desc_nulls_last(key.name) if isinstance(key, Descending) else F.asc_nulls_last(key) for key in order]
@@ -97,44 +101,58 @@ def previous_row(*names: str) -> Running:
     )
 
 
-def _slice_starts(df: DataFrame, hot: HotGroups, sort_key: Column) -> list[dict]:
-    """Ascending sort keys that cut the hot groups into slices of about equal size."""
+def _slice_starts(df: DataFrame, hot: HotGroups, order: Order) -> list[dict]:
+    """The sort values, in order, of rows that cut the hot groups into slices of about equal size."""
     sampled = (
         df.where(hot.contains_row())
-        .select(sort_key.alias("sort_key"))
+        .select(*map(_name, order))
         .sample(min(SAMPLED_ROWS_PER_SLICE / hot.rows_per_part, 1.0), SAMPLE_SEED)
-        .withColumn("slice", F.ntile(sum(hot.parts_by_hash.values())).over(Window.orderBy("sort_key")))
     )
-    starts = sampled.groupBy("slice").agg(F.to_json(F.min("sort_key")))
-    return [json.loads(start) for _, start in sorted(starts.collect())[1:]]
+    place = F.row_number().over(Window.orderBy(*sort_columns(order)))
+    numbered = sampled.select(place.alias("place"), F.struct("*").alias("start"))
+    starts = numbered.where(F.col("place") % SAMPLED_ROWS_PER_SLICE == 0).select("place", F.to_json("start"))
+    return [json.loads(start) for _, start in sorted(starts.collect())]
+
+
+def _has_reached(start: Column, order: Order) -> Column:
+    """Whether a row sorts at or after the values in the struct ``start``."""
+    reached = F.lit(True)
+    for key in reversed(order):
+        own, other = F.col(_name(key)), start[_name(key)]
+        later = F.coalesce(own < other if isinstance(key, Descending) else own > other, own.isNull())
+        reached = F.when(own.eqNullSafe(other), reached).otherwise(later)
+    return reached
 
 
-def _with_slice(df: DataFrame, sort_key: Column, starts: list[dict]) -> DataFrame:
-    """Add ``_slice``, the number of ``starts`` at or below the row's sort key, found by binary search.
+def _with_slice(df: DataFrame, hot: HotGroups, order: Order) -> DataFrame:
+    """Add ``_slice``, the number of slice starts that the row has reached, found by binary search.
 
-    Each halving step gets a constant array of just the keys that it can meet, so the plan holds every key once.
+    Each halving step gets a constant array of just the starts that it can meet, so the plan holds each only once.
+    Left to itself, the optimizer would substitute the steps into each other, in time exponential in their number.
     """
-    df = df.withColumns({"_sort_key": sort_key, "_slice": F.lit(0)})
-    array_type = ArrayType(df.schema["_sort_key"].dataType)
+    df, order = df.withColumns({"_group": hot.group_hash(), "_slice": F.lit(0)}), ["_group", *order]
+    starts, array_type = _slice_starts(df, hot, order), ArrayType(df.select(*map(_name, order)).schema)
+    narrowed = 2 * F.col("_slice") + _has_reached(F.col("_middle"), order).cast("int")
     for level in reversed(range(len(starts).bit_length())):
-        middle = F.get(nested_literal(starts[2**level - 1 :: 2 ** (level + 1)], array_type), F.col("_slice"))
-        df = df.withColumn("_slice", 2 * F.col("_slice") + F.when(middle <= F.col("_sort_key"), 1).otherwise(0))
-    return df.drop("_sort_key")
+        middles = nested_literal(starts[2**level - 1 :: 2 ** (level + 1)], array_type)
+        df = df.withColumn("_middle", evaluate_once(F.get(middles, "_slice"))).withColumn("_slice", narrowed)
+    return df.drop("_group", "_middle")
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+def with_running(
+    df: DataFrame, keys: Sequence[str], order: Order, hot: HotGroups | None = None, **columns: Running
+) -> DataFrame:
     """Add order-dependent columns within each group of ``keys``, or over the whole table if there are none.
 
     ``order`` must tell all rows of a group apart. ``df`` is read more than once, so store it first if it is costly.
+    Passing the ``hot`` groups, where they are known already, saves looking for them.
     """
-    hot = find_hot_groups(df, keys)
+    hot = find_hot_groups(df, keys) if hot is None else hot
     if not hot:
         window = Window.partitionBy(*keys).orderBy(*sort_columns(order))
         return df.withColumns({name: value.within_slice(window) for name, value in columns.items()})
 
-    sort_key = _sort_key([*keys, *order])
-    sliced = _with_slice(df, sort_key, _slice_starts(df, hot, sort_key))
-    slice_id = F.struct(*keys, "_slice")
+    sliced, slice_id = _with_slice(df, hot, order), F.struct(*keys, "_slice")
     slices_before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     folded = [value.fold_summaries(name).over(slices_before).alias(name) for name, value in columns.items()]
     carried = (

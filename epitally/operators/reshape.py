@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.columns import nested_literal
+from epitally.functions.columns import evaluate_once, nested_literal
 
 MAX_CATEGORIES = 10_000
 
@@ -16,6 +16,12 @@ def table_of(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(nested_literal(list(texts), "array<string>")).alias(name))
 
 
+def settled(df: DataFrame, *passing: str) -> DataFrame:
+    """The same rows, with ``evaluate_once`` applied to all columns but those that filters are still ``passing``."""
+    held = F.struct(*[name for name in df.columns if name not in passing])
+    return df.select(*passing, evaluate_once(held).alias("_settled")).select(*passing, "_settled.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows and filling absent columns with null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

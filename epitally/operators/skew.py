@@ -34,9 +34,13 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
 
+    def group_hash(self) -> Column:
+        """The hash of a row's keys."""
+        return _group_hash(self.keys)
+
     def contains_row(self) -> Column:
         """Whether a row belongs to a hot group."""
-        return _group_hash(self.keys).isin(list(self.parts_by_hash))
+        return self.group_hash().isin(list(self.parts_by_hash))
 
     def parts(self) -> Column:
         """The number of parts of a row's group; 1 for ordinary groups."""
@@ -44,7 +48,7 @@ class HotGroups:
             nested_literal(list(self.parts_by_hash), "array<bigint>"),
             nested_literal(list(self.parts_by_hash.values()), "array<int>"),
         )
-        return F.when(self.contains_row(), lookup[_group_hash(self.keys)]).otherwise(1)
+        return F.when(self.contains_row(), lookup[self.group_hash()]).otherwise(1)
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

@@ -9,9 +9,11 @@ from pyspark.sql.types import StringType
 from epitally.functions.columns import as_column
 from epitally.functions.numbers import or_zero
 from epitally.functions.text import is_blank
+from epitally.operators.cleaning import replace_non_finite
 from epitally.operators.joins import lookup_join
 from epitally.operators.ordering import Descending, position, running_total, with_running
 from epitally.operators.reshape import table_of
+from epitally.operators.skew import find_hot_groups
 from epitally.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -83,15 +85,15 @@ def histogram(df: DataFrame, name: str, bins: int = 10) -> DataFrame:
     )
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], name: str, levels: Mapping[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles of each group, from the table that ``frequencies`` gives.
+def _ranked_values(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Frequencies with the number of values ``_up_to`` each one, and the ``_size`` and ``_mean`` of its group."""
+    size, total = F.sum("frequency"), F.sum(F.col(name).cast("double") * F.col("frequency"))
+    groups = counts.groupBy(*keys).agg(size.alias("_size"), (total / size).alias("_mean"))
+    hot = find_hot_groups(counts, keys)
+    return lookup_join(with_running(counts, keys, [name], hot, _up_to=running_total("frequency")), [groups], keys, hot)
 
-    Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here they are ranked across tasks,
-    and only the two neighbours of each quantile are kept.
-    """
-    sizes = counts.groupBy(*keys).agg(F.sum("frequency").alias("_size"))
-    ranked = with_running(lookup_join(counts, [sizes], keys), keys, [name], _up_to=running_total("frequency"))
 
+def _quantiles(name: str, levels: Mapping[str, float]) -> list[Column]:
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_up_to") > index, F.col(name)))
 
@@ -100,30 +102,34 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], name: str, levels: M
         below, above = value_at(F.floor(index)), value_at(F.ceil(index))
         return below + (above - below) * F.first(index - F.floor(index))
 
-    return ranked.groupBy(*keys).agg(*[quantile(level).alias(label) for label, level in levels.items()])
+    return [quantile(level).alias(label) for label, level in levels.items()]
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], name: str, levels: Mapping[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles of each group, from the table that ``frequencies`` gives. No key may be null.
+
+    Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here they are ranked across tasks,
+    and only the two neighbours of each quantile are kept.
+    """
+    return _ranked_values(counts, keys, name).groupBy(*keys).agg(*_quantiles(name, levels))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column, over its non-null values."""
-    values = df.select([F.col(name).cast("double") for name in columns]).unpivot([], None, "column_name", "value")
-    counts = frequencies(values, ["column_name"], "value")
-    value, frequency = F.col("value"), F.col("frequency")
-    means = counts.groupBy("column_name").agg((F.sum(value * frequency) / F.sum(frequency)).alias("mean"))
-    moments = (
-        counts.join(F.broadcast(means), "column_name")
+    """Count, mean, sample deviation, extremes and exact quartiles of each column, over its finite values."""
+    numbers = replace_non_finite(df.select([F.col(name).cast("double") for name in columns]), columns)
+    counts = frequencies(numbers.unpivot([], None, "column_name", "value"), ["column_name"], "value")
+    size, squares = F.sum("frequency"), F.sum(F.col("frequency") * (F.col("value") - F.col("_mean")) ** 2)
+    described = (
+        _ranked_values(counts, ["column_name"], "value")
         .groupBy("column_name")
         .agg(
-            F.sum(frequency).alias("value_count"),
-            F.first("mean").alias("mean"),
-            F.sqrt(F.try_divide(F.sum(frequency * (value - F.col("mean")) ** 2), F.sum(frequency) - 1)).alias("std"),
-            F.min(value).alias("minimum"),
-            F.max(value).alias("maximum"),
+            size.alias("value_count"),
+            F.first("_mean").alias("mean"),
+            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+            F.min("value").alias("minimum"),
+            *_quantiles("value", QUARTILES),
+            F.max("value").alias("maximum"),
         )
     )
-    return (
-        table_of(df.sparkSession, "column_name", columns)
-        .join(moments, "column_name", "left")
-        .join(exact_quantiles(counts, ["column_name"], "value", QUARTILES), "column_name", "left")
-        .withColumn("value_count", or_zero("value_count"))
-        .select("column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum")
-    )
+    every_column = table_of(df.sparkSession, "column_name", columns)
+    return every_column.join(described, "column_name", "left").fillna(0, ["value_count"])

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import date_literal
 from epitally.functions.numbers import UNKNOWN_AGE, parse_age, ratio, rounded_ratio
 from epitally.operators.reshape import side_by_side
 from epitally.operators.selection import search_and_filter, trailing_period
@@ -23,7 +24,7 @@ from epitally.plans.regional import daily_counts, panel_reports, with_coordinate
 from epitally.sinks.daily_table import distinct_days
 from epitally.sinks.publish import publish_table, scan_table_pattern
 from epitally.sources.tables import read_documents, read_table
-from epitally.storage import child, output_dir
+from epitally.storage import child, list_names, output_dir
 from epitally.vocabulary import CHANGES, COUNTS
 
 # The day that the dashboard shows unless another is asked for. No query reads the clock, so every run can be repeated.
@@ -88,14 +89,21 @@ def region_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def bubble_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str = "regions*", as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish confirmed cases as monthly tables and a backup, then chart the tables whose names match ``pattern``."""
+    """Publish confirmed cases as monthly tables and a backup, then chart the tables whose names match ``pattern``.
+
+    The table of a month that no longer has any reports is emptied.
+    """
     folder = child(output_dir(spark, out_dir), "monthly_tables")
     counts = region_day_totals(spark, data_dir).select("report_date", "region", "confirmed")
     # Sorted by day, the backup's files let each month's scan skip the other months.
     backup = publish_table(counts.sortWithinPartitions("report_date"), folder, "backup_regions").table
-    for month in distinct_days(backup.select(F.trunc("report_date", "month").alias("month")), "month"):
-        in_month = F.col("report_date").between(month, F.last_day(F.lit(month)))
-        publish_table(backup.where(in_month), folder, f"regions_{month.year:04}_{month.month:02}")
+    months = distinct_days(backup.select(F.trunc("report_date", "month").alias("month")), "month")
+    tables = dict.fromkeys(list_names(spark, folder, "regions_????_??"), backup.limit(0))
+    for month in months:
+        in_month = F.col("report_date").between(date_literal(month), F.last_day(date_literal(month)))
+        tables[f"regions_{month.year:04}_{month.month:02}"] = backup.where(in_month)
+    for name, rows in tables.items():
+        publish_table(rows, folder, name)
     matching = scan_table_pattern(spark, folder, pattern, counts.schema).where(F.col("report_date") <= as_of)
     return matching.groupBy("report_date", "region").agg(*totals(["confirmed"]))
 

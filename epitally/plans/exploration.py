@@ -9,11 +9,11 @@ from epitally.operators.ordering import Descending, position, with_running
 from epitally.operators.reshape import union_all
 from epitally.operators.selection import head_tail, nth_row, sample_rows
 from epitally.operators.statistics import describe_numeric, histogram, profile_columns, value_counts
-from epitally.plans.countries import country_panel
+from epitally.plans.countries import country_panel, parse_country_feeds
 from epitally.plans.growth import growth_features
 from epitally.plans.regional import regional_reports
 from epitally.sources.csv_files import read_csv_bundle, write_csv_bundle
-from epitally.sources.tables import read_table, table_schema
+from epitally.sources.tables import read_documents, read_table, table_schema
 from epitally.storage import child, output_dir
 from epitally.vocabulary import REPORT_COLUMNS
 
@@ -32,6 +32,11 @@ def distinct_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
+def distinct_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country names of the panel, to check which of the feed's spellings still need recoding."""
+    return parse_country_feeds(read_documents(spark, data_dir, "country_feeds")).accepted.select("country").distinct()
+
+
 def sorted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive, numbered in descending order of confirmed cases."""
     order = [Descending("confirmed"), "report_date", "row_id"]

@@ -13,6 +13,7 @@ from epitally.models.logistic import fit_logistic
 from epitally.models.lowess import lowess
 from epitally.operators.ordering import position, previous_row, running_minimum, with_running
 from epitally.operators.reshape import union_all
+from epitally.operators.skew import HotGroups
 from epitally.operators.statistics import totals
 from epitally.operators.timeseries import Timeline
 from epitally.plans.regional import REGION_TIMELINE, regional_reports
@@ -26,7 +27,7 @@ DAILY_TOTALS = [*COUNTS, "daily_case"]
 FRAME_STARTS = {"confirmed": date(2020, 3, 1), "recovered": date(2020, 3, 7)}
 
 
-def with_growth(reports: DataFrame) -> DataFrame:
+def with_growth(reports: DataFrame, hot_regions: HotGroups | None = None) -> DataFrame:
     """Each regional report with the age of the region's outbreak and its growth since the report before.
 
     Repeated reports follow each other in archive order. Undefined growth factors are 0, and ``daily_case`` is the size
@@ -36,6 +37,7 @@ def with_growth(reports: DataFrame) -> DataFrame:
         regional_reports(reports).select(*REPORT_COLUMNS),
         ["region"],
         ["report_date", "row_id"],
+        hot_regions,
         first_case_date=running_minimum("report_date"),
         previous=previous_row("confirmed", "deaths"),
     )

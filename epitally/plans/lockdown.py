@@ -19,6 +19,7 @@ from epitally.operators.dedupe import first_row
 from epitally.operators.joins import fill_from_donor, join_on_named_keys, lookup_join
 from epitally.operators.ordering import position, with_running
 from epitally.operators.reshape import categories, one_hot
+from epitally.operators.skew import HotGroups, find_hot_groups
 from epitally.plans.growth import with_growth
 from epitally.plans.profiles import CAPACITY, PARENT_REGION, PROFILE_COLUMNS, region_profile, tourism
 from epitally.plans.regional import regional_reports
@@ -31,7 +32,7 @@ from epitally.vocabulary import REPORT_COLUMNS, TOTAL_LABEL
 # The first and last day on which regions decided on closures for themselves.
 LOCAL_PHASE = (date(2020, 3, 6), date(2020, 3, 23))
 
-# The start of the phase indicators' names, spelt as the existing charts expect it.
+# The start of the phase indicators' names, in its published spelling.
 PHASE_PREFIX = "LockdowType_"
 
 FEATURES = ["confirmed", "deaths", *PROFILE_COLUMNS, "day_of_case", "case_growth", "death_growth", "daily_case"]
@@ -45,36 +46,39 @@ def closure_calendar(closures: DataFrame) -> DataFrame:
     return local.groupBy("region").agg(labels.alias("closures"))
 
 
-def with_phase(reports: DataFrame, closures: DataFrame, *by_region: DataFrame) -> DataFrame:
-    """Label each report with its ``lockdown_type``, and add any further tables of one row per region in the same go.
-
-    A report is ``Open`` before the local phase and ``National`` after it. Otherwise it has the label of a closure on
-    that very day, or ``Local``.
-    """
+def _phase() -> Column:
+    """``Open`` before the local phase and ``National`` after it; otherwise that very day's closure, or ``Local``."""
     day, (first_day, last_day) = F.col("report_date"), LOCAL_PHASE
     local = F.coalesce(F.try_element_at("closures", day), F.lit("Local"))
-    phase = F.when(day < first_day, "Open").when(day > last_day, "National").otherwise(local)
-    joined = lookup_join(reports, [closure_calendar(closures), *by_region], ["region"])
-    added = [name for table in by_region for name in table.columns if name != "region"]
-    return joined.select(*reports.columns, phase.alias("lockdown_type"), *added)
+    return F.when(day < first_day, "Open").when(day > last_day, "National").otherwise(local).alias("lockdown_type")
 
 
 @dataclass
 class Analysis:
-    """The inputs of the analysis, each read when it is first needed, and the steps that combine them."""
+    """The inputs of the analysis, each prepared when it is first needed, and the steps that combine them."""
 
     spark: SparkSession
     data_dir: str
 
     @cached_property
-    def reports(self) -> DataFrame:
-        """All archived reports, totals included."""
+    def archive(self) -> DataFrame:
+        """All archived reports."""
         return read_table(self.spark, self.data_dir, "daily_reports").select(*REPORT_COLUMNS)
 
     @cached_property
-    def closures(self) -> DataFrame:
-        """The raw calendar of school closures."""
-        return read_table(self.spark, self.data_dir, "school_closures")
+    def reports(self) -> DataFrame:
+        """All reports but the totals."""
+        return exclude_label(self.archive, "region", TOTAL_LABEL)
+
+    @cached_property
+    def hot_regions(self) -> HotGroups:
+        """The regions with too many reports for one task."""
+        return find_hot_groups(self.reports, ["region"])
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """Each region's school closures."""
+        return closure_calendar(read_table(self.spark, self.data_dir, "school_closures"))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -85,55 +89,64 @@ class Analysis:
     def donor(self) -> DataFrame:
         """The profile whose hospital figures stand in for missing ones, provided its region has reported twice."""
         is_donor = F.col("region") == PARENT_REGION
-        return self.profiles.where(is_donor & self.reports.where(is_donor).agg(F.count("*") >= 2).scalar())
+        return self.profiles.where(is_donor & self.archive.where(is_donor).agg(F.count("*") >= 2).scalar())
 
     @cached_property
     def phase_indicators(self) -> dict[str, Column]:
-        """A 0/1 column for each phase in which some region has reported."""
-        phases = categories(with_phase(regional_reports(self.reports), self.closures), "lockdown_type")
+        """A 0/1 column for each phase in which some region has reported. Outside the local phase, days decide alone."""
+        region = F.when(F.col("report_date").between(*LOCAL_PHASE), F.col("region")).alias("region")
+        occasions = regional_reports(self.archive).select(region, "report_date").distinct()
+        phases = categories(occasions.join(self.calendar, "region", "left").select(_phase()), "lockdown_type")
         return one_hot("lockdown_type", phases, PHASE_PREFIX)
 
+    def growth(self) -> DataFrame:
+        """The growth features of every regional report."""
+        return with_growth(self.archive, self.hot_regions)
+
     def enrich(self, reports: DataFrame) -> DataFrame:
         """Add the phase and the region's profile to reports, and fill in missing hospital figures."""
-        return fill_from_donor(with_phase(reports, self.closures, self.profiles), self.donor, CAPACITY)
-
-    def enriched_panel(self) -> DataFrame:
-        """Every report but the totals, enriched."""
-        return self.enrich(exclude_label(self.reports, "region", TOTAL_LABEL))
+        joined = lookup_join(reports, [self.calendar, self.profiles], ["region"], self.hot_regions)
+        return fill_from_donor(joined.select(*reports.columns, _phase(), *PROFILE_COLUMNS), self.donor, CAPACITY)
 
-    def features(self, growth: DataFrame | None = None) -> DataFrame:
-        """The numeric features and the phase of each report. ``growth`` saves computing the growth features again."""
-        growth = with_growth(self.reports) if growth is None else growth
+    def features(self, growth: DataFrame) -> DataFrame:
+        """The numeric features and the phase of each row of ``growth``."""
         return self.enrich(growth).select("row_id", "region", *FEATURES, "lockdown_type")
 
-    def correlations(self, growth: DataFrame | None = None) -> DataFrame:
+    def correlations(self, growth: DataFrame) -> DataFrame:
         """The correlation of every pair of features and phase indicators."""
         variables = {**{name: F.col(name) for name in FEATURES}, **self.phase_indicators}
         return pairwise_correlations(self.features(growth), variables)
 
 
+def with_phase(reports: DataFrame, calendar: DataFrame, hot_regions: HotGroups | None = None) -> DataFrame:
+    """Label each report with its ``lockdown_type``, given the ``closure_calendar``."""
+    return lookup_join(reports, [calendar], ["region"], hot_regions).select(*reports.columns, _phase())
+
+
 def lockdown_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every report with its lockdown phase, from fixed dates and the calendar of school closures."""
     analysis = Analysis(spark, data_dir)
-    return with_phase(analysis.reports.select("row_id", "region", "report_date"), analysis.closures)
+    return with_phase(analysis.archive.select("row_id", "region", "report_date"), analysis.calendar)
 
 
 def region_history(spark: SparkSession, data_dir: str, region: str = "Zarvath") -> DataFrame:
     """All reports of one region, numbered in date order, with their lockdown phase."""
     analysis, is_chosen = Analysis(spark, data_dir), F.col("region") == region
-    numbered = with_running(analysis.reports.where(is_chosen), [], ["report_date", "row_id"], position=position())
-    return with_phase(numbered, analysis.closures.where(is_chosen)).select(*REPORT_COLUMNS, "lockdown_type", "position")
+    numbered = with_running(analysis.archive.where(is_chosen), [], ["report_date", "row_id"], position=position())
+    closures = analysis.calendar.where(is_chosen).select("closures").scalar()
+    return numbered.withColumn("closures", closures).select(*REPORT_COLUMNS, _phase(), "position")
 
 
 def reports_with_tourism(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach visitor figures to every regional report, keeping both keys so that unmatched and doubled names show."""
-    reports = exclude_label(Analysis(spark, data_dir).reports, "region", TOTAL_LABEL)
+    reports = Analysis(spark, data_dir).reports
     return join_on_named_keys(reports, tourism(spark, data_dir), "region", "region", suffix="_tourism")
 
 
 def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regional report with its lockdown phase and region profile, missing hospital figures filled in."""
-    return Analysis(spark, data_dir).enriched_panel()
+    analysis = Analysis(spark, data_dir)
+    return analysis.enrich(analysis.reports)
 
 
 def phase_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +155,7 @@ def phase_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     factor = F.when(F.col("confirmed").isNotNull() & (F.col("confirmed_prev") != 0), F.col("case_growth"))
     days = F.count_distinct("report_date")
     return (
-        with_phase(with_growth(analysis.reports), analysis.closures)
+        with_phase(analysis.growth(), analysis.calendar, analysis.hot_regions)
         .groupBy("region", "lockdown_type")
         .agg(
             F.count("*").alias("reports"),
@@ -158,7 +171,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Publish the numeric analysis matrix with one indicator column per phase; return it with them as an array."""
     analysis = Analysis(spark, data_dir)
     indicators = analysis.phase_indicators
-    matrix = analysis.features().withColumn("phase_flags", F.array(*indicators.values()).cast("array<int>"))
+    flags = F.array(*indicators.values()).cast("array<int>")
+    matrix = analysis.features(analysis.growth()).withColumn("phase_flags", flags)
     # Phases come from the data, so two of them may differ only in case.
     with using_settings(spark, {"spark.sql.caseSensitive": "true"}):
         wide = matrix.select("*", *[indicator.alias(name) for name, indicator in indicators.items()])
@@ -168,7 +182,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between all pairs of analysis features, in long form for a heat map."""
-    return Analysis(spark, data_dir).correlations()
+    analysis = Analysis(spark, data_dir)
+    return analysis.correlations(analysis.growth())
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,5 +193,6 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_regions(spark: SparkSession, data_dir: str, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Group regions with similar outbreaks, population, visitors and hospital capacity."""
-    means = Analysis(spark, data_dir).features().groupBy("region").agg(*[F.avg(name).alias(name) for name in FEATURES])
+    analysis = Analysis(spark, data_dir)
+    means = analysis.features(analysis.growth()).groupBy("region").agg(*[F.avg(name).alias(name) for name in FEATURES])
     return kmeans(materialize(means), "region", FEATURES, clusters, seed)

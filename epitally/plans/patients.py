@@ -14,6 +14,7 @@ from epitally.operators.cleaning import blank_to_null, filled_fields, recode_val
 from epitally.operators.components import connected_components
 from epitally.operators.dedupe import last_row
 from epitally.operators.joins import lookup_join
+from epitally.operators.reshape import settled
 from epitally.operators.selection import split_at, wave_starts
 from epitally.sinks.daily_table import DailyTable
 from epitally.sinks.publish import publish_table, setting_aside
@@ -29,7 +30,7 @@ DATE_FORMATS = ["d/M/yyyy", "yyyy-M-d"]
 AGE_RANGES = {"28-35": "32"}
 GENDERS = {"M": "Male", "F": "Female"}
 
-# What missing fields read as. Saved dashboard filters match these texts exactly, the misspelt one included.
+# What two missing fields read as, in their published spelling.
 COMMON_DEFAULTS = {"nationality": "India", "notes": "no notest"}
 
 
@@ -135,7 +136,7 @@ def clean_case_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 def parse_case_feeds(feeds: DataFrame) -> Parsed:
     """The cleaned records of fetches of the patient feed, in which blank text is missing, each with its origin."""
     raw = parse_record_list(feeds, "raw_data", StructType([StructField(name, StringType()) for name in FEED_FIELDS]))
-    kept = blank_to_null(raw.rows, FEED_FIELDS).where(F.isnotnull("reason") | FEED_RULES.keeps_row())
+    kept = settled(blank_to_null(raw.rows, FEED_FIELDS)).where(F.isnotnull("reason") | FEED_RULES.keeps_row())
     return replace(raw, rows=_tidy_fields(kept, FEED_RULES))
 
 
@@ -164,16 +165,20 @@ def pair_with_known(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     return arrived.join(known, "patientnumber", "left").withColumn("is_newer", is_newer)
 
 
-def _patient_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new row of each patient that ``arrivals`` insert or alter, and the day its old row is stored under."""
-    winner = F.when(F.col("is_newer"), F.col("arrived")).otherwise(F.col("known"))
-    merged = winner.withField("first_seen", F.least("arrived.first_seen", "known.first_seen"))
-    return (
-        pair_with_known(arrivals, stored.join(arrivals, "patientnumber", "left_semi"))
+def _merge_arrivals(table: DailyTable, arrivals: DataFrame) -> None:
+    """Insert new patients, and update known ones that have a newer record or turn out to have been seen earlier."""
+    changes = materialize(
+        pair_with_known(arrivals, table.read().join(arrivals, "patientnumber", "left_semi"))
         .where(F.col("is_newer") | (F.col("arrived.first_seen") < F.col("known.first_seen")))
-        .select(merged.alias("row"), F.col("known.first_seen").alias("stored_under"))
-        .select("row.*", "stored_under")
+        .select(
+            F.when(F.col("is_newer"), F.col("arrived")).otherwise(F.col("known")).alias("winner"),
+            F.least("arrived.first_seen", "known.first_seen").alias("earliest"),
+            F.col("known.first_seen").alias("stored_under"),
+        )
     )
+    old_rows = changes.select("winner.patientnumber", F.col("stored_under").alias("first_seen")).dropna()
+    new_rows = changes.select("winner.*", "earliest").withColumn("first_seen", F.col("earliest")).drop("earliest")
+    table.supersede(old_rows, new_rows)
 
 
 def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
@@ -186,12 +191,10 @@ def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
     with setting_aside(parsed, child(out_dir, "unmerged_case_input"), f"run={run}") as records:
         arrivals = current_patients(records)
         table = DailyTable(feeds.sparkSession, child(out_dir, "current_patients"), arrivals.schema, "first_seen")
-        if not table.exists():
+        if table.exists():
+            _merge_arrivals(table, arrivals)
+        else:
             table.overwrite(arrivals)
-            return table
-        changes = materialize(_patient_changes(arrivals, table.read()))
-    old_rows = changes.select("patientnumber", F.col("stored_under").alias("first_seen")).dropna()
-    table.supersede(old_rows, changes.drop("stored_under"))
     return table
 
 

@@ -9,7 +9,7 @@ from epitally.functions.numbers import leading_number, parse_decimal, rounded_ra
 from epitally.functions.text import join_spaced_letters, recode, replace_substring, strip_markers, strip_whitespace
 from epitally.operators.cleaning import drop_trailing_rows
 from epitally.operators.dedupe import first_row
-from epitally.operators.joins import join_dimensions
+from epitally.operators.joins import join_dimensions, join_on_named_keys
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_table
 from epitally.storage import output_dir
@@ -80,6 +80,12 @@ def clean_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy_hospitals(read_table(spark, data_dir, "hospitals"))
 
 
+def census_with_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every census row with every hospital row of its name, keeping both keys so that mismatched spellings show."""
+    census, hospitals = clean_census(spark, data_dir), clean_hospitals(spark, data_dir)
+    return join_on_named_keys(census, hospitals, "region", "region", suffix="_hospitals")
+
+
 def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile for each region of the visitor table, from the first row of its name in each of the three tables."""
     visitors, *others = [

@@ -1,12 +1,12 @@
 """The regional panel: one row per region and day, with daily changes, rates and coordinates."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.functions.dates import iso_date
+from epitally.functions.dates import date_literal, iso_date
 from epitally.functions.numbers import geo_point, or_zero, ratio
 from epitally.functions.text import replace_substring
 from epitally.operators.dedupe import dedupe_by_max, first_row
@@ -97,7 +97,7 @@ def export_bulk_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     reports, geo = read_table(spark, data_dir, "daily_reports"), read_table(spark, data_dir, "region_geo")
     documents = as_published(regional_metrics(reports, geo)).withColumn("report_date", iso_date("report_date"))
     export = write_bulk_documents(documents, REGIONS_TABLE, output_dir(spark, out_dir), "bulk_regions")
-    return read_bulk_documents(spark, export.path, documents.schema).select(
+    return read_bulk_documents(spark, export.path, documents.drop("lat", "lon", *PREVIOUS_COUNTS).schema).select(
         *REGION_DAY,
         "index_name",
         *COUNTS,
@@ -128,7 +128,7 @@ def merge_reports(table: DailyTable, arrived: DataFrame, archive: DataFrame, geo
     """
     touched = panel_reports(arrived).select(*REGION_DAY)
     days = distinct_days(touched, "report_date")
-    counts = daily_counts(archive.where(F.col("report_date").isin(days)))
+    counts = daily_counts(archive.where(F.col("report_date").isin(*map(date_literal, days))))
     changes = materialize(changed_metrics(table, counts.join(touched.distinct(), REGION_DAY, "left_semi"), days, geo))
     table.upsert(as_published(changes), REGION_DAY)
     return changes

@@ -9,7 +9,7 @@ from epitally.operators.correlation import rank_correlates
 from epitally.operators.reshape import union_all
 from epitally.plans.countries import country_daily_metrics
 from epitally.plans.distributions import rank_national_fits
-from epitally.plans.growth import by_month, chart_frames, daily_totals, smoothed_daily_cases, with_curves, with_growth
+from epitally.plans.growth import by_month, chart_frames, daily_totals, smoothed_daily_cases, with_curves
 from epitally.plans.laboratory import testing_series
 from epitally.plans.lockdown import Analysis
 from epitally.plans.patients import clean_case_feed
@@ -68,13 +68,13 @@ def lockdown_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         stored[name] = publish_table(result, out_dir, name).table
         return stored[name]
 
-    store("enriched_panel", analysis.enriched_panel())
-    growth = store("growth_features", with_growth(analysis.reports))
+    store("enriched_panel", analysis.enrich(analysis.reports))
+    growth = store("growth_features", analysis.growth())
     trend = store("national_trend", with_curves(daily_totals(growth)))
     store("monthly_totals", by_month(trend))
     store("lowess_trend", smoothed_daily_cases(growth))
     store("national_distribution_ranking", rank_national_fits(trend))
-    store("ranked_frames", chart_frames(analysis.reports))
+    store("ranked_frames", chart_frames(analysis.archive))
     correlations = store("correlation_matrix", analysis.correlations(growth))
     store("feature_correlations", rank_correlates(correlations, "confirmed"))
     return union_all(

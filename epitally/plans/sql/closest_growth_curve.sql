@@ -2,7 +2,8 @@
 -- uses: confirmed_series
 WITH steps AS (
     SELECT
-        region, confirmed AS y, row_number() OVER series - 1 AS x, abs(confirmed - lag(confirmed, 1, 0) OVER series) AS step
+        region, confirmed AS y, row_number() OVER series - 1 AS x,
+        abs(confirmed - lag(confirmed, 1, 0) OVER series) AS step
     FROM confirmed_series
     WINDOW series AS (PARTITION BY region ORDER BY report_date)
 )

@@ -1,7 +1,10 @@
 -- Pearson correlations of all pairs of features, from a self-join of the matrix in long form.
 -- uses: feature_matrix
 WITH numeric_cells AS (
-    FROM (SELECT * EXCLUDE (region, lockdown_type, phase_flags) FROM feature_matrix UNION ALL BY NAME SELECT NULL AS row_id)
+    FROM (
+        SELECT * EXCLUDE (region, lockdown_type, phase_flags) FROM feature_matrix
+        UNION ALL BY NAME SELECT NULL AS row_id
+    )
     UNPIVOT INCLUDE NULLS (x FOR label IN (COLUMNS(* EXCLUDE (row_id))))
 ), cells AS (
     SELECT row_id, label, x FROM numeric_cells

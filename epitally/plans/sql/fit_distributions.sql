@@ -23,8 +23,8 @@ WITH moments AS (
     UNION ALL SELECT region, 'gamma', 'moments', g > 0, [4 / p ** 2, NULL, m - 2 * s / p, s * p / 2] FROM moments
     UNION ALL SELECT region, 'invgauss', 'moments', g > 0, [p ** 2 / 9, NULL, m - 3 * s / p, 27 * s / p ** 3]
         FROM moments
-    UNION ALL SELECT region, 'lognorm', 'moments', g > 0, [sqrt(ln(1 + t * t)), NULL, m - s / t, s / t / sqrt(1 + t * t)]
-        FROM moments
+    UNION ALL SELECT region, 'lognorm', 'moments', g > 0,
+        [sqrt(ln(1 + t * t)), NULL, m - s / t, s / t / sqrt(1 + t * t)] FROM moments
     UNION ALL SELECT region, 'triang', 'moments', s > 0, [greatest(0, least(1, 3 * u - 1)), NULL, low, r] FROM moments
     UNION ALL SELECT region, 'beta', 'moments', k >= 1e-6, [u * k, (1 - u) * k, low, r] FROM moments
 )

@@ -2,7 +2,9 @@
 WITH files AS (
     SELECT
         file_id,
-        list_filter(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda l: l <> '') AS lines
+        list_filter(
+            regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> ''
+        ) AS lines
     FROM report_files
     WHERE NOT starts_with(file_name, '.')
 ), well_formed AS (

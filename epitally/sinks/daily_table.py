@@ -64,7 +64,7 @@ class DailyTable:
         write_note(self.spark, self._complete_note, "complete")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or update ``rows``, which ``keys`` identify; the day is among them. ``rows`` is read more than once."""
+        """Insert or update ``rows`` by their ``keys``, the day among them. ``rows`` is read more than once."""
         if not self.exists():
             self.overwrite(rows)
         elif days := distinct_days(rows, self.day):

@@ -28,7 +28,7 @@ class Publication:
 def publish_table(df: DataFrame, folder: str, name: str, file_format: FileFormat = PARQUET) -> Publication:
     """Replace the table ``name`` in ``folder`` by ``df`` and log the number of rows, counted while they are written.
 
-    A row that cannot be written fails the job, and nothing of a failed job is committed.
+    A row that cannot be written fails the job. The table is then empty, never partial, until a rerun succeeds.
     """
     path = child(folder, name)
     written = Observation()

@@ -110,7 +110,7 @@ def extract_tables(pages: DataFrame, page_id: str, html: str) -> DataFrame:
     """Every row of every table of every page, numbered from 1 by ``table_no`` and ``row_no``."""
     return (
         pages.select(page_id, F.posexplode(page_tables(F.col(html))).alias("table_index", "markup"))
-        .select(page_id, "table_index", table_rows(F.col("markup")).alias("rows"))
-        .select(page_id, "table_index", F.posexplode("rows").alias("row_index", "row"))
-        .select(page_id, (F.col("table_index") + 1).alias("table_no"), (F.col("row_index") + 1).alias("row_no"), "row.*")
+        .select(page_id, (F.col("table_index") + 1).alias("table_no"), table_rows(F.col("markup")).alias("rows"))
+        .select(page_id, "table_no", F.posexplode("rows").alias("row_index", "row"))
+        .select(page_id, "table_no", (F.col("row_index") + 1).alias("row_no"), "row.*")
     )

@@ -11,7 +11,7 @@ from epitally.functions.columns import evaluate_once
 from epitally.functions.dates import parse_date
 from epitally.functions.numbers import parse_exported_count
 from epitally.functions.text import matches, replace_substring
-from epitally.operators.reshape import table_of, union_all
+from epitally.operators.reshape import settled, table_of, union_all
 from epitally.sources.parsed import Parsed
 from epitally.storage import file_sizes
 
@@ -70,7 +70,7 @@ def _records(files: DataFrame) -> DataFrame:
     body = F.when(F.col("skipped").isNull(), F.slice("lines", 2, F.size("lines")))
     return (
         files.withColumn("lines", lines)
-        .withColumn("header", split_fields(F.get("lines", 0)))
+        .withColumn("header", evaluate_once(split_fields(F.get("lines", 0))))
         .withColumns({"place": _column_places(F.col("header")), "width": F.size("header")})
         .withColumn("skipped", skipped)
         .select("file_id", "file_name", "place", "width", "skipped", F.posexplode_outer(body).alias("index", "record"))
@@ -91,7 +91,7 @@ def parse_report_files(files: DataFrame) -> Parsed:
     )
     rows = (
         _records(files)
-        .withColumn("fields", evaluate_once(split_fields(F.col("record"))))
+        .withColumn("fields", split_fields(F.col("record")))
         .select(
             "file_id",
             "file_name",
@@ -106,7 +106,7 @@ def parse_report_files(files: DataFrame) -> Parsed:
     )
     confirmed = F.when(F.col("is_split"), F.col("confirmed_in") + F.col("confirmed_fn")).otherwise(F.col("confirmed"))
     return Parsed(
-        rows.withColumn("confirmed", confirmed),
+        settled(rows, "is_split").withColumn("confirmed", confirmed),
         accepted_columns=["file_id", "is_split", *HEADER_NAMES],
         rejected_columns=["file_id", "file_name", "record_no", "record"],
     )
@@ -114,9 +114,8 @@ def parse_report_files(files: DataFrame) -> Parsed:
 
 def as_report_files(whole_texts: DataFrame) -> DataFrame:
     """A ``wholetext`` scan or stream in the shape that ``parse_report_files`` takes. The id is a hash of the path."""
-    path = F.col("_metadata.file_path")
     name = F.url_decode(replace_substring(F.col("_metadata.file_name"), "+", "%2B"))
-    return whole_texts.select(F.xxhash64(path).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
+    return whole_texts.select(F.xxhash64("_metadata.file_path"), name, "value").toDF("file_id", "file_name", "content")
 
 
 def read_report_folder(spark: SparkSession, folder: str, skip_first: int = 0) -> DataFrame:

@@ -31,7 +31,10 @@ class PageLayout:
 
 CURRENT_LAYOUT = PageLayout(table_no=-1, counts=COUNTS, markers="*#", always_ends_in_footnote=False)
 SPLIT_LAYOUT = PageLayout(
-    table_no=8, counts=["confirmed_in", "confirmed_fn", "recovered", "deaths"], markers="#", always_ends_in_footnote=True
+    table_no=8,
+    counts=["confirmed_in", "confirmed_fn", "recovered", "deaths"],
+    markers="#",
+    always_ends_in_footnote=True,
 )
 
 

@@ -63,7 +63,7 @@ def daily_max_table(spark: SparkSession, out_dir: str, allowed_days: int | None
 def follow_daily_max(reports: DataFrame, out_dir: str, allowed_days: int | None = None) -> None:
     """Keep the highest counts and the number of reports of each region and day.
 
-    Reports archived more than ``allowed_days`` after their day go to a side table instead. Lateness is judged on the
+    Reports archived more than ``allowed_days`` after their day go to a side table instead. Lateness follows from the
     report's own dates: a watermark would make the result depend on the order of arrival.
     """
     reports, set_aside = reports.dropna(subset=REGION_DAY), {}

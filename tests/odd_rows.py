@@ -92,6 +92,7 @@ def page(*rows, before=""):
     return f"<html>{before}<table><tr><th colspan=5>Status</th></tr>{body}</table></html>"
 
 
+SEVEN_TABLES = "<table></table>" * 7
 STATUS_PAGES = _numbered(
     [
         (BIG, "u", at(10, 9), page((1, "Alder", 50, 1, 1), (2, "Birch", 5, 1, 1), ("", "Total #", 55, 2, 2))),
@@ -99,7 +100,7 @@ STATUS_PAGES = _numbered(
         (BIG, "u", at(10, 20), page((1, "Too narrow", 1, 1))),
         (BIG, "u", at(11, 9), page((1, "Alder", 60, 1, 1))),
         (BIG, "u", at(11, 9), page(("Figures are withheld",) * 5)),
-        (BIG, "u", at(12), page((1, "A*sh#", 4, "1#", "2*", 0), (2, "Total", 4, 1, 2, 0), before="<table></table>" * 7)),
+        (BIG, "u", at(12), page((1, "A*sh#", 4, "1#", "2*", 0), (2, "Total", 4, 1, 2, 0), before=SEVEN_TABLES)),
         (BIG, "u", at(13), page()),
         (BIG, "u", at(14), None),
     ]

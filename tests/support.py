@@ -26,7 +26,8 @@ def at(number, hour=12):
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts whose absent columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, schema, rows):

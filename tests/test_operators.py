@@ -37,8 +37,8 @@ def test_highest_counts_are_the_first_known_in_rank_order(spark, rows):
 def test_the_three_daily_changes_part_at_gaps_and_falls(spark):
     series = frame(spark, "day date, n bigint", [(day(1), 10), (day(2), 16), (day(3), 12), (day(5), 20)])
     timeline = Timeline([], "day")
-    changes = series.select(timeline.change_from_zero("n"), timeline.change_if_known("n"), timeline.absolute_change("n"))
-    assert_same_rows(changes, [(10, 0, 10), (6, 6, 6), (-4, -4, 4), (20, 0, 8)])
+    changes = [timeline.change_from_zero("n"), timeline.change_if_known("n"), timeline.absolute_change("n")]
+    assert_same_rows(series.select(changes), [(10, 0, 10), (6, 6, 6), (-4, -4, 4), (20, 0, 8)])
 
 
 @pytest.mark.parametrize("values", [[5, 5], [-3, 0, 1, 7, 7], list(range(0, 31, 3)), [-(2**62), 0, 2**62]])
@@ -120,7 +120,8 @@ def test_a_short_table_is_whole_in_both_head_and_tail(spark):
 
 
 @pytest.mark.parametrize(
-    ("days", "sizes"), [([1, 2, 3, 4], [2, 2]), ([1, 1, 1, 2], [3, 1]), ([1, 2, 2, 2], [1, 3]), ([1, 1], [2]), ([], [0])]
+    ("days", "sizes"),
+    [([1, 2, 3, 4], [2, 2]), ([1, 1, 1, 2], [3, 1]), ([1, 2, 2, 2], [1, 3]), ([1, 1], [2]), ([], [0])],
 )
 def test_waves_hold_every_row_once(spark, days, sizes):
     rows = frame(spark, "arrived timestamp_ntz", [(at(number),) for number in days])
