@@ -48,7 +48,7 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two non-null bigint columns.
+    """Label the nodes of an undirected graph, given as distinct pairs of non-null bigints.
 
     Returns every ``node`` that has an edge, the smallest node of its component as ``component``, and its ``size``.
     """
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         remaining = links.count()
         if not remaining:
             break
-        edges = links.repartitionByRange(math.ceil(remaining / edges_per_task), "first", "second")
+        edges = links.distinct().repartitionByRange(math.ceil(remaining / edges_per_task), "first", "second")
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.reshape import union_all
 from epitally.operators.skew import HotGroups, find_hot_groups
 
 
@@ -22,6 +23,11 @@ def _replicate(df: DataFrame, hot: HotGroups, salt: str) -> DataFrame:
     return df.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
 
 
+def _with_key_types(df: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hot groups are known by hash, and equal keys hash alike only if they have the same type."""
+    return df.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
+
+
 def join_dimensions(base: DataFrame, dimensions: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Left join each dimension in turn to a table that has no hot keys. ``base`` alone decides which rows exist."""
     for dimension in dimensions:
@@ -34,20 +40,29 @@ def lookup_join(
 ) -> DataFrame:
     """Left join dimensions to facts whose keys may be skewed, shuffling the facts once at most.
 
-    Passing the ``hot`` groups of those keys, where they are known already, saves looking for them.
+    The facts should differ in some column, such as an id. Passing the ``hot`` groups, where they are known already,
+    saves looking for them.
     """
     hot = find_hot_groups(facts, on) if hot is None else hot
     if not hot:
         return join_dimensions(facts, dimensions, on)
-    key_types = {key: F.col(key).cast(facts.schema[key].dataType) for key in on}
-    copies = [_replicate(dimension.withColumns(key_types), hot, "_salt") for dimension in dimensions]
+    copies = [_replicate(_with_key_types(dimension, facts, on), hot, "_salt") for dimension in dimensions]
     return join_dimensions(_scatter(facts, hot, "_salt"), copies, [*on, "_salt"]).drop("_salt")
 
 
 def without_keys(df: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of ``df``, whose keys may be skewed, that have none of the keys in ``unwanted``."""
-    marks = unwanted.select(*on).distinct().withColumn("_unwanted", F.lit(True))
-    return lookup_join(df, [marks], on).where(F.col("_unwanted").isNull()).select(*df.columns)
+    """The rows of ``df`` that have none of the keys in ``unwanted``.
+
+    Rows with a hot key may be exact copies, which no salt could part. They stay where they are, and meet the few
+    unwanted keys that are hot in a broadcast.
+    """
+    unwanted, hot = _with_key_types(unwanted.select(*on), df, on), find_hot_groups(df, on)
+    if hot:
+        is_hot = hot.contains_row()
+        parts = [(df.where(~is_hot), unwanted), (df.where(is_hot), F.broadcast(unwanted.where(is_hot).distinct()))]
+    else:
+        parts = [(df, unwanted)]
+    return union_all(rows.join(keys, list(on), "left_anti") for rows, keys in parts).select(*df.columns)
 
 
 def join_on_named_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str, suffix: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from epitally.plans.patients import (
     parse_case_feeds,
 )
 from epitally.plans.regional import daily_counts, panel_reports, with_coordinates, with_daily_changes
+from epitally.session import run_together
 from epitally.sinks.daily_table import distinct_days
 from epitally.sinks.publish import publish_table, scan_table_pattern
 from epitally.sources.tables import read_documents, read_table
@@ -102,8 +104,7 @@ def bubble_series(
     for month in months:
         in_month = F.col("report_date").between(date_literal(month), F.last_day(date_literal(month)))
         tables[f"regions_{month.year:04}_{month.month:02}"] = backup.where(in_month)
-    for name, rows in tables.items():
-        publish_table(rows, folder, name)
+    run_together(spark, [partial(publish_table, rows, folder, name) for name, rows in tables.items()])
     matching = scan_table_pattern(spark, folder, pattern, counts.schema).where(F.col("report_date") <= as_of)
     return matching.groupBy("report_date", "region").agg(*totals(["confirmed"]))
 

@@ -70,7 +70,7 @@ def profile_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store four tables as a CSV bundle, load each by name, and report what its columns hold after the trip."""
     folder = child(output_dir(spark, out_dir), "bundle")
-    write_csv_bundle({name: read_table(spark, data_dir, name) for name in BUNDLED_TABLES}, folder)
+    write_csv_bundle(spark, folder, {name: read_table(spark, data_dir, name) for name in BUNDLED_TABLES})
     tables = read_csv_bundle(spark, folder, {name: table_schema(name) for name in BUNDLED_TABLES})
     figures = ["column_name", "row_count", "non_null_count", "text_length"]
     return union_all(

@@ -213,7 +213,7 @@ def outbreak_clusters(cases: DataFrame) -> DataFrame:
     patients = cases.select("case_id").distinct()
     mentions = F.regexp_extract_all("contracted", F.lit(r"(?:\A|,) *P(0|-?[1-9]\d{0,18}) *(?=,|\z)"))
     claimed = cases.select("case_id", F.explode(mentions).alias("source"))
-    claimed = claimed.withColumn("source", F.col("source").try_cast("bigint"))
+    claimed = claimed.withColumn("source", F.col("source").try_cast("bigint")).distinct()
     listed = patients.select(F.col("case_id").alias("source"), F.lit(True).alias("is_listed"))
     links = lookup_join(claimed, [listed], ["source"]).where(F.col("is_listed")).select("case_id", "source")
     linked = connected_components(links).withColumnRenamed("node", "case_id")

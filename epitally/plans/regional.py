@@ -108,9 +108,9 @@ def export_bulk_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def panel_by_day(spark: SparkSession, out_dir: str) -> DailyTable:
+def panel_by_day(spark: SparkSession, out_dir: str, name: str = "regions_by_day") -> DailyTable:
     """The published panel in the form that is kept current by merging, with one partition per day."""
-    return DailyTable(spark, child(out_dir, "regions_by_day"), StructType.fromDDL(PUBLISHED_SCHEMA))
+    return DailyTable(spark, child(out_dir, name), StructType.fromDDL(PUBLISHED_SCHEMA))
 
 
 def changed_metrics(table: DailyTable, counts: DataFrame, days: set[date], geo: DataFrame) -> DataFrame:

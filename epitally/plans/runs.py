@@ -14,6 +14,7 @@ from epitally.plans.laboratory import testing_series
 from epitally.plans.lockdown import Analysis
 from epitally.plans.patients import clean_case_feed
 from epitally.plans.scraping import regional_daily_refresh
+from epitally.session import run_together
 from epitally.sinks.publish import publish_table
 from epitally.storage import output_dir
 
@@ -68,15 +69,22 @@ def lockdown_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         stored[name] = publish_table(result, out_dir, name).table
         return stored[name]
 
-    store("enriched_panel", analysis.enrich(analysis.reports))
+    def national_results() -> None:
+        trend = store("national_trend", with_curves(daily_totals(growth)))
+        store("monthly_totals", by_month(trend))
+        store("national_distribution_ranking", rank_national_fits(trend))
+
+    def regional_results() -> None:
+        store("lowess_trend", smoothed_daily_cases(growth))
+        store("ranked_frames", chart_frames(analysis.archive))
+
+    def enriched_results() -> None:
+        store("enriched_panel", analysis.enrich(analysis.reports))
+        correlations = store("correlation_matrix", analysis.correlations(growth))
+        store("feature_correlations", rank_correlates(correlations, "confirmed"))
+
     growth = store("growth_features", analysis.growth())
-    trend = store("national_trend", with_curves(daily_totals(growth)))
-    store("monthly_totals", by_month(trend))
-    store("lowess_trend", smoothed_daily_cases(growth))
-    store("national_distribution_ranking", rank_national_fits(trend))
-    store("ranked_frames", chart_frames(analysis.archive))
-    correlations = store("correlation_matrix", analysis.correlations(growth))
-    store("feature_correlations", rank_correlates(correlations, "confirmed"))
+    run_together(spark, [national_results, regional_results, enriched_results])
     return union_all(
         table.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, table in stored.items()
     )

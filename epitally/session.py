@@ -1,11 +1,15 @@
 """Session set-up, and the helpers that adapt a job to the session it runs in."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_ACTIONS = 6
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,9 +38,22 @@ def local_session(
     return cluster_session({**local, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have in this session."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage should have. Spark's default of 200 is meant for a cluster, not for one machine."""
+    default = "1" if is_local(spark) else "200"
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", default)), spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions at the same time, so that one's narrow stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as threads:
+        for outcome in [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            outcome.result()
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 """CSV tables: single files from other tools, and downloaded folders of several tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.formats import CSV
+from epitally.session import run_together
 from epitally.storage import child, exists
 
 
@@ -23,10 +25,9 @@ def _member(folder: str, name: str) -> str:
     return child(folder, f"{name}.csv")
 
 
-def write_csv_bundle(tables: Mapping[str, DataFrame], folder: str) -> None:
+def write_csv_bundle(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Store each table as ``<name>.csv`` in one folder, so that every value can be read back exactly."""
-    for name, table in tables.items():
-        CSV.writer(table).save(_member(folder, name))
+    run_together(spark, [partial(CSV.writer(table).save, _member(folder, name)) for name, table in tables.items()])
 
 
 def read_csv_bundle(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:

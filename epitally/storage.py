@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.session import is_local, using_settings
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be any URI that Spark can read."""
@@ -65,7 +67,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="epitally-"))
     return context.getCheckpointDir()
@@ -95,7 +97,8 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while a block writes it to several places. Lost blocks are recomputed."""
-    df.persist()
+    with using_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

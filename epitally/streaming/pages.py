@@ -16,7 +16,7 @@ LEDGER_SCHEMA = "source_id bigint, report_date date, fetched_at timestamp_ntz, p
 
 def streamed_snapshots(spark: SparkSession, out_dir: str) -> DailyTable:
     """The archive that ``follow_status_pages`` keeps."""
-    return snapshot_archive(spark, child(out_dir, "snapshots"), CURRENT_LAYOUT)
+    return snapshot_archive(spark, child(out_dir, "streamed_snapshots"), CURRENT_LAYOUT)
 
 
 def follow_status_pages(pages: DataFrame, out_dir: str) -> None:
@@ -31,8 +31,10 @@ def follow_status_pages(pages: DataFrame, out_dir: str) -> None:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_status_pages(batch, CURRENT_LAYOUT)
-        archived = ledger.read(except_batch=batch_id).groupBy(*SNAPSHOT_KEYS).agg(F.max(version).alias("archived"))
         with setting_aside(parsed, child(out_dir, "unusable_page_log"), batch_name(batch_id)) as usable:
+            touched = usable.select(*SNAPSHOT_KEYS).distinct()
+            earlier = ledger.read(except_batch=batch_id).join(touched, SNAPSHOT_KEYS, "left_semi")
+            archived = earlier.groupBy(*SNAPSHOT_KEYS).agg(F.max(version).alias("archived"))
             candidates = latest_pages(usable).join(archived, SNAPSHOT_KEYS, "left")
             with cached(candidates.where(F.isnull("archived") | (version > F.col("archived")))) as newer:
                 archive_snapshots(archive, newer)

@@ -91,9 +91,14 @@ def stream_daily_max_on_time(
     return daily_max_table(spark, out_dir, allowed_days).read()
 
 
+def streamed_panel(spark: SparkSession, out_dir: str) -> DailyTable:
+    """The published panel that ``follow_regional_metrics`` keeps."""
+    return panel_by_day(spark, out_dir, "streamed_regions")
+
+
 def follow_regional_metrics(reports: DataFrame, geo: DataFrame, out_dir: str) -> None:
     """Keep the published panel equal to a full refresh over the reports so far, rewriting only days that change."""
-    table = panel_by_day(reports.sparkSession, out_dir)
+    table = streamed_panel(reports.sparkSession, out_dir)
 
     def merge(counts: DataFrame) -> None:
         with cached(as_published(changed_metrics(table, counts, distinct_days(counts, "report_date"), geo))) as rows:
@@ -107,4 +112,4 @@ def stream_refresh_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir, geo = output_dir(spark, out_dir), read_table(spark, data_dir, "region_geo")
     for reports in backfill(spark, data_dir, out_dir, "daily_reports", waves):
         follow_regional_metrics(reports, geo, out_dir)
-    return from_published(panel_by_day(spark, out_dir).read())
+    return from_published(streamed_panel(spark, out_dir).read())

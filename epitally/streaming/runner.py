@@ -12,7 +12,7 @@ from epitally.formats import PARQUET
 from epitally.operators.cleaning import columns_of_type
 from epitally.operators.reshape import union_all
 from epitally.operators.selection import split_at, wave_starts
-from epitally.session import using_settings
+from epitally.session import parallelism, using_settings
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_documents, table_schema
 from epitally.storage import child, list_names, read_note, write_note
@@ -63,7 +63,8 @@ def run_until_caught_up(stream: DataFrame, out_dir: str, job: str, apply: Callab
 
     After a failure Spark repeats the unfinished batch under the same id, so ``apply`` must be safe to repeat.
     """
-    with using_settings(stream.sparkSession, STATE_SETTINGS):
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
+    with using_settings(stream.sparkSession, {**STATE_SETTINGS, **partitions}):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(apply)

@@ -82,7 +82,7 @@ TEXT = st.none() | st.text(f' \t\r\n",\\#a\0é𝔸{BOM}', max_size=4)
 @example([(None, None, None), ("", math.nan, ""), ('""', 0.1, '"'), ("a", None, "\r"), ("#", None, "null")])
 def test_every_value_survives_the_csv_bundle(spark, rows):
     table, folder = frame(spark, "a string, x double, b string", rows), scratch_dir(spark)
-    write_csv_bundle({"sheet": table}, folder)
+    write_csv_bundle(spark, folder, {"sheet": table})
     read_csv_bundle(spark, folder, {"sheet": table.schema})
     assert_same_rows(spark.table("sheet"), rows, tolerance=0)
 

@@ -81,6 +81,10 @@ def test_removing_keys_equals_an_anti_join(spark, skewed, shuffled_joins):
     assert_same_rows(without_keys(skewed, unwanted, ["key"]), expected)
 
 
+def test_removing_keys_does_not_gather_exact_copies(spark, skewed, shuffled_joins):
+    assert largest_share(without_keys(skewed.select("key"), frame(spark, "key string", [("k3",)]), ["key"])) < 0.25
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_many_to_many_join_equals_a_plain_join(spark, skewed, shuffled_joins, hot_side):
     few = frame(spark, "row_id bigint, key string", [(1, "hot"), (2, "hot"), (3, "k3"), (4, None), (5, "unmatched")])

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from epitally.plans.regional import from_published, panel_by_day
+from epitally.plans.regional import from_published
 from epitally.sources.tables import RAW_TABLES, read_table
 from epitally.streaming import feeds, pages, reports
 from epitally.streaming.runner import read_inbox
@@ -43,7 +43,7 @@ class Stream:
 def test_the_panel_equals_the_batch_job_after_every_batch(spark, tables, tmp_path):
     geo, rows = read_table(spark, tables, "region_geo"), ODD_ROWS["daily_reports"]
     stream = Stream(spark, tmp_path, "daily_reports", lambda new, out: reports.follow_regional_metrics(new, geo, out))
-    panel = panel_by_day(spark, stream.out_dir)
+    panel = reports.streamed_panel(spark, stream.out_dir)
     for batch in (rows[1::2], rows[::2]):
         stream.deliver(batch)
         stream.assert_meets(from_published(panel.read()), tables, "regional_daily_metrics")
