@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from epitally.formats import PARQUET, FileFormat
 from epitally.sources.parsed import Parsed
-from epitally.storage import cached, child, list_names
+from epitally.storage import cached, child, exists, list_names, materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +28,12 @@ class Publication:
 def publish_table(df: DataFrame, folder: str, name: str, file_format: FileFormat = PARQUET) -> Publication:
     """Replace the table ``name`` in ``folder`` by ``df`` and log the number of rows, counted while they are written.
 
-    A row that cannot be written fails the job. The table is then empty, never partial, until a rerun succeeds.
+    Spark clears a folder before it computes what goes there. If there is an earlier table, the new rows are therefore
+    computed in full first, so that a row that cannot be published fails the job and leaves the earlier table in place.
     """
     path = child(folder, name)
+    if exists(df.sparkSession, child(path, "_SUCCESS")):
+        df = materialize(df)
     written = Observation()
     file_format.writer(df.observe(written, F.count("*").alias("rows"))).save(path)
     row_count = written.get["rows"]

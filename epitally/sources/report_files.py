@@ -32,19 +32,17 @@ HEADER_NAMES = {
 COUNT_COLUMNS = ["confirmed_in", "confirmed_fn", "confirmed", "recovered", "deaths"]
 DATE_FORMATS = ["yyyy-MM-dd", "dd/MM/yy"]
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV record as an array, unquoted; null if its quoting is broken."""
+    """The fields of one CSV record as an array, unquoted; null if its quoting is broken.
 
-    def unquote(field: Column) -> Column:
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), replace_substring(inside, '""', '"')).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    ``from_csv`` would not do: it needs the number of fields in advance, and repairs broken quoting by guessing.
+    """
+    field_per_line = F.substr(F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2"), F.lit(2))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted_fields, unquote)
+        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.split(replace_substring(field_per_line, '""', '"'), "\n")
     )
 
 

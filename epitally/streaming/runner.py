@@ -30,9 +30,12 @@ STATE_SETTINGS = {
 INBOX_OPTIONS = {"maxFileAge": "36500d"}
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of a raw table."""
-    return spark.readStream.schema(table_schema(table)).options(**INBOX_OPTIONS).parquet(str(inbox))
+def read_inbox(spark: SparkSession, inbox: str, table: str, **options: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of a raw table.
+
+    ``options`` go to the file source; ``maxBytesPerTrigger``, for one, cuts a backlog into several batches.
+    """
+    return spark.readStream.schema(table_schema(table)).options(**{**INBOX_OPTIONS, **options}).parquet(str(inbox))
 
 
 def batch_name(batch_id: int) -> str:

@@ -108,9 +108,11 @@ def test_publishing_replaces_the_table_and_counts_its_rows(spark, tmp_path):
         assert published.row_count == published.table.count() == size
 
 
-def test_a_row_that_cannot_be_published_fails_the_job(spark, tmp_path):
+def test_a_row_that_cannot_be_published_fails_the_job_and_keeps_the_earlier_table(spark, tmp_path):
+    earlier = publish_table(spark.range(5), str(tmp_path), "t")
     with pytest.raises(Exception, match="bad row"):
         publish_table(spark.range(3).where(F.assert_true(F.col("id") < 2, "bad row").isNull()), str(tmp_path), "t")
+    assert spark.read.parquet(earlier.path).count() == 5
 
 
 def test_a_pattern_matches_whole_table_names(spark, tmp_path):
