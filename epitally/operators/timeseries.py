@@ -46,7 +46,10 @@ class Timeline:
         """The value exactly ``days`` calendar days earlier; null if that day has no row."""
         if days == 1:
             return F.when(self.days_since_previous() == 1, self.previous_row(name))
-        return F.first(name).over(self.whole().orderBy(F.unix_date(self.day)).rangeBetween(-days, -days))
+        # Only SQL can state a range over dates. Ordering by a day number instead would cost a second sort.
+        partition = "PARTITION BY " + ", ".join(f"`{key}`" for key in self.keys) if self.keys else ""
+        frame = f"RANGE BETWEEN {days:d} PRECEDING AND {days:d} PRECEDING"
+        return F.expr(f"first(`{name}`) OVER ({partition} ORDER BY `{self.day}` {frame})")
 
     def change_from_zero(self, name: str) -> Column:
         """The signed change since the day before. After a gap, the whole count is new."""

@@ -1,6 +1,7 @@
 """Jobs that start from the stored status pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.formats import CSV
@@ -65,8 +66,8 @@ def regional_daily_refresh(
 ) -> DataFrame:
     """The main daily job: scrape the pages, update the report archive, then recompute and publish the panel.
 
-    The archive starts as a copy of ``daily_reports``. A scraped snapshot replaces whatever it holds for the same
-    source and day. The archives are kept in ``archive_dir``, or with the output if that is not given.
+    The archive starts as a copy of ``daily_reports``. Scraped rows replace whatever it holds for the same source and
+    day; a page without figures changes nothing. The archives are kept in ``archive_dir``, or else with the output.
     """
     out_dir = output_dir(spark, out_dir)
     archive_dir = archive_dir or out_dir
@@ -79,9 +80,10 @@ def regional_daily_refresh(
         cached(latest_pages(usable)) as latest,
     ):
         archive_snapshots(snapshot_archive(spark, child(archive_dir, "snapshots"), CURRENT_LAYOUT), latest)
+        with_figures = latest.where(F.size("lines") > 0)
         if archive.exists():
-            archive_snapshots(archive, latest)
+            archive_snapshots(archive, with_figures)
         else:
-            scraped = snapshot_lines(latest).select(*ARCHIVE_COLUMNS)
-            archive.overwrite(without_keys(history, latest, SNAPSHOT_KEYS).unionByName(scraped))
+            scraped = snapshot_lines(with_figures).select(*ARCHIVE_COLUMNS)
+            archive.overwrite(without_keys(history, with_figures, SNAPSHOT_KEYS).unionByName(scraped))
     return publish_metrics(archive.read(), read_table(spark, data_dir, "region_geo"), out_dir)

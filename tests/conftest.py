@@ -13,7 +13,8 @@ from tests.support import arrow_table
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    session = local_session(cores=4, memory="6g")
+    """A session in which, as on a cluster, a failed task is tried again."""
+    session = local_session(cores=4, memory="6g", settings={"spark.master": "local[4,2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -60,6 +60,14 @@ def test_an_underscore_hides_a_file_in_a_folder_but_not_a_stored_one(spark, tmp_
     assert parse_report_files(stored).accepted.count() == 1
 
 
+def test_very_long_files_and_fields_are_read_whole(spark):
+    name = 'a"b,' * 50_000
+    quoted = name.replace('"', '""')
+    content = "\n".join([HEADER, *["Alder,1,0,0,2020-03-01"] * 50_000, f'"{quoted}",2,0,0,2020-03-01'])
+    files = frame(spark, "file_id bigint, file_name string, content string", [(1, "long.csv", content)])
+    assert_same_rows(parse_report_files(files).accepted.groupBy("region").count(), [("Alder", 50_000), (name, 1)])
+
+
 def test_the_first_files_of_a_folder_can_be_skipped(spark, tmp_path):
     for name in ("b.csv", "a.csv", "c +%.csv"):
         (tmp_path / name).write_text("text")

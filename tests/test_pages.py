@@ -56,8 +56,8 @@ class TableReader(HTMLParser):
         return all(row["tags"] == {"th"} for row in self.rows[: number + 1])
 
 
-def snapshots_by_hand(pages, split=False):
-    """For each source and day, the rows that its last usable page gives."""
+def lines_by_hand(pages, split=False):
+    """The rows that the last usable page of each source and day gives."""
     snapshots = {}
     for fetch in sorted(pages, key=lambda fetch: (fetch.fetched_at, fetch.page_id)):
         tables = TableReader(fetch.html).tables
@@ -71,11 +71,7 @@ def snapshots_by_hand(pages, split=False):
             counts = [int(text) if re.fullmatch("[0-9]{1,18}", text) else None for text in digits]
             lines.append((*key, number, fetch.page_id, "India" if "Total" in region else region or None, *counts))
         snapshots[key] = lines[:-1] if split or counts[0] is None else lines
-    return snapshots
-
-
-def lines_by_hand(pages, split=False):
-    return [line for lines in snapshots_by_hand(pages, split).values() for line in lines]
+    return [line for lines in snapshots.values() for line in lines]
 
 
 @pytest.fixture(scope="module")
@@ -152,7 +148,7 @@ def test_a_rerun_replaces_only_its_own_sources_and_days(spark, tmp_path):
 
 
 def test_the_daily_refresh_publishes_the_updated_archive_on_every_run(spark, tables, pages, tmp_path):
-    scraped = snapshots_by_hand(pages)
+    scraped = {line[:2] for line in lines_by_hand(pages)}
     archived = read_table(spark, tables, "daily_reports").collect()
     kept = [report.asDict() for report in archived if (report.source_id, report.report_date) not in scraped]
     added = [(0, source, *figures, reported, None) for source, reported, _, _, *figures in lines_by_hand(pages)]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from epitally.plans import countries, dashboard, distributions, exploration, lockdown, patients, regional
+from epitally.plans import audits, countries, dashboard, distributions, exploration, lockdown, patients, regional
 from epitally.sources.report_files import parse_report_files
 from epitally.sources.status_pages import CURRENT_LAYOUT, parse_status_pages
 from epitally.sources.tables import read_table
@@ -40,6 +40,10 @@ def test_daily_changes_take_one_aggregation_and_one_window(spark, tables, plan_o
     assert "partial_max" in plan
 
 
+def test_weekly_and_daily_changes_share_one_sort(spark, tables, plan_of):
+    assert steps(plan_of(audits.daily_change_definitions(spark, tables)), "Sort") == 1
+
+
 def test_parsing_and_cleaning_stay_in_the_jvm_without_a_shuffle(spark, tables, plan_of):
     for rows in (
         parse_report_files(read_table(spark, tables, "report_files")).accepted,

@@ -1,6 +1,7 @@
 """Operators that split hot groups must give what the plain operator gives, without one task taking the group."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from epitally.operators.ordering import (
 from epitally.operators.skew import find_hot_groups
 from epitally.operators.statistics import exact_quantiles, frequencies
 from epitally.session import using_settings
+from epitally.sinks.publish import publish_table
 from tests.support import assert_same_rows, frame
 
 ROWS = 30_000
@@ -68,6 +70,22 @@ def test_running_columns_equal_plain_windows(skewed, shuffled_joins, keys):
     assert largest_share(result.where(F.col("place") > 0)) < 0.25
 
 
+def test_tasks_that_fail_midway_change_neither_rows_nor_counts(skewed, shuffled_joins, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A lost task, made up for the test.")
+
+    def flaky(df):
+        return df.mapInArrow(fail_first_attempt, df.schema)
+
+    numbered = with_running(flaky(skewed), ["key"], ["row_id"], place=position())
+    published = publish_table(flaky(numbered.coalesce(2)), str(tmp_path), "numbered")
+    assert published.row_count == ROWS
+    place = F.row_number().over(Window.partitionBy("key").orderBy("row_id"))
+    assert_same_rows(published.table, skewed.withColumn("place", place))
+
+
 def test_lookup_join_equals_a_plain_join(spark, skewed, shuffled_joins):
     labels = frame(spark, "key string, label int", [("hot", 1), ("k3", 2), (None, 3), ("unused", 4)])
     result = lookup_join(skewed, [labels], ["key"])
