@@ -24,11 +24,11 @@ def distinct_days(df: DataFrame, day: str) -> set[date]:
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A folder partitioned by a date column, which any Spark reader can scan. It takes one writer at a time.
+    """A folder partitioned by a date column, which any Spark reader can scan. Only its one writer uses this class.
 
     Spark swaps partitions one after another, so a stop in the middle of a merge could lose rows that were only in the
-    old files. A merge therefore stages its days in full and notes that they are pending; whoever opens the table next
-    finishes the swap.
+    old files. A merge therefore stages its days in full and notes that they are pending; the next run finishes the
+    swap before it does anything else.
     """
 
     spark: SparkSession

@@ -1,5 +1,7 @@
 """Streams of regional reports, typed or as CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,26 +56,37 @@ def stream_report_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return typed_report_log(spark, out_dir).read()
 
 
+def _daily_max_name(allowed_days: int | None) -> str:
+    return "daily_max" if allowed_days is None else "daily_max_on_time"
+
+
 def daily_max_table(spark: SparkSession, out_dir: str, allowed_days: int | None = None) -> DailyTable:
     """The table that ``follow_daily_max`` keeps."""
-    name = "daily_max" if allowed_days is None else "daily_max_on_time"
-    return DailyTable(spark, child(out_dir, name), StructType.fromDDL(DAILY_MAX_SCHEMA))
+    return DailyTable(spark, child(out_dir, _daily_max_name(allowed_days)), StructType.fromDDL(DAILY_MAX_SCHEMA))
 
 
-def follow_daily_max(reports: DataFrame, out_dir: str, allowed_days: int | None = None) -> None:
+def follow_daily_max(
+    reports: DataFrame, out_dir: str, allowed_days: int | None = None, close_after_days: int | None = None
+) -> None:
     """Keep the highest counts and the number of reports of each region and day.
 
-    Reports archived more than ``allowed_days`` after their day go to a side table instead. Lateness follows from the
-    report's own dates: a watermark would make the result depend on the order of arrival.
+    Reports archived more than ``allowed_days`` after their day go to a side table instead. That follows from a
+    report's own dates, so the order of arrival does not matter.
+
+    ``close_after_days`` bounds the state with a watermark, for sources that deliver roughly in order: once a report
+    that many days newer has been seen, a day is final and further reports for it are ignored.
     """
-    reports, set_aside = reports.dropna(subset=REGION_DAY), {}
+    reports, keys, set_aside = reports.dropna(subset=REGION_DAY), REGION_DAY, {}
     if allowed_days is not None:
         is_late = F.datediff(F.to_date("archived_at"), "report_date") > allowed_days
         reports, set_aside = reports.where(~is_late), {"late_reports": reports.where(is_late)}
-    highest = dedupe_by_max(reports, REGION_DAY, COUNTS, F.count("*").alias("reports"))
+    if close_after_days is not None:
+        timed = reports.withColumn("day_start", F.col("report_date").cast("timestamp"))
+        reports, keys = timed.withWatermark("day_start", f"{close_after_days} days"), [*keys, "day_start"]
+    highest = dedupe_by_max(reports, keys, COUNTS, F.count("*").alias("reports")).drop("day_start")
     table = daily_max_table(reports.sparkSession, out_dir, allowed_days)
-    job = "daily_max_on_time" if set_aside else "daily_max"
-    run_aggregation(highest, out_dir, job, lambda changed: table.upsert(changed, REGION_DAY), **set_aside)
+    merge = partial(table.upsert, keys=REGION_DAY)
+    run_aggregation(highest, out_dir, _daily_max_name(allowed_days), merge, **set_aside)
 
 
 def stream_daily_max(spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = 2) -> DataFrame:

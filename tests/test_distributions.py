@@ -34,7 +34,7 @@ def log_density(family, x, a, b, loc, scale):
         ),
     }
     with np.errstate(all="ignore"):
-        return np.nan_to_num(standard.get(family, standard["norm"])(), nan=-np.inf) - math.log(scale)
+        return np.nan_to_num(standard.get(family, standard["norm"])(), nan=-np.inf, neginf=-np.inf) - math.log(scale)
 
 
 def probability_between(family, low, high, parameters):

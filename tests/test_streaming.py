@@ -1,5 +1,6 @@
 """Streams must end where the batch job does, whatever the order of arrival and wherever they were stopped."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,14 @@ def test_timely_and_late_reports_count_once_despite_a_repeat(spark, tables, tmp_
     assert_same_rows(spark.read.parquet(f"{stream.out_dir}/late_reports").select("row_id"), [(4,)])
 
 
+def test_a_watermark_closes_old_days_and_keeps_their_rows(spark, tmp_path):
+    stream = Stream(spark, tmp_path, "daily_reports", partial(reports.follow_daily_max, close_after_days=7))
+    stream.deliver([(1, 1, "Alder", 1, 0, 0, day(1), at(1)), (2, 1, "Alder", 5, 0, 0, day(20), at(20))])
+    stream.deliver([(3, 1, "Alder", 9, 0, 0, day(1), at(21)), (4, 1, "Alder", 4, 0, 0, day(15), at(21))])
+    highest = reports.daily_max_table(spark, stream.out_dir).read()
+    assert_same_rows(highest.select("report_date", "confirmed"), [(day(1), 1), (day(15), 4), (day(20), 5)])
+
+
 def test_each_report_file_counts_once(spark, tables, tmp_path):
     stream, files = Stream(spark, tmp_path, "report_files", reports.follow_report_files), ODD_ROWS["report_files"]
     stream.deliver(files[3:])
