@@ -1,6 +1,6 @@
 """Left joins that stay balanced when one key is very common.
 
-Lookup tables grow with the number of regions, so nothing here forces a broadcast: Spark chooses one when the measured
+Lookup tables grow with the number of regions, so none is broadcast by force: Spark broadcasts one if its measured
 size allows it, and shuffles otherwise. Hot keys are salted explicitly, because adaptive execution cannot split a join
 whose lookup side has just been aggregated on the join key.
 """

@@ -63,19 +63,22 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str]) -> HotGroups:
         .sample(SAMPLE_FRACTION, SAMPLE_SEED)
         .rollup("group_hash")
         .agg((F.count("*") / SAMPLE_FRACTION).alias("rows"))
+        .where(F.col("rows") >= MIN_HOT_ROWS)
         .orderBy(F.desc("rows"))
-        .take(most_parts // 2 + 1)
+        .limit(most_parts // 2 + 1)
     )
-    rows_by_hash = dict(largest)
+    # Gathered on an executor: collecting a top-k directly would fetch the top k of every partition.
+    rows_by_hash = dict(largest.agg(F.collect_list(F.struct("*"))).first()[0])
     rows_per_part = rows_by_hash.pop(None, 0) / most_parts
     threshold = max(2 * rows_per_part, MIN_HOT_ROWS)
     parts = {group: int(rows / rows_per_part) for group, rows in rows_by_hash.items() if rows >= threshold}
     return HotGroups(tuple(keys), parts, rows_per_part)
 
 
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to parse. Scans with enough splits are left alone."""
+def spread(scan: DataFrame, id_column: str, waves: int = 1) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to parse, in each of the ``waves`` it is processed in.
+
+    A scan that has enough splits for that is left alone.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, id_column)
+    return scan if scan.rdd.getNumPartitions() >= cores * waves else scan.repartition(cores, id_column)

@@ -1,4 +1,4 @@
-"""Quick figures from sketches, whose shuffles stay the same size however large the tables grow."""
+"""Quick figures from sketches, which let a task shuffle a summary of fixed size instead of its rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from epitally.plans.regional import panel_reports, regional_reports
 from epitally.sources.tables import read_table
 
-# A sketch of 2^15 registers has a standard error of 0.6 percent.
-SKETCH_BITS = 15
+# Sketches have 2^14 cells, which gives distinct counts a standard error of 0.8 percent.
+SKETCH_BITS = 14
 
 # Percentiles are right to within one part in this many of the rank.
 RANK_ACCURACY = 1_000
@@ -43,20 +43,21 @@ def approx_decile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_districts(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """The districts that hold at least ``share`` of all patients; some just below it may appear too.
+def approx_frequent_districts(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
+    """The districts that hold at least one in ``one_in`` of all patients.
 
-    A frequent-items sketch names a bounded set of candidates that includes every such district. Only those are then
-    counted, and all other rows fall into one group that completes the total.
+    A first pass counts patients in a fixed number of hash buckets, like one row of a count-min sketch. A frequent
+    district fills its bucket, so only the districts of the few full buckets are then shuffled and counted.
     """
-    place, threshold = ["detected_state", "detected_district"], 0.9 * share
+    place = ["detected_state", "detected_district"]
     cases = read_table(spark, data_dir, "case_list").select(*place).dropna()
-    candidates = cases.select(F.xxhash64(*place).alias("place")).freqItems(["place"], threshold).first()[0]
-    is_candidate = F.xxhash64(*place).isin(candidates)
+    bucket = F.shiftright(F.xxhash64(*place), 64 - SKETCH_BITS)
+    sketch = dict(cases.groupBy(bucket).count().collect())
+    total = sum(sketch.values())
+    full_buckets = [number for number, patients in sketch.items() if patients * one_in >= total]
     return (
-        cases.groupBy(*[F.when(is_candidate, F.col(name)).alias(name) for name in place])
-        .agg(F.count("*").alias("patients"))
-        .withColumn("total_patients", F.sum("patients").over(Window.partitionBy()))
-        .dropna()
-        .where(F.col("patients") >= threshold * F.col("total_patients"))
+        cases.where(bucket.isin(full_buckets))
+        .groupBy(*place)
+        .agg(F.count("*").alias("patients"), F.lit(total).cast("bigint").alias("total_patients"))
+        .where(F.col("patients") * one_in >= total)
     )

@@ -6,6 +6,7 @@ Unlike the published panel, the analysis keeps repeated reports and leaves names
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from epitally.operators.skew import HotGroups, find_hot_groups
 from epitally.plans.growth import with_growth
 from epitally.plans.profiles import CAPACITY, PARENT_REGION, PROFILE_COLUMNS, region_profile, tourism
 from epitally.plans.regional import regional_reports
-from epitally.session import using_settings
+from epitally.session import run_together, using_settings
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_table
 from epitally.storage import materialize, output_dir
@@ -99,6 +100,11 @@ class Analysis:
         phases = categories(occasions.join(self.calendar, "region", "left").select(_phase()), "lockdown_type")
         return one_hot("lockdown_type", phases, PHASE_PREFIX)
 
+    def prepared(self) -> Self:
+        """Work out side by side the three inputs of the feature matrix that take a pass of their own."""
+        run_together(self.spark, [lambda: self.profiles, lambda: self.phase_indicators, lambda: self.hot_regions])
+        return self
+
     def growth(self) -> DataFrame:
         """The growth features of every regional report."""
         return with_growth(self.archive, self.hot_regions)
@@ -169,7 +175,7 @@ def phase_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the numeric analysis matrix with one indicator column per phase; return it with them as an array."""
-    analysis = Analysis(spark, data_dir)
+    analysis = Analysis(spark, data_dir).prepared()
     indicators = analysis.phase_indicators
     flags = F.array(*indicators.values()).cast("array<int>")
     matrix = analysis.features(analysis.growth()).withColumn("phase_flags", flags)
@@ -182,7 +188,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between all pairs of analysis features, in long form for a heat map."""
-    analysis = Analysis(spark, data_dir)
+    analysis = Analysis(spark, data_dir).prepared()
     return analysis.correlations(analysis.growth())
 
 

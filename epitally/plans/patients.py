@@ -191,17 +191,17 @@ def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
     with setting_aside(parsed, child(out_dir, "unmerged_case_input"), f"run={run}") as records:
         arrivals = current_patients(records)
         table = DailyTable(feeds.sparkSession, child(out_dir, "current_patients"), arrivals.schema, "first_seen")
-        if table.exists():
+        if table.is_started():
             _merge_arrivals(table, arrivals)
         else:
-            table.overwrite(arrivals)
+            table.replace_days(arrivals)
     return table
 
 
 def upsert_current_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Keep one current record per patient by merging the stored fetches, oldest first, in several runs."""
     out_dir = output_dir(spark, out_dir)
-    feeds = read_documents(spark, data_dir, "case_feeds")
+    feeds = read_documents(spark, data_dir, "case_feeds", runs)
     for number, wave in enumerate(split_at(feeds, "fetched_at", wave_starts(feeds, "fetched_at", runs)), start=1):
         table = merge_patient_feeds(wave, out_dir, str(number))
     return table.read().select(*FEED_FIELDS, "feed_id", "first_seen")

@@ -144,6 +144,6 @@ def upsert_late_reports(
     archive, geo = read_table(spark, data_dir, "daily_reports"), read_table(spark, data_dir, "region_geo")
     is_new = F.col("archived_at") >= F.lit(since).cast("timestamp_ntz")
     table = panel_by_day(spark, output_dir(spark, out_dir))
-    if not table.exists():
-        table.overwrite(as_published(regional_metrics(archive.where(~is_new), geo)))
+    if not table.is_started():
+        table.replace_days(as_published(regional_metrics(archive.where(~is_new), geo)))
     return merge_reports(table, archive.where(is_new), archive, geo)

@@ -81,9 +81,9 @@ def regional_daily_refresh(
     ):
         archive_snapshots(snapshot_archive(spark, child(archive_dir, "snapshots"), CURRENT_LAYOUT), latest)
         with_figures = latest.where(F.size("lines") > 0)
-        if archive.exists():
+        if archive.is_started():
             archive_snapshots(archive, with_figures)
         else:
             scraped = snapshot_lines(with_figures).select(*ARCHIVE_COLUMNS)
-            archive.overwrite(without_keys(history, with_figures, SNAPSHOT_KEYS).unionByName(scraped))
+            archive.replace_days(without_keys(history, with_figures, SNAPSHOT_KEYS).unionByName(scraped))
     return publish_metrics(archive.read(), read_table(spark, data_dir, "region_geo"), out_dir)

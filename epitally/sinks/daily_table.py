@@ -37,36 +37,30 @@ class DailyTable:
     day: str = "report_date"
     file_format: FileFormat = PARQUET
 
-    def exists(self) -> bool:
-        """Whether a first write has completed."""
-        return bool(read_note(self.spark, self._complete_note))
+    def is_started(self) -> bool:
+        """Whether a first write has run to its end, so that the table need not be filled again."""
+        return bool(read_note(self.spark, self._started_note))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows, of all days or only the given ones; empty before the first write."""
-        self._finish_pending()
-        stored = list_names(self.spark, self.path, f"{self.day}=*") if self.exists() else []
+        stored = self._partitions()
         if days is None:
             paths = [self.path] if stored else []
         else:
-            paths = [child(self.path, name) for name in {f"{self.day}={day}" for day in days}.intersection(stored)]
+            paths = [child(self.path, name) for name in stored & {f"{self.day}={day}" for day in days}]
         reader = self.file_format.reader(self.spark, self.schema)
         return (reader.option("basePath", self.path) if paths else reader).load(paths).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write_days(rows, "static")
-        write_note(self.spark, self._complete_note, "complete")
-
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in ``rows`` whole, and leave the other days alone."""
         self._finish_pending()
-        self._write_days(rows, "dynamic")
-        write_note(self.spark, self._complete_note, "complete")
+        self._write_days(rows)
+        write_note(self.spark, self._started_note, "yes")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or update ``rows`` by their ``keys``, the day among them. ``rows`` is read more than once."""
-        if not self.exists():
-            self.overwrite(rows)
+        if not self._partitions():
+            self.replace_days(rows)
         elif days := distinct_days(rows, self.day):
             self._stage(self.read(days).join(rows, list(keys), "left_anti").unionByName(rows))
             self._swap(emptied=set())
@@ -76,8 +70,8 @@ class DailyTable:
 
         This serves where a group of rows is replaced by more, fewer or none, or where a row moves to another day.
         """
-        if not self.exists():
-            self.overwrite(rows)
+        if not self._partitions():
+            self.replace_days(rows)
         elif days := distinct_days(outdated.select(self.day).union(rows.select(self.day)), self.day):
             self._stage(without_keys(self.read(days), outdated, outdated.columns).unionByName(rows))
             self._swap(emptied=days - distinct_days(self._read_staged(), self.day))
@@ -91,12 +85,16 @@ class DailyTable:
         return child(self.path, "_merge", "pending")
 
     @property
-    def _complete_note(self) -> str:
-        return child(self.path, "_complete")
+    def _started_note(self) -> str:
+        return child(self.path, "_started")
+
+    def _partitions(self) -> set[str]:
+        self._finish_pending()
+        return set(list_names(self.spark, self.path, f"{self.day}=*"))
 
-    def _write_days(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write_days(self, rows: DataFrame) -> None:
         balanced = rows.select(*self.schema.names).hint("rebalance", self.day)
-        writer = self.file_format.writer(balanced).option("partitionOverwriteMode", overwrite_mode)
+        writer = self.file_format.writer(balanced).option("partitionOverwriteMode", "dynamic")
         with using_settings(rows.sparkSession, SMALL_DAYS_APART):
             writer.partitionBy(self.day).save(self.path)
 
@@ -115,7 +113,7 @@ class DailyTable:
         if not pending:
             return
         staged = self._read_staged()
-        self._write_days(staged, "dynamic")
+        self._write_days(staged)
         for day in json.loads(pending)["emptied"]:
             self.file_format.writer(staged.drop(self.day).limit(0)).save(child(self.path, f"{self.day}={day}"))
         write_note(self.spark, self._pending_note, "")

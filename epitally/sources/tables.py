@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, name: str, waves: int = 1) -> DataFrame:
     """A raw table of whole files, pages or payloads, divided so that every core has some to parse."""
     documents = read_table(spark, data_dir, name)
-    return spread(documents, documents.columns[0])
+    return spread(documents, documents.columns[0], waves)

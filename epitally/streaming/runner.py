@@ -107,7 +107,7 @@ def backfill(spark: SparkSession, data_dir: str, out_dir: str, table: str, waves
 
     The waves' limits are noted before the first is delivered, so a backfill that was stopped delivers each row once.
     """
-    inbox, rows = child(out_dir, "inboxes", table), read_documents(spark, data_dir, table)
+    inbox, rows = child(out_dir, "inboxes", table), read_documents(spark, data_dir, table, waves)
     (arrival,) = columns_of_type(rows, TimestampNTZType)
     if not read_note(spark, child(inbox, "_waves")):
         write_note(spark, child(inbox, "_waves"), json.dumps(wave_starts(rows, arrival, waves)))

@@ -54,7 +54,7 @@ def test_every_frequent_district_is_found(spark, many_regions):
     folder, cases = many_regions
     counts = Counter(tuple(case.values()) for case in cases if case["detected_district"])
     total = counts.total()
-    expected = [(*place, count, total) for place, count in counts.items() if count >= 0.0009 * total]
+    expected = [(*place, count, total) for place, count in counts.items() if 1_000 * count >= total]
     assert_same_rows(estimates.approx_frequent_districts(spark, folder), expected)
 
 

@@ -152,7 +152,7 @@ def test_scratch_tables_live_in_the_shared_checkpoint_folder(spark):
 def daily(request, spark, tmp_path):
     table = DailyTable(spark, str(tmp_path / "daily"), StructType.fromDDL(DAILY), file_format=request.param)
     assert table.read().count() == 0
-    table.overwrite(frame(spark, DAILY, [("a", day(1), 1), ("b", day(1), 2), ("a", day(2), 3), ("a", None, 4)]))
+    table.replace_days(frame(spark, DAILY, [("a", day(1), 1), ("b", day(1), 2), ("a", day(2), 3), ("a", None, 4)]))
     return table
 
 
@@ -168,13 +168,21 @@ def test_an_upsert_leaves_other_days_untouched(spark, daily):
     assert_same_rows(daily.read([day(1), day(3), day(9)]), [("a", day(1), 9), ("b", day(1), 2), ("c", day(3), 5)])
 
 
+def test_an_archive_that_another_tool_wrote_is_merged_into(spark, tmp_path):
+    earlier = frame(spark, DAILY, [("a", day(1), 1), ("b", day(1), 2)])
+    earlier.write.partitionBy("report_date").parquet(str(tmp_path / "archive"))
+    table = DailyTable(spark, str(tmp_path / "archive"), earlier.schema)
+    table.upsert(frame(spark, DAILY, [("a", day(1), 9)]), ["key", "report_date"])
+    assert_same_rows(table.read(), [("a", day(1), 9), ("b", day(1), 2)])
+
+
 def test_a_row_can_move_and_leave_its_day_empty(spark, daily):
     daily.supersede(frame(spark, DAILY, [("a", day(2), 3)]).drop("n"), frame(spark, DAILY, [("a", day(5), 3)]))
     assert_same_rows(daily.read(), [("a", day(1), 1), ("b", day(1), 2), ("a", day(5), 3), ("a", None, 4)])
 
 
 def test_a_merge_that_stops_while_swapping_loses_nothing(spark, daily, monkeypatch):
-    def stop_halfway(table, rows, overwrite_mode):
+    def stop_halfway(table, rows):
         for part in files_of(table, 1):
             part.unlink()
         raise InterruptedError
