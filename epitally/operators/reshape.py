@@ -16,10 +16,10 @@ def table_of(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(nested_literal(list(texts), "array<string>")).alias(name))
 
 
-def settled(df: DataFrame, *passing: str) -> DataFrame:
-    """The same rows, with ``evaluate_once`` applied to all columns but those that filters are still ``passing``."""
-    held = F.struct(*[name for name in df.columns if name not in passing])
-    return df.select(*passing, evaluate_once(held).alias("_settled")).select(*passing, "_settled.*")
+def settled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same table, with ``evaluate_once`` applied in one step to costly columns that later filters test."""
+    held = df.withColumn("_settled", evaluate_once(F.struct(*columns))).drop(*columns)
+    return held.select("*", "_settled.*").select(*df.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

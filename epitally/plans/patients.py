@@ -14,7 +14,7 @@ from epitally.operators.cleaning import blank_to_null, filled_fields, recode_val
 from epitally.operators.components import connected_components
 from epitally.operators.dedupe import last_row
 from epitally.operators.joins import lookup_join
-from epitally.operators.reshape import settled
+from epitally.operators.reshape import settled, union_all
 from epitally.operators.selection import split_at, wave_starts
 from epitally.sinks.daily_table import DailyTable
 from epitally.sinks.publish import publish_table, setting_aside
@@ -136,7 +136,8 @@ def clean_case_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 def parse_case_feeds(feeds: DataFrame) -> Parsed:
     """The cleaned records of fetches of the patient feed, in which blank text is missing, each with its origin."""
     raw = parse_record_list(feeds, "raw_data", StructType([StructField(name, StringType()) for name in FEED_FIELDS]))
-    kept = settled(blank_to_null(raw.rows, FEED_FIELDS)).where(F.isnotnull("reason") | FEED_RULES.keeps_row())
+    present = settled(blank_to_null(raw.rows, FEED_FIELDS), FEED_FIELDS)
+    kept = present.where(F.isnotnull("reason") | FEED_RULES.keeps_row())
     return replace(raw, rows=_tidy_fields(kept, FEED_RULES))
 
 
@@ -207,20 +208,27 @@ def upsert_current_patients(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.read().select(*FEED_FIELDS, "feed_id", "first_seen")
 
 
-def outbreak_clusters(cases: DataFrame) -> DataFrame:
-    """Group patients who are linked, through any chain, by ``contracted`` entries such as ``P17, P9``."""
-    cases = cases.where(F.col("case_id").isNotNull())
-    patients = cases.select("case_id").distinct()
+def _infection_links(cases: DataFrame) -> DataFrame:
+    """The distinct pairs of a patient and a listed ``source``, from ``contracted`` entries such as ``P17, P9``."""
     mentions = F.regexp_extract_all("contracted", F.lit(r"(?:\A|,) *P(0|-?[1-9]\d{0,18}) *(?=,|\z)"))
     claimed = cases.select("case_id", F.explode(mentions).alias("source"))
     claimed = claimed.withColumn("source", F.col("source").try_cast("bigint")).distinct()
-    listed = patients.select(F.col("case_id").alias("source"), F.lit(True).alias("is_listed"))
-    links = lookup_join(claimed, [listed], ["source"]).where(F.col("is_listed")).select("case_id", "source")
-    linked = connected_components(links).withColumnRenamed("node", "case_id")
-    return patients.join(linked, "case_id", "left").select(
-        "case_id",
-        F.coalesce("component", "case_id").alias("cluster_id"),
-        F.coalesce("size", F.lit(1)).alias("cluster_size"),
+    # Spark underestimates one narrow column of a wide table, and would broadcast millions of ids.
+    listed = cases.select(F.col("case_id").alias("source"), F.lit(True).alias("is_listed")).distinct().hint("merge")
+    return lookup_join(claimed, [listed], ["source"]).where(F.col("is_listed")).select("case_id", "source")
+
+
+def outbreak_clusters(cases: DataFrame) -> DataFrame:
+    """Group patients who are linked by any chain of infections. An unlinked patient is a cluster alone."""
+    cases = cases.where(F.col("case_id").isNotNull())
+    linked = connected_components(_infection_links(cases)).withColumnRenamed("node", "case_id")
+    return (
+        union_all([cases.select("case_id"), linked])
+        .groupBy("case_id")
+        .agg(
+            F.coalesce(F.max("component"), "case_id").alias("cluster_id"),
+            F.coalesce(F.max("size"), F.lit(1)).alias("cluster_size"),
+        )
     )
 
 

@@ -104,7 +104,7 @@ def parse_report_files(files: DataFrame) -> Parsed:
     )
     confirmed = F.when(F.col("is_split"), F.col("confirmed_in") + F.col("confirmed_fn")).otherwise(F.col("confirmed"))
     return Parsed(
-        settled(rows, "is_split").withColumn("confirmed", confirmed),
+        settled(rows, ["reason", "region", "report_date"]).withColumn("confirmed", confirmed),
         accepted_columns=["file_id", "is_split", *HEADER_NAMES],
         rejected_columns=["file_id", "file_name", "record_no", "record"],
     )
