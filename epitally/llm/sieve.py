@@ -1,8 +1,8 @@
 """A Bloom filter made of DataFrame operations, which picks rows out of a scan before anything is shuffled.
 
-Joining a corpus to a list of keys would shuffle every text. A sieve holds the list in ``SIEVE_WORDS`` 64-bit words at
-most, so it can be broadcast however long the list is. It passes every listed key and a few others; an overfull one
-passes nearly all. Callers therefore follow it with an exact step, and it decides only what they cost.
+Joining a corpus to a list of keys would shuffle every text. A sieve holds the list in 8 MB of bits at most, so it can
+be broadcast however long the list is. It passes every listed key and a few others: one in twenty if ten million are
+listed, and nearly all beyond a hundred million. Callers follow it with an exact step, so it decides only their cost.
 """
 
 from functools import reduce
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import ColumnOrName, as_column
 from epitally.llm.corpus import spare_name
 
-SIEVE_WORDS = 1 << 22
+SIEVE_WORDS = 1 << 20
 BITS_PER_KEY = 3
+# A row of a broadcast table costs several times a word, so 2 to the power of this many words share one.
+ROW_SHIFT = 4
 
 
-def _word(key_hash: Column) -> Column:
-    return F.shiftright(key_hash, 6 * BITS_PER_KEY).bitwiseAND(SIEVE_WORDS - 1)
+def _address(key_hash: Column) -> tuple[Column, Column]:
+    """The row of the 64-bit word that holds a key's bits, and the word's place in that row."""
+    word = F.shiftright(key_hash, 6 * BITS_PER_KEY).bitwiseAND(SIEVE_WORDS - 1).cast("int")
+    return F.shiftright(word, ROW_SHIFT), word.bitwiseAND((1 << ROW_SHIFT) - 1)
 
 
 def _mask(key_hash: Column) -> Column:
@@ -33,15 +37,17 @@ class Sieve:
     def __init__(self, listed: DataFrame, key: ColumnOrName):
         key_hash = F.col("key_hash")
         hashes = listed.select(F.xxhash64(as_column(key)).alias("key_hash"))
-        self._words = hashes.groupBy(_word(key_hash)).agg(F.bit_or(_mask(key_hash)))
+        masks = hashes.select(*_address(key_hash), _mask(key_hash)).toDF("row", "place", "mask")
+        words = ", ".join(f"bit_or(if(place = {place}, mask, 0))" for place in range(1 << ROW_SHIFT))
+        self._rows = masks.groupBy("row").agg(F.expr(f"array({words})"))
 
     def mark(self, df: DataFrame, key: ColumnOrName, flag: str) -> DataFrame:
         """``df`` with the column ``flag``, which is false only if the row's key is surely not listed."""
-        key_hash, word, bits = (spare_name(df, stem) for stem in ("hash", "word", "bits"))
+        key_hash, row, words = (spare_name(df, stem) for stem in ("hash", "row", "words"))
+        (own_row, place), mask = _address(F.col(key_hash)), _mask(F.col(key_hash))
         hashed = df.withColumn(key_hash, F.xxhash64(as_column(key)))
-        found = hashed.join(F.broadcast(self._words.toDF(word, bits)), _word(F.col(key_hash)) == F.col(word), "left")
-        mask = _mask(F.col(key_hash))
-        return found.withColumn(flag, F.col(bits).bitwiseAND(mask).eqNullSafe(mask)).drop(key_hash, word, bits)
+        found = hashed.join(F.broadcast(self._rows.toDF(row, words)), own_row == F.col(row), "left")
+        return found.withColumn(flag, F.col(words)[place].bitwiseAND(mask).eqNullSafe(mask)).drop(key_hash, row, words)
 
     def split(self, df: DataFrame, key: ColumnOrName) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be listed, and all the others."""
