@@ -14,15 +14,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import as_column
 from epitally.llm.corpus import read_spread, row_key, spare_name
 from epitally.llm.features import map_texts
+from epitally.llm.link_classes import link_classes, ordered_links
 from epitally.llm.order_minhash import OrderMinHash, with_occurrence_numbers, word_hashes
 from epitally.llm.sieve import Sieve
-from epitally.operators.components import connected_components
 from epitally.operators.joins import lookup_join
 from epitally.session import parallelism
 from epitally.storage import materialize
@@ -79,8 +79,7 @@ def _verified(pairs: DataFrame, sequences: DataFrame, method: OrderMinHash) -> D
         verdicts = [method.are_similar(_shingles(a, method), _shingles(b, method)) for a, b in zip(firsts, seconds)]
         return pa.array(verdicts, pa.bool_())
 
-    pairs = pairs.select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner"))
-    pairs = materialize(pairs.where(F.col("node") != F.col("partner")).distinct())
+    pairs = ordered_links(pairs)
     if pairs.isEmpty():
         return pairs
     loaded = lookup_join(pairs, [sequences.select("node", "words")], ["node"])
@@ -114,7 +113,7 @@ def _rare_shingles(sequences: DataFrame, method: OrderMinHash) -> DataFrame:
     return bounded.where(F.col("longest") >= F.floor(method.threshold * F.col("length"))).drop("count")
 
 
-def _leave_room():
+def _leave_room() -> Column:
     return (F.col("length") <= F.col("partner_longest")) & (F.col("partner_length") <= F.col("longest"))
 
 
@@ -133,7 +132,7 @@ def _pairs_across_classes(rare: DataFrame, classes: DataFrame) -> DataFrame:
     Partners are first summed up by class and length, so that the members of one large class never meet each other.
     """
     rare = materialize(_with_component(rare, classes))
-    partners = rare.where(F.col("length") <= F.col("longest")).select("shingle", "component", "length", "longest", "node")
+    partners = rare.select("shingle", "component", "length", "longest", "node").where("length <= longest")
     partners = partners.toDF("shingle", "partner_component", "partner_length", "partner_longest", "partner")
     kind = ["shingle", "partner_component", "partner_length"]
     kinds = partners.groupBy(*kind).agg(F.max("partner_longest").alias("partner_longest"))
@@ -146,10 +145,6 @@ def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links.distinct()).drop("size"))
-
-
 def _classes(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``component`` of each ``node`` that has a near duplicate."""
     members = materialize(_bucket_members(nodes))
@@ -158,13 +153,11 @@ def _classes(texts: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFr
 
     unsettled = materialize(_unsettled(members, links))
     if unsettled.isEmpty():
-        return _components(links)
+        return link_classes(links)
     sequences = materialize(sequences.repartition(parallelism(texts.sparkSession), "node").join(unsettled, "node"))
     rare = materialize(_rare_shingles(sequences, method))
-    links = links.union(_verified(_pairs_with_centres(rare), sequences, method))
-    classes = _components(links)
-    last_links = _verified(_pairs_across_classes(rare, classes), sequences, method)
-    return classes if last_links.isEmpty() else _components(links.union(last_links))
+    classes = link_classes(links.union(_verified(_pairs_with_centres(rare), sequences, method)))
+    return link_classes(_verified(_pairs_across_classes(rare, classes), sequences, method), classes)
 
 
 def _classified(documents: DataFrame, method: OrderMinHash, id_column: str, text: str) -> DataFrame:
@@ -201,9 +194,10 @@ def drop_near_duplicates(
     """The whole rows that ``find_near_duplicates`` keeps. Rows that are alone in their class are not shuffled."""
     key, name = row_key(id_column, text), spare_name(documents, "key")
     verdicts = _classified(documents, method, id_column, text).groupBy(F.col("key").alias(name))
-    contested = materialize(verdicts.agg(F.bool_or("kept").alias("any"), F.bool_and("kept").alias("all")).where("NOT all"))
+    verdicts = verdicts.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
+    contested = materialize(verdicts.where(~F.col("all_stay")))
     suspects, safe = Sieve(contested, name).split(documents, key)
-    staying = suspects.withColumn(name, key).join(contested.where(~F.col("any")).select(name), name, "left_anti")
+    staying = suspects.withColumn(name, key).join(contested.where(~F.col("one_stays")).select(name), name, "left_anti")
     return safe.union(staying.dropDuplicates([name]).drop(name))
 
 

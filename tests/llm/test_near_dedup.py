@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epitally.llm import near_dedup, order_minhash
+from epitally.llm.link_classes import link_classes
 from epitally.llm.near_dedup import drop_near_duplicates, find_near_duplicates, near_duplicates
 from epitally.llm.order_minhash import OrderMinHash, banded_matches, word_hashes
 from tests.llm.support import DOCUMENTS, column, documents, prose, stored_rows, with_clashing_columns, words
@@ -72,6 +73,16 @@ def test_sketches_and_alignment_notice_order_and_repetition():
     assert not method.are_similar(shingles_of("again " * 50), shingles_of("again " * 100))
 
 
+def test_links_join_long_chains_hubs_and_earlier_classes(spark):
+    chain = random.Random(3).sample(range(200), 200)
+    links = [*zip(chain, chain[1:]), *((9_000, spoke) for spoke in range(1_000, 5_000)), (-1, -2), (-7, -7)]
+    classes = link_classes(frame(spark, "node bigint, partner bigint", links))
+    expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1_001, 5_000), 9_000], 1_000) | {-1: -2}
+    assert_same_rows(classes.select("node", "component"), list(expected.items()))
+    more = link_classes(frame(spark, "node bigint, partner bigint", [(-1, 77)]), classes)
+    assert_same_rows(more.select("node", "component"), list((expected | dict.fromkeys(range(200), -2)).items()))
+
+
 def test_the_job_against_brute_force(spark, corpus):
     expected = brute_force([row["text"] for row in stored_rows(corpus, "documents")])
     assert column(near_duplicates(spark, corpus), "class_id") == expected
