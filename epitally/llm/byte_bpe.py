@@ -11,8 +11,9 @@ import codecs
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 SEGMENT_CHARS = 1 << 15
+CHARS_AT_ONCE = 1 << 21
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # Visible bytes stand for themselves. The others take the characters from U+0100 on, in order.
@@ -39,6 +41,8 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 
 # No match of the split pattern runs from a visible character into white space, or from a letter or digit into a sign.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]|(?<=[0-9A-Za-z])[!-/:-@]")
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def _segments(text: str) -> Iterator[tuple[int, str]]:
@@ -50,12 +54,35 @@ def _segments(text: str) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
+def _words(segments: Sequence[bytes]) -> pa.Array:
+    """The segments cut before each space that a visible character follows, which is where a match starts too."""
+    data, bounds = b"".join(segments), np.cumsum([0, *map(len, segments)])
+    codes = np.frombuffer(data + b"  ", np.uint8)
+    is_cut = (codes[:-1] == ord(" ")) & ~_MAY_START_SPACE[codes[1:]]
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+
+
+def _groups(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """Consecutive texts, in lists that end as soon as they hold so many characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        if (size := size + len(text) + 1) > chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _lists(rows: Iterable[np.ndarray]) -> pa.Array:
     return pa.array(list(rows), pa.list_(pa.int32()))
 
 
 class ByteBpe:
-    """A tokenizer that splits text at contractions, words, numbers, signs and white space, and has no special tokens."""
+    """A tokenizer that splits text into contractions, words, numbers, signs and white space. No token is special."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if not all(bytes([byte]) in ranks for byte in range(256)):
@@ -82,10 +109,28 @@ class ByteBpe:
         known = {number: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for number, token in spelt.items()}
         return pa.array([known.get(number, REPLACEMENT) for number in range(max(known) + 2)], pa.binary())
 
+    def _ends_in(self, ids: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+        """Where in ``ids`` each of the consecutive texts ends that have the given sizes in bytes."""
+        token_sizes = pc.binary_length(self._token_bytes).to_numpy()
+        return np.searchsorted(np.cumsum(token_sizes[ids]), np.cumsum(sizes), "right")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = [np.empty(0, np.int32)]
+        for some in _groups(words.to_pylist(), SEGMENT_CHARS):
+            parts.append(np.array(self._tokenizer.encode_batch_fast([some], is_pretokenized=True)[0].ids, np.int32))
+        ids = np.concatenate(parts)
+        return pa.ListArray.from_arrays(np.append(0, self._ends_in(ids, pc.binary_length(words).to_numpy())), ids)
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. Most words come again and again, so the library is given each distinct one once."""
+        segments = [[segment.encode() for _, segment in _segments(text)] for text in texts]
+        words = _words(list(chain.from_iterable(segments))).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices).flatten().to_numpy()
+        return np.split(ids, self._ends_in(ids, [sum(map(len, text)) for text in segments]))[:-1]
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        encode = self._tokenizer.encode_batch_fast
-        return np.concatenate([np.array(encode([segment])[0].ids, np.int32) for _, segment in _segments(text)])
+        return self.encode_all([text])[0]
 
     def encode_with_offsets(self, text: str) -> np.ndarray:
         """Three rows: the ids of a text, and the characters at which each token starts and ends."""
@@ -125,7 +170,7 @@ def encode_texts(df: DataFrame, tokenizer: ByteBpe, text: str = "text", offsets:
     """
 
     def token_ids(texts: pa.Array) -> pa.Array:
-        return _lists(map(tokenizer.encode, strings(texts)))
+        return _lists(chain.from_iterable(map(tokenizer.encode_all, _groups(strings(texts), CHARS_AT_ONCE))))
 
     def tokens(texts: pa.Array) -> pa.Array:
         encoded = [tokenizer.encode_with_offsets(text) for text in strings(texts)]
