@@ -6,8 +6,8 @@ documents' own columns. The operators' docstrings say what becomes of nulls, emp
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.llm.byte_bpe import ByteBpe, encode_texts, token_digests
-from epitally.llm.corpus import read_corpus, with_fields
+from epitally.llm.byte_bpe import ROUND_TRIP, ByteBpe, encode_texts
+from epitally.llm.corpus import read_corpus
 from epitally.llm.decontamination import drop_contaminated
 from epitally.llm.exact_dedup import drop_exact_duplicates
 from epitally.llm.language_id import fit_languages, keep_known_languages
@@ -15,9 +15,18 @@ from epitally.llm.near_dedup import drop_near_duplicates
 from epitally.operators.skew import spread
 from epitally.storage import materialize
 
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python few texts at a time: a batch is held twice outside the heap."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
+    _prefer_small_batches(spark)
     docs = spread(docs, "doc_id")
     return keep_known_languages(docs, fit_languages(docs))
 
@@ -29,6 +38,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,8 +49,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with their number and the digests of the ids and of their decoding."""
-    tokenizer = ByteBpe.from_file()
-    return with_fields(encode_texts(docs, tokenizer).drop("text"), token_digests(tokenizer))
+    _prefer_small_batches(spark)
+    return encode_texts(docs, ByteBpe.from_file(), outputs=["token_ids", *ROUND_TRIP]).drop("text")
 
 
 STAGES = [

@@ -12,13 +12,12 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -34,6 +33,16 @@ SEGMENT_CHARS = 1 << 15
 CHARS_AT_ONCE = 1 << 21
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
+OUTPUT_TYPES = {
+    "token_ids": "array<int>",
+    "token_starts": "array<int>",
+    "token_ends": "array<int>",
+    "n_tokens": "bigint",
+    "ids_sha256": "string",
+    "decoded_sha256": "string",
+}
+ROUND_TRIP = ("n_tokens", "ids_sha256", "decoded_sha256")
+
 # Visible bytes stand for themselves. The others take the characters from U+0100 on, in order.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 CHARACTER_OF_BYTE = {byte: byte for byte in range(256)} | {byte: 256 + n for n, byte in enumerate(_HIDDEN_BYTES)}
@@ -92,6 +101,9 @@ class ByteBpe:
         merges = [(left, right) for left, right in halves if left in ids and right in ids]
         self._tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+        decoded = {number: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for token, number in ids.items()}
+        # One more entry than there are ids stands for all unknown ones.
+        self._token_bytes = pa.array([decoded.get(number, REPLACEMENT) for number in range(max(decoded) + 2)])
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "ByteBpe":
@@ -102,13 +114,6 @@ class ByteBpe:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))})
 
-    @cached_property
-    def _token_bytes(self) -> pa.Array:
-        """The bytes of each id, followed by those that stand for an unknown id."""
-        spelt = {number: token for token, number in self._tokenizer.get_vocab().items()}
-        known = {number: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for number, token in spelt.items()}
-        return pa.array([known.get(number, REPLACEMENT) for number in range(max(known) + 2)], pa.binary())
-
     def _ends_in(self, ids: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """Where in ``ids`` each of the consecutive texts ends that have the given sizes in bytes."""
         token_sizes = pc.binary_length(self._token_bytes).to_numpy()
@@ -162,24 +167,40 @@ def _id_rows(lists: pa.Array) -> list[np.ndarray]:
     return np.split(pc.list_flatten(lists).fill_null(-1).to_numpy(), ends)[:-1]
 
 
-def encode_texts(df: DataFrame, tokenizer: ByteBpe, text: str = "text", offsets: bool = False) -> DataFrame:
-    """``df`` with the ``token_ids`` of each whole text. Null and empty texts have none. Nothing is shuffled.
-
-    With ``offsets``, ``token_starts`` and ``token_ends`` give each token's place in code points from 0, the end not
-    included; tokens that share a character each cover it. New columns replace those of the same names.
+def _outputs(tokenizer: ByteBpe, texts: Sequence[str], names: Sequence[str]) -> pa.Array:
+    has_offsets = "token_starts" in names or "token_ends" in names
+    placed = [tokenizer.encode_with_offsets(text) for text in texts] if has_offsets else []
+    rows = [ids for ids, _, _ in placed] if has_offsets else tokenizer.encode_all(texts)
+    makers = {
+        "token_ids": lambda: _lists(rows),
+        "token_starts": lambda: _lists(starts for _, starts, _ in placed),
+        "token_ends": lambda: _lists(ends for _, _, ends in placed),
+        "n_tokens": lambda: pa.array(map(len, rows), pa.int64()),
+        "ids_sha256": lambda: pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows]),
+        "decoded_sha256": lambda: pa.array([hashlib.sha256(tokenizer.decode(ids)).hexdigest() for ids in rows]),
+    }
+    return pa.StructArray.from_arrays([makers[name]() for name in names], names)
+
+
+def encode_texts(
+    df: DataFrame, tokenizer: ByteBpe, text: str = "text", outputs: Sequence[str] = ("token_ids",)
+) -> DataFrame:
+    """``df`` with the chosen ``outputs`` of encoding each whole text, which replace columns of the same names.
+
+    - ``token_ids`` and their number, ``n_tokens``. Null and empty texts have none.
+    - ``token_starts`` and ``token_ends``: each token's place in code points from 0, the end not included. Tokens that
+      share a character each cover it.
+    - ``ids_sha256``, of the ids as little-endian 32-bit integers, and ``decoded_sha256``, of the bytes they decode to.
+
+    Every row stays, repeated or not, and nothing is shuffled.
     """
 
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return _lists(chain.from_iterable(map(tokenizer.encode_all, _groups(strings(texts), CHARS_AT_ONCE))))
-
-    def tokens(texts: pa.Array) -> pa.Array:
-        encoded = [tokenizer.encode_with_offsets(text) for text in strings(texts)]
-        return pa.StructArray.from_arrays([_lists(rows[n] for rows in encoded) for n in range(len(names))], names)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _groups(chain.from_iterable(map(strings, batches)), CHARS_AT_ONCE):
+            yield _outputs(tokenizer, texts, outputs)
 
-    names = ["token_ids", "token_starts", "token_ends"]
-    if offsets:
-        return with_fields(df, F.arrow_udf(tokens, ", ".join(f"{name} array<int>" for name in names))(as_column(text)))
-    return df.withColumn("token_ids", F.arrow_udf(token_ids, "array<int>")(as_column(text)))
+    schema = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
+    return with_fields(df, F.arrow_udf(encode, schema)(as_column(text)))
 
 
 def decode_tokens(df: DataFrame, tokenizer: ByteBpe, ids: str = "token_ids", pieces: bool = False) -> DataFrame:
@@ -198,23 +219,7 @@ def decode_tokens(df: DataFrame, tokenizer: ByteBpe, ids: str = "token_ids", pie
     return df.withColumn("decoded", decode(as_column(ids)))
 
 
-def token_digests(tokenizer: ByteBpe, ids: str = "token_ids") -> Column:
-    """A struct of ``n_tokens`` and the SHA-256 of the ids, as little-endian 32-bit integers, and of their decoding."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        rows = _id_rows(lists)
-        columns = {
-            "n_tokens": pa.array(map(len, rows), pa.int64()),
-            "ids_sha256": pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string()),
-            "decoded_sha256": pa.array([hashlib.sha256(tokenizer.decode(r)).hexdigest() for r in rows], pa.string()),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    return F.arrow_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(as_column(ids))
-
-
 def token_round_trips(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of the ids and the decoded bytes."""
-    tokenizer = ByteBpe.from_file(ranks_file)
-    encoded = encode_texts(read_spread(spark, data_dir, "documents", "doc_id", "text"), tokenizer)
-    return encoded.select("doc_id", token_digests(tokenizer).alias("digests")).select("doc_id", "digests.*")
+    documents = read_spread(spark, data_dir, "documents", "doc_id", "text")
+    return encode_texts(documents, ByteBpe.from_file(ranks_file), outputs=ROUND_TRIP).drop("text")

@@ -56,8 +56,8 @@ def test_any_text_round_trips_however_it_is_cut(tokenizer, by_rank, text, segmen
 def test_odd_rows(spark, tokenizer, by_rank):
     texts = [None, "", "a🦠", "a🦠", prose(1, 40_000), "語" * 50_000]
     rows = with_clashing_columns(documents(spark, texts), "token_ids", "decoded")
-    for offsets in (False, True):
-        result = decode_tokens(encode_texts(rows, tokenizer, offsets=offsets), tokenizer)
+    for outputs in (["token_ids"], ["token_ids", "token_starts", "token_ends"]):
+        result = decode_tokens(encode_texts(rows, tokenizer, outputs=outputs), tokenizer)
         assert column(result, "token_ids") == [by_rank(text or "") for text in texts]
         assert column(result, "decoded") == [text or "" for text in texts]
     assert [ends[-1:] for ends in column(result, "token_ends")] == [[len(text)] if text else [] for text in texts]
