@@ -24,8 +24,9 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 WORDS_PER_HIT = 20
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The other characters are listed
+# singly, which Java turns into one table lookup; it tests ranges one after another, many times more slowly.
+_WORD = "[^" + "".join(f"\\x{point:02X}" for point in range(128) if not chr(point).isalnum()) + "]+"
 
 
 def _words(text: ColumnOrName) -> Column:
