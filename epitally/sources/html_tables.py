@@ -16,25 +16,31 @@ from epitally.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The limits that the HTML standard sets on spans.
-MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
-
-_UNRENDERED = r"(?s)<(?:!--.*?(?:-->|\z)|(?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)))"
-_CLOSED_TABLE = r"<(?i:table)(?=[\s/>])[^<]*+(?:<(?!/?(?i:table)[\s/>])[^<]*+)*+</(?i:table)\s*>"
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_CONTENT = r"[^<]*+(?:<(?!/?t(?:[dhr]|head|body|foot|able)[\s/>])[^<]*+)*+"
-_TABLE_PART = re.compile(rf"<(t[dhr]|/?thead|tbody|tfoot)(?=[\s/>])({_ATTRIBUTES})>({_CONTENT})", re.I | re.A)
+# A quoted value may look like markup, so every scan steps over the whole of a tag that has one.
+_TAG_WITH_QUOTES = rf"""<[a-zA-Z](?=[^<>"']*+["']){_ATTRIBUTES}"""
+
+_UNRENDERED = rf"<(?s:!--.*?(?:-->|\z)|(?i:(script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*>|\z)))"
+_CLOSED_TABLE = (
+    rf"<(?i:table)(?=[\s/>]){_ATTRIBUTES}[^<]*+"
+    rf"(?:(?!</?(?i:table)[\s/>])(?:{_TAG_WITH_QUOTES}|<)[^<]*+)*+</(?i:table)\s*>"
+)
+
+_CONTENT = rf"[^<]*+(?:(?!</?t(?:[dhr]|head|body|foot|able)[\s/>])(?:{_TAG_WITH_QUOTES}|<)[^<]*+)*+"
+_TABLE_PART = re.compile(
+    rf"<(t[dhr]|/?thead|tbody|tfoot)(?=[\s/>])({_ATTRIBUTES})>({_CONTENT})|{_TAG_WITH_QUOTES}", re.I | re.A
+)
 _TAG = re.compile(rf"</?[a-zA-Z]{_ATTRIBUTES}>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_SPAN_VALUE = re.compile(r"""["']?\s*0*([1-9][0-9]{0,8})""")
+_SPAN_VALUE = re.compile(r"""["']?\s*0*([1-9][0-9]*)""")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _GRID_TYPE = pa.list_(pa.struct([("is_header", pa.bool_()), ("cells", pa.list_(pa.string()))]))
 
 
 def page_tables(html: Column) -> Column:
     """The markup of a page's tables in document order, without those in comments or scripts or never closed."""
-    return F.regexp_extract_all(F.regexp_replace(html, _UNRENDERED, ""), F.lit(_CLOSED_TABLE), 0)
+    rendered = F.regexp_replace(html, f"{_UNRENDERED}|({_TAG_WITH_QUOTES})", "$2")
+    return F.array_remove(F.regexp_extract_all(rendered, F.lit(f"({_CLOSED_TABLE})|{_TAG_WITH_QUOTES}"), 1), "")
 
 
 def _text(content: str) -> str:
@@ -44,8 +50,8 @@ def _text(content: str) -> str:
 def _spans(attributes: str) -> tuple[int, int]:
     spans = {}
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in MAX_SPAN and (digits := _SPAN_VALUE.match(value)):
-            spans.setdefault(name, min(int(digits[1]), MAX_SPAN[name]))
+        if name in ("colspan", "rowspan") and (digits := _SPAN_VALUE.match(value)):
+            spans.setdefault(name, int(digits[1]))
     return spans.get("colspan", 1), spans.get("rowspan", 1)
 
 
@@ -73,10 +79,10 @@ def _grid(markup: str) -> list[tuple[bool, list[str]]]:
         if name == "tr":
             tags, cells, spans = set(), [], {}
             written.append((in_head, tags, cells, spans))
-        elif name not in ("td", "th"):
+        elif name in ("thead", "/thead", "tbody", "tfoot"):
             in_head = name == "thead"
             has_head |= in_head
-        elif written:
+        elif name and written:
             if attributes and "span" in attributes.lower():
                 spans[len(cells)] = _spans(attributes)
             tags.add(name)

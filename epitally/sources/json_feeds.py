@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from epitally.functions.columns import evaluate_once
-from epitally.functions.text import is_blank
+from epitally.functions.columns import bind, evaluate_once
 from epitally.sources.parsed import Parsed
 
 FETCH_COLUMNS = ["feed_id", "fetched_at"]
@@ -16,9 +15,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def _parse_payload(schema: DataType) -> Column:
-    """The payload as ``schema``, or null. The parser stops at the first object, so trailing text is ruled out first."""
-    ends_cleanly = is_blank(F.substring_index("payload", "}", -1))
-    return F.from_json(F.when(ends_cleanly, F.col("payload")), schema, _STRICT_JSON)
+    """The payload as ``schema``, or null unless it is exactly one JSON value.
+
+    The parser ignores whatever follows the first object. The payload is therefore put in a list inside an envelope,
+    whose last field, a hash of the payload, is reached only if all the text before it is well formed.
+    """
+    seal = F.xxhash64("payload")
+    text = F.concat(F.lit('{"body":['), "payload", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.from_json(text, StructType().add("body", ArrayType(schema)).add("seal", "long"), _STRICT_JSON)
+    return bind(envelope, lambda read: F.when((read["seal"] == seal) & (F.size(read["body"]) == 1), read["body"][0]))
 
 
 def _with_content(feeds: DataFrame, content: Column) -> DataFrame:

@@ -97,6 +97,7 @@ ONE_CELL = "<table><tr><td>a</td></tr></table>"
     ("html", "expected"),
     [
         (f"<!-- {ONE_CELL} --><SCRIPT>'<!--{ONE_CELL}'</Script>{ONE_CELL}<table><tr><td>cut", [(1, 1, False, ["a"])]),
+        ("<table><tr><td colspan=1200>a</table>", [(1, 1, False, ["a"] * 1200)]),
         (f"<table></table>{ONE_CELL}<!-- {ONE_CELL}", [(2, 1, False, ["a"])]),
         (
             "<table><tr><td title='a>b' data-colspan=3> x&nbsp;\n<b>&lt;y&gt;</b>&#x27;&amp;lt; </td><td></td></table>",
@@ -117,6 +118,16 @@ def test_awkward_markup(spark, html, expected):
     assert_same_rows(rows.drop("id"), expected)
 
 
+def test_markup_inside_attribute_values_is_not_markup(spark):
+    layout = "<p{}><table{}><tr{}><td{}><a{}>a</a>b</td></tr></table><script{}>1</script>" + ONE_CELL
+    values = ["<!--", "-->", "<table>", "</table>", "</td>", "<tr><td>", "<script>", "</script>", ONE_CELL]
+    attributes = [f" title={quote}{value}{quote}" for value in values for quote in "\"'"]
+    htmls = [layout.format(*[text * (place == n) for place in range(6)]) for text in attributes for n in range(6)]
+    assert all(TableReader(html).tables == [[(False, ["ab"])], [(False, ["a"])]] for html in htmls)
+    rows = extract_tables(frame(spark, "id int, html string", list(enumerate(htmls))), "id", "html")
+    assert_same_rows(rows.drop("id"), [(1, 1, False, ["ab"]), (2, 1, False, ["a"])] * len(htmls))
+
+
 def test_a_very_long_table_is_read_whole(spark):
     html = page(*[(number, "Alder", number, 0, 0) for number in range(30_000)])
     assert extract_tables(frame(spark, "id int, html string", [(1, html)]), "id", "html").count() == 30_001
