@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from epitally.formats import PARQUET, FileFormat
 from epitally.sources.parsed import Parsed
-from epitally.storage import cached, child, exists, list_names, materialize
+from epitally.storage import cached, child, exists, list_names, move
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +29,23 @@ class Publication:
 def publish_table(df: DataFrame, folder: str, name: str, file_format: FileFormat = PARQUET) -> Publication:
     """Replace the table ``name`` in ``folder`` by ``df`` and log the number of rows, counted while they are written.
 
-    Spark clears a folder before it computes what goes there. If there is an earlier table, the new rows are therefore
-    computed in full first, so that a row that cannot be published fails the job and leaves the earlier table in place.
+    If there is an earlier table, the new rows are written once, to a spare folder, and the two then change places by
+    renaming. A row that cannot be published fails the job and leaves the earlier table in place. The replaced version
+    stays under ``_spare`` until the next run writes there.
     """
-    path = child(folder, name)
-    if exists(df.sparkSession, child(path, "_SUCCESS")):
-        df = materialize(df)
-    written = Observation()
-    file_format.writer(df.observe(written, F.count("*").alias("rows"))).save(path)
+    spark, path, written = df.sparkSession, child(folder, name), Observation()
+    writer = file_format.writer(df.observe(written, F.count("*").alias("rows")))
+    sides = [child(folder, "_spare", name, side) for side in "ab"]
+    if all(exists(spark, side) for side in sides):
+        # The last run stopped between its two renames, and both sides hold a whole version.
+        move(spark, sides[0], path)
+    if exists(spark, path):
+        free, spare = sorted(sides, key=partial(exists, spark))
+        writer.save(spare)
+        move(spark, path, free)
+        move(spark, spare, path)
+    else:
+        writer.save(path)
     row_count = written.get["rows"]
     log.info("Published %d rows to %s", row_count, path)
     return Publication(path, row_count, file_format.reader(df.sparkSession, df.schema).load(path))

@@ -4,6 +4,8 @@ One CSV scan applies one schema by position, and so misreads reordered headers a
 Here every file's own header decides where its columns are, and all layouts are read in one pass without a shuffle.
 """
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from epitally.functions.columns import evaluate_once
 from epitally.functions.dates import parse_date
 from epitally.functions.numbers import parse_exported_count
 from epitally.functions.text import matches, replace_substring
-from epitally.operators.reshape import settled, table_of, union_all
+from epitally.operators.reshape import settled
 from epitally.sources.parsed import Parsed
-from epitally.storage import file_sizes
+from epitally.storage import full_uri, list_names
 
 REPORT_SCHEMA = """
     file_id bigint, is_split boolean, region string, report_date date, confirmed_in bigint, confirmed_fn bigint,
@@ -61,7 +63,7 @@ def _records(files: DataFrame) -> DataFrame:
     lines = F.array_remove(F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n"), "")
     name, place = F.col("file_name"), F.col("place")
     skipped = (
-        F.when(name.startswith(".") | (name.startswith("_") & F.isnull("content")), "hidden file")
+        F.when(name.startswith("."), "hidden file")
         .when(F.get("lines", 0).isNull(), "empty file")
         .when(place["region"].isNull() | place["report_date"].isNull(), "no report header")
     )
@@ -110,21 +112,40 @@ def parse_report_files(files: DataFrame) -> Parsed:
     )
 
 
-def as_report_files(whole_texts: DataFrame) -> DataFrame:
-    """A ``wholetext`` scan or stream in the shape that ``parse_report_files`` takes. The id is a hash of the path."""
-    name = F.url_decode(replace_substring(F.col("_metadata.file_name"), "+", "%2B"))
-    return whole_texts.select(F.xxhash64("_metadata.file_path"), name, "value").toDF("file_id", "file_name", "content")
+def _scanned_name() -> Column:
+    return F.url_decode(replace_substring(F.col("_metadata.file_name"), "+", "%2B")).alias("file_name")
+
+
+def _read_by_name(folder_uri: str, name: Column) -> Column:
+    """The text of each named file of a folder, read on the executors. Null for no name, and for a subfolder."""
+
+    def read(names: pa.Array) -> pa.Array:
+        def content(name: str) -> str | None:
+            storage, folder = FileSystem.from_uri(folder_uri)
+            if not storage.get_file_info(f"{folder}/{name}").is_file:
+                return None
+            with storage.open_input_stream(f"{folder}/{name}") as file:
+                return file.read().decode(errors="replace")
+
+        return pa.array([name and content(name) for name in names.to_pylist()], pa.string())
+
+    return F.arrow_udf(read, "string")(name)
 
 
 def read_report_folder(spark: SparkSession, folder: str, skip_first: int = 0) -> DataFrame:
     """The files of a folder as a table for ``parse_report_files``, without the first ``skip_first`` by name.
 
-    Spark's scans cannot see empty files, or those whose names start with a dot or an underscore. They are added here
-    without content, so that they are reported as skipped.
+    Spark's scans cannot see empty files, or those whose names start with a dot or an underscore. Those with an
+    underscore are read through Arrow's file systems. The others get no content, and so are reported as skipped. A
+    file's id is a hash of its path.
     """
-    scanned = as_report_files(spark.read.text(str(folder), wholetext=True))
+    uri, name = full_uri(spark, folder), F.col("file_name")
+    scanned = spark.read.text(str(folder), wholetext=True).select(_scanned_name(), F.col("value").alias("content"))
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(list_names(spark, folder), pa.string())}))
+    visible = spark.read.format("binaryFile").load(str(folder)).where(F.col("length") > 0).select(_scanned_name())
+    unseen = listed.join(visible, "file_name", "left_anti")
+    files = scanned.union(unseen.select(name, _read_by_name(uri, F.when(name.startswith("_"), name))))
     if skip_first:
-        scanned = scanned.join(scanned.orderBy("file_name").limit(skip_first), "file_id", "left_anti")
-    names = [name for name, size in file_sizes(spark, folder) if not size or name.startswith((".", "_"))]
-    unseen = table_of(spark, "file_name", names).withColumn("file_id", F.xxhash64("file_name"))
-    return union_all([scanned, unseen])
+        first = listed.where(~name.startswith(".")).orderBy(name).limit(skip_first)
+        files = files.join(first, "file_name", "left_anti")
+    return files.select(F.xxhash64(F.lit(uri), name).alias("file_id"), name, "content")

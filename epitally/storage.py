@@ -29,15 +29,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a wildcard pattern as a whole."""
     file_system, location = _locate(spark, child(folder, pattern))
-    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    # Joined in the JVM, so that a long listing takes one call instead of several for each name.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0") if paths else ""
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def file_sizes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The name and size in bytes of each file in ``folder``."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        if status.isFile():
-            yield status.getPath().getName(), status.getLen()
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, which must be free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -18,8 +18,9 @@ from epitally.sinks.daily_table import DailyTable
 from epitally.sinks.publish import publish_table, scan_table_pattern
 from epitally.sources.csv_files import read_csv, read_csv_bundle, read_indexed_csv, write_csv_bundle
 from epitally.sources.report_files import parse_report_files, read_report_folder
+from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
-from epitally.storage import materialize, scratch_dir
+from epitally.storage import materialize, move, scratch_dir
 from tests.odd_rows import BOM, HEADER, REPORT_FILES
 from tests.support import assert_same_rows, day, frame, rows_of, specified, write_tables
 
@@ -40,7 +41,7 @@ def test_a_folder_of_report_files_reads_like_their_stored_contents(spark, tmp_pa
         rejected.select("file_name", "record_no", "reason"),
         [
             (".hidden.csv", None, "hidden file"),
-            ("_SUCCESS", None, "hidden file"),
+            ("_SUCCESS", None, "empty file"),
             ("empty.csv", None, "empty file"),
             ("lost.csv", None, "empty file"),
             ("other.csv", None, "no report header"),
@@ -50,14 +51,22 @@ def test_a_folder_of_report_files_reads_like_their_stored_contents(spark, tmp_pa
     )
 
 
-def test_an_underscore_hides_a_file_in_a_folder_but_not_a_stored_one(spark, tmp_path):
-    content = f"{HEADER}\nAlder,1,0,0,2020-03-01"
-    (tmp_path / "_late.csv").write_text(content)
-    (tmp_path / "seen.csv").write_text(HEADER)
-    in_folder = parse_report_files(read_report_folder(spark, str(tmp_path)))
-    assert_same_rows(in_folder.rejected.select("file_name", "reason"), [("_late.csv", "hidden file")])
-    stored = frame(spark, "file_id bigint, file_name string, content string", [(1, "_late.csv", content)])
-    assert parse_report_files(stored).accepted.count() == 1
+def test_an_underscore_does_not_hide_a_file(spark, tmp_path):
+    (tmp_path / "é 1" / "_subfolder").mkdir(parents=True)
+    (tmp_path / "é 1" / "_late.csv").write_text(f"{HEADER}\nAlder,1,0,0,2020-03-01")
+    parsed = parse_report_files(read_report_folder(spark, str(tmp_path / "é 1")))
+    assert_same_rows(parsed.accepted.select("region", "confirmed"), [("Alder", 1)])
+
+
+def test_a_sheet_keeps_its_values_and_its_order(spark, tmp_path):
+    text = f'{BOM}lat,State/UT,lon\r\n1.5," a,""b""\r\né",NaN\r\n\r\n,,\r\n2,"","3"\r\n\r\n'
+    (tmp_path / "geo.csv").write_bytes(text.encode())
+    rows = rows_of(read_sheet(spark, str(tmp_path / "geo.csv"), "coordinates").orderBy("row_id").drop("row_id"))
+    assert repr(rows) == repr([(' a,"b"\r\né', 1.5, math.nan), (None, None, None), (None, 2.0, 3.0)])
+    with pytest.raises(ValueError, match="lockdown_type"):
+        read_sheet(spark, str(tmp_path / "geo.csv"), "closures")
+    with pytest.raises(FileNotFoundError):
+        read_sheet(spark, str(tmp_path / "absent.csv"), "closures")
 
 
 def test_very_long_files_and_fields_are_read_whole(spark):
@@ -123,6 +132,22 @@ def test_a_row_that_cannot_be_published_fails_the_job_and_keeps_the_earlier_tabl
     assert spark.read.parquet(earlier.path).count() == 5
 
 
+def test_republishing_writes_once_and_survives_a_stop_between_its_renames(spark, tmp_path, monkeypatch):
+    def stop_before_second(session, source, target):
+        if target == str(tmp_path / "t"):
+            raise InterruptedError
+        move(session, source, target)
+
+    scratch = Path(scratch_dir(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    publish_table(spark.range(1), str(tmp_path), "t")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("epitally.sinks.publish.move", stop_before_second)
+        publish_table(spark.range(2), str(tmp_path), "t")
+    assert publish_table(spark.range(3), str(tmp_path), "t").table.count() == 3
+    assert len(list(tmp_path.glob("_spare/t/*"))) == 1 and set(scratch.iterdir()) == before
+
+
 def test_a_pattern_matches_whole_table_names(spark, tmp_path):
     for size, name in enumerate(["regions", "regions_old", "backup_regions"], start=1):
         schema = publish_table(spark.range(10**size), str(tmp_path), name).table.schema
