@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from epitally.functions.columns import all_of, any_of
 from epitally.functions.text import contains_ignoring_case
@@ -18,13 +19,14 @@ def trailing_period(df: DataFrame, day: str, as_of: date, days: int) -> DataFram
 
 
 def wave_starts(df: DataFrame, arrival: str, waves: int) -> list[str]:
-    """The instants that divide rows by their time of arrival into at most ``waves`` parts of about equal size."""
+    """The values of a time of arrival, or of an id, that divide rows into at most ``waves`` parts of similar size."""
     if waves < 2:
         return []
     quantiles = F.percentile_approx(arrival, [wave / waves for wave in range(1, waves)], 100)
-    just_after = F.transform(quantiles, lambda instant: instant + F.expr("INTERVAL 1 MICROSECOND"))
-    starts = df.agg(just_after.alias("starts"), F.min(arrival).alias("earliest"), F.max(arrival).alias("latest"))
-    within = F.array_remove(F.transform("starts", lambda start: F.least(start, "latest")), F.col("earliest"))
+    step = F.lit(1) if isinstance(df.schema[arrival].dataType, IntegralType) else F.expr("INTERVAL 1 MICROSECOND")
+    starts = df.agg(quantiles.alias("ends"), F.min(arrival).alias("earliest"), F.max(arrival).alias("latest"))
+    just_after = F.transform("ends", lambda end: F.least(F.try_add(F.greatest(end, "earliest"), step), "latest"))
+    within = F.array_remove(just_after, F.col("earliest"))
     return starts.select(F.array_distinct(within).cast("array<string>")).first()[0] or []
 
 
@@ -35,6 +37,14 @@ def split_at(df: DataFrame, arrival: str, starts: Sequence[str]) -> list[DataFra
     return [df.where(this & ~following) for this, following in pairwise(has_begun)]
 
 
+def in_waves(df: DataFrame, orders: Sequence[str], waves: int) -> list[DataFrame]:
+    """The rows in at most ``waves`` parts, by the first of the columns ``orders`` in which they are not all equal."""
+    for order in orders:
+        if starts := wave_starts(df, order, waves):
+            return split_at(df, order, starts)
+    return [df]
+
+
 def search_and_filter(
     df: DataFrame, text: str, columns: Sequence[str], facets: Mapping[str, Sequence[str]]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,8 +15,8 @@ from epitally.operators.components import connected_components
 from epitally.operators.dedupe import last_row
 from epitally.operators.joins import lookup_join
 from epitally.operators.reshape import settled, union_all
-from epitally.operators.selection import split_at, wave_starts
-from epitally.sinks.daily_table import DailyTable
+from epitally.operators.selection import in_waves
+from epitally.sinks.daily_table import DailyTable, distinct_days
 from epitally.sinks.publish import publish_table, setting_aside
 from epitally.sources.json_feeds import parse_record_list, reject_records
 from epitally.sources.parsed import Parsed
@@ -157,29 +157,23 @@ def current_patients(cleaned: DataFrame) -> DataFrame:
     return last_row(numbered, ["patientnumber"], RECORD_VERSION, first_seen=F.to_date(F.min("fetched_at")))
 
 
-def pair_with_known(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """Each ``arrived`` patient row beside the ``known`` one, if any, and whether the arrival ``is_newer``."""
-    sides = {"arrived": arrivals, "known": known}
-    arrived, known = [rows.select("patientnumber", F.struct("*").alias(side)) for side, rows in sides.items()]
-    arrived_version, known_version = [F.struct(*[F.col(side)[name] for name in RECORD_VERSION]) for side in sides]
-    is_newer = F.col("known").isNull() | (arrived_version > known_version)
-    return arrived.join(known, "patientnumber", "left").withColumn("is_newer", is_newer)
+def _merge_arrivals(table: DailyTable, arrivals: DataFrame) -> None:
+    """Insert new patients, and update known ones that have a newer record or turn out to have been seen earlier.
 
+    The changes are found from the stored numbers and versions alone. Whole rows are read only of the days that change.
+    """
+    version, stored_under = F.struct(*RECORD_VERSION), F.col("stored_under")
+    known = table.read().select("patientnumber", version.alias("known"), F.col("first_seen").alias("stored_under"))
+    compared = arrivals.join(known.join(arrivals, "patientnumber", "left_semi"), "patientnumber", "left")
+    compared = compared.withColumn("is_newer", F.isnull("known") | (version > F.col("known")))
+    changes = compared.where(F.col("is_newer") | (F.col("first_seen") < stored_under))
+    changes = materialize(changes.withColumn("first_seen", F.least("first_seen", stored_under)))
 
-def _merge_arrivals(table: DailyTable, arrivals: DataFrame) -> None:
-    """Insert new patients, and update known ones that have a newer record or turn out to have been seen earlier."""
-    changes = materialize(
-        pair_with_known(arrivals, table.read().join(arrivals, "patientnumber", "left_semi"))
-        .where(F.col("is_newer") | (F.col("arrived.first_seen") < F.col("known.first_seen")))
-        .select(
-            F.when(F.col("is_newer"), F.col("arrived")).otherwise(F.col("known")).alias("winner"),
-            F.least("arrived.first_seen", "known.first_seen").alias("earliest"),
-            F.col("known.first_seen").alias("stored_under"),
-        )
-    )
-    old_rows = changes.select("winner.patientnumber", F.col("stored_under").alias("first_seen")).dropna()
-    new_rows = changes.select("winner.*", "earliest").withColumn("first_seen", F.col("earliest")).drop("earliest")
-    table.supersede(old_rows, new_rows)
+    backdated = changes.where(~F.col("is_newer"))
+    moving = table.read(distinct_days(backdated, "stored_under")).drop("first_seen")
+    moved = moving.join(backdated.select("patientnumber", "first_seen"), "patientnumber")
+    old_rows = changes.select("patientnumber", stored_under.alias("first_seen")).dropna()
+    table.supersede(old_rows, changes.where(F.col("is_newer")).select(*arrivals.columns).unionByName(moved))
 
 
 def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
@@ -203,11 +197,45 @@ def upsert_current_patients(spark: SparkSession, data_dir: str, out_dir: str | N
     """Keep one current record per patient by merging the stored fetches, oldest first, in several runs."""
     out_dir = output_dir(spark, out_dir)
     feeds = read_documents(spark, data_dir, "case_feeds", runs)
-    for number, wave in enumerate(split_at(feeds, "fetched_at", wave_starts(feeds, "fetched_at", runs)), start=1):
+    for number, wave in enumerate(in_waves(feeds, ["fetched_at", "feed_id"], runs), start=1):
         table = merge_patient_feeds(wave, out_dir, str(number))
     return table.read().select(*FEED_FIELDS, "feed_id", "first_seen")
 
 
+def status_spells(cleaned: DataFrame) -> DataFrame:
+    """Each numbered patient's unbroken runs of fetches with one status, numbered from 1. A spell lasts until the next.
+
+    Of records fetched at one instant only the last counts. Repeats are dropped day by day first, so that of a patient
+    who is sent very often little more than the changes comes together in one task.
+    """
+    listed = cleaned.where(F.col("patientnumber") != NOT_AVAILABLE)
+    listed = listed.select("patientnumber", *RECORD_VERSION, "currentstatus", "statuschangedate")
+    changes = last_row(listed, ["patientnumber", "fetched_at"], RECORD_VERSION)
+    for scope in (["patientnumber", F.to_date("fetched_at")], ["patientnumber"]):
+        in_order = Window.partitionBy(*scope).orderBy("fetched_at")
+        changes = changes.withColumn("before", F.lag("currentstatus").over(in_order))
+        changes = changes.where(~F.col("before").eqNullSafe(F.col("currentstatus")))
+    return changes.select(
+        "patientnumber",
+        F.row_number().over(in_order).alias("spell_no"),
+        "currentstatus",
+        "statuschangedate",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+    )
+
+
+def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records of all stored fetches of the patient feed, without publishing anything."""
+    return parse_case_feeds(read_documents(spark, data_dir, "case_feeds")).accepted
+
+
+def patient_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the history of which status each patient was listed with, and from when to when."""
+    spells = status_spells(feed_records(spark, data_dir))
+    return publish_table(spells, output_dir(spark, out_dir), "patient_status_history").table
+
+
 def _infection_links(cases: DataFrame) -> DataFrame:
     """The distinct pairs of a patient and a listed ``source``, from ``contracted`` entries such as ``P17, P9``."""
     mentions = F.regexp_extract_all("contracted", F.lit(r"(?:\A|,) *P(0|-?[1-9]\d{0,18}) *(?=,|\z)"))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the stored tables current while input arrives.
 
 A ``follow_*`` function takes a stream, processes what has arrived and stops; called again, it resumes from its
-checkpoint. The matching ``stream_*`` function backfills the same job from a stored table.
+checkpoint. The matching ``stream_*`` function feeds the same job the rows that a stored table has gained.
 """

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.operators.dedupe import last_row
+from epitally.operators.statistics import totals
 from epitally.operators.timeseries import days_around, revised_rows
 from epitally.plans.countries import COUNTRY_DAY, COUNTRY_TIMELINE, country_counts, parse_country_feeds, with_new_cases
-from epitally.plans.patients import RECORD_VERSION, current_patients, pair_with_known, parse_case_feeds
+from epitally.plans.patients import NOT_AVAILABLE, RECORD_VERSION, parse_case_feeds
 from epitally.sinks.daily_table import DailyTable, distinct_days
-from epitally.sinks.publish import publish_table, scan_table_pattern, setting_aside
-from epitally.storage import cached, child, output_dir
-from epitally.streaming.runner import BatchLog, backfill, batch_name, run_aggregation, run_until_caught_up
+from epitally.sinks.publish import publish_table, scan_table_pattern
+from epitally.storage import cached, child, materialize, output_dir
+from epitally.streaming.runner import backfill, run_aggregation
 
 COUNTRY_SCHEMA = """
     country string, report_date date, confirmed bigint, recovered bigint, deaths bigint, recovery_rate double,
@@ -20,10 +21,7 @@ COUNTRY_SCHEMA = """
 STATUS_GROUP = ["detectedstate", "currentstatus"]
 STATUS_COUNTS_TABLE = "patient_status_counts"
 STATUS_COUNTS_SCHEMA = "detectedstate string, currentstatus string, patients bigint"
-MOVES_SCHEMA = """
-    patientnumber string, fetched_at timestamp_ntz, feed_id bigint, record_no int,
-    entered struct<detectedstate: string, currentstatus: string>,
-    vacated struct<detectedstate: string, currentstatus: string>"""
+MEMBERS_SCHEMA = "patientnumber string, detectedstate string, currentstatus string"
 
 
 def countries_by_day(spark: SparkSession, out_dir: str) -> DailyTable:
@@ -52,37 +50,40 @@ def stream_country_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
     return countries_by_day(spark, out_dir).read()
 
 
-def _moves(records: DataFrame, earlier_moves: DataFrame) -> DataFrame:
-    """For each patient whose newest record is in this batch, the group that was ``entered`` and the one ``vacated``."""
-    placed = records.select("patientnumber", *RECORD_VERSION, F.struct(*STATUS_GROUP).alias("entered"))
-    arrivals = current_patients(placed).drop("first_seen")
-    known = last_row(earlier_moves.join(arrivals, "patientnumber", "left_semi"), ["patientnumber"], RECORD_VERSION)
-    newer = pair_with_known(arrivals, known).where(F.col("is_newer"))
-    return newer.select("arrived.*", F.col("known.entered").alias("vacated"))
-
-
-def _counts_after(moves: DataFrame) -> DataFrame:
-    steps = moves.unpivot([], ["entered", "vacated"], "step", "status").where(F.col("status").isNotNull())
-    balance = F.sum(F.when(F.col("step") == "entered", 1).otherwise(-1))
-    counts = steps.select("step", "status.*").groupBy(*STATUS_GROUP).agg(balance.alias("patients"))
-    return counts.where(F.col("patients") > 0)
+def _patient_groups(records: DataFrame) -> DataFrame:
+    """Each patient's group by the newest record, and the ``days`` of all the patient's fetches."""
+    numbered = records.where(F.col("patientnumber") != NOT_AVAILABLE)
+    days = F.collect_set(F.to_date("fetched_at"))
+    placed = numbered.select("patientnumber", *RECORD_VERSION, *STATUS_GROUP)
+    return last_row(placed, ["patientnumber"], RECORD_VERSION, days=days).drop(*RECORD_VERSION)
 
 
 def follow_patient_status_counts(feeds: DataFrame, out_dir: str) -> None:
     """Keep the number of patients by state and status current while the feed re-sends patients.
 
-    A streaming count cannot take a patient out of a group again. Each batch therefore logs its moves between groups,
-    and the published counts are the balance of that log.
+    The stream's state knows each patient's newest group. Patients and their subtotals are stored by the day on which
+    they were first seen, so a batch counts again only the days of its own patients, and can safely be repeated.
     """
-    log = BatchLog(feeds.sparkSession, child(out_dir, "patient_moves"), StructType.fromDDL(MOVES_SCHEMA))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rejects = child(out_dir, "rejected_case_log")
-        with setting_aside(parse_case_feeds(batch), rejects, batch_name(batch_id)) as records:
-            log.append(_moves(records, log.read(except_batch=batch_id)), batch_id)
-        publish_table(_counts_after(log.read()), out_dir, STATUS_COUNTS_TABLE)
-
-    run_until_caught_up(feeds, out_dir, "patient_status_counts", apply)
+    spark, parsed = feeds.sparkSession, parse_case_feeds(feeds)
+    members, subtotals = (
+        DailyTable(spark, child(out_dir, name), StructType.fromDDL(f"{schema}, first_seen date"), "first_seen")
+        for name, schema in (("patient_groups", MEMBERS_SCHEMA), ("patient_subtotals", STATUS_COUNTS_SCHEMA))
+    )
+
+    def merge(patients: DataFrame) -> None:
+        fetches = patients.select("patientnumber", F.explode("days").alias("first_seen"))
+        days = distinct_days(fetches, "first_seen")
+        placed = patients.withColumn("first_seen", F.array_min("days")).drop("days")
+        moved = materialize(placed.join(members.read(days), placed.columns, "left_anti"))
+        outdated = members.read(days).select("patientnumber", "first_seen").join(moved, "patientnumber", "left_semi")
+        members.supersede(outdated, moved)
+
+        recounted = members.read(days).groupBy("first_seen", *STATUS_GROUP).agg(F.count("*").alias("patients"))
+        subtotals.supersede(fetches.select("first_seen").distinct(), materialize(recounted))
+        publish_table(subtotals.read().groupBy(*STATUS_GROUP).agg(*totals(["patients"])), out_dir, STATUS_COUNTS_TABLE)
+
+    groups = _patient_groups(parsed.accepted)
+    run_aggregation(groups, out_dir, "patient_groups", merge, rejected_case_log=parsed.rejected)
 
 
 def stream_patient_status_counts(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.plans.scraping import archive_snapshots, snapshot_archive
-from epitally.sinks.daily_table import DailyTable
+from epitally.sinks.daily_table import DailyTable, distinct_days
 from epitally.sinks.publish import setting_aside
 from epitally.sources.status_pages import CURRENT_LAYOUT, PAGE_VERSION, SNAPSHOT_KEYS, latest_pages, parse_status_pages
 from epitally.storage import cached, child, output_dir
-from epitally.streaming.runner import BatchLog, backfill, batch_name, run_until_caught_up
+from epitally.streaming.runner import backfill, batch_name, run_until_caught_up
 
 LEDGER_SCHEMA = "source_id bigint, report_date date, fetched_at timestamp_ntz, page_id bigint"
 
@@ -23,22 +23,20 @@ def follow_status_pages(pages: DataFrame, out_dir: str) -> None:
     """Keep each office's latest usable snapshot of each day in the archive.
 
     A ledger records which fetch was archived for each source and day. The archive alone cannot tell, because it has
-    no fetch times and no trace of a page without lines.
+    no fetch times and no trace of a page without lines. Both are stored by day, and a batch reads only its own days.
     """
     archive = streamed_snapshots(pages.sparkSession, out_dir)
-    ledger = BatchLog(pages.sparkSession, child(out_dir, "archived_pages"), StructType.fromDDL(LEDGER_SCHEMA))
+    ledger = DailyTable(pages.sparkSession, child(out_dir, "page_ledger"), StructType.fromDDL(LEDGER_SCHEMA))
     version = F.struct(*PAGE_VERSION)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_status_pages(batch, CURRENT_LAYOUT)
         with setting_aside(parsed, child(out_dir, "unusable_page_log"), batch_name(batch_id)) as usable:
-            touched = usable.select(*SNAPSHOT_KEYS).distinct()
-            earlier = ledger.read(except_batch=batch_id).join(touched, SNAPSHOT_KEYS, "left_semi")
-            archived = earlier.groupBy(*SNAPSHOT_KEYS).agg(F.max(version).alias("archived"))
+            archived = ledger.read(distinct_days(usable, ledger.day)).select(*SNAPSHOT_KEYS, version.alias("archived"))
             candidates = latest_pages(usable).join(archived, SNAPSHOT_KEYS, "left")
             with cached(candidates.where(F.isnull("archived") | (version > F.col("archived")))) as newer:
                 archive_snapshots(archive, newer)
-                ledger.append(newer.select(*ledger.schema.names), batch_id)
+                ledger.upsert(newer.select(*ledger.schema.names), SNAPSHOT_KEYS)
 
     run_until_caught_up(pages, out_dir, "status_pages", apply)
 

@@ -10,14 +10,14 @@ from epitally.operators.dedupe import dedupe_by_max
 from epitally.plans.regional import as_published, changed_metrics, daily_counts, from_published, panel_by_day
 from epitally.sinks.daily_table import DailyTable, distinct_days
 from epitally.sinks.publish import setting_aside
-from epitally.sources.report_files import REPORT_SCHEMA, as_report_files, parse_report_files
+from epitally.sources.report_files import REPORT_SCHEMA, parse_report_files, read_report_folder
 from epitally.sources.tables import read_table
 from epitally.storage import cached, child, output_dir
 from epitally.streaming.runner import (
-    INBOX_OPTIONS,
     BatchLog,
     backfill,
     batch_name,
+    deliver_new_rows,
     run_aggregation,
     run_until_caught_up,
 )
@@ -26,11 +26,6 @@ from epitally.vocabulary import COUNTS, REGION_DAY
 DAILY_MAX_SCHEMA = "region string, report_date date, confirmed bigint, recovered bigint, deaths bigint, reports bigint"
 
 
-def watch_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that arrive in a folder, as a stream of report files. A correction needs a new file name."""
-    return as_report_files(spark.readStream.options(**INBOX_OPTIONS).text(str(folder), wholetext=True))
-
-
 def typed_report_log(spark: SparkSession, out_dir: str) -> BatchLog:
     """The archive that ``follow_report_files`` appends to."""
     return BatchLog(spark, child(out_dir, "typed_report_log"), StructType.fromDDL(REPORT_SCHEMA))
@@ -48,10 +43,20 @@ def follow_report_files(files: DataFrame, out_dir: str) -> None:
     run_until_caught_up(files, out_dir, "report_files", apply)
 
 
-def stream_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = 2) -> DataFrame:
-    """Pick up the stored report files as a stream, and return the archive of typed rows."""
+def stream_report_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, waves: int = 2, csv_dir: str | None = None
+) -> DataFrame:
+    """Pick up each new report file once, and return the archive of typed rows.
+
+    The files are the stored ones, or those of ``csv_dir``, where a correction needs a new file name.
+    """
     out_dir = output_dir(spark, out_dir)
-    for files in backfill(spark, data_dir, out_dir, "report_files", waves):
+    if csv_dir:
+        inbox = child(out_dir, "inboxes", "report_files")
+        arrivals = deliver_new_rows(read_report_folder(spark, csv_dir), inbox, waves)
+    else:
+        arrivals = backfill(spark, data_dir, out_dir, "report_files", waves)
+    for files in arrivals:
         follow_report_files(files, out_dir)
     return typed_report_log(spark, out_dir).read()
 
@@ -65,25 +70,17 @@ def daily_max_table(spark: SparkSession, out_dir: str, allowed_days: int | None
     return DailyTable(spark, child(out_dir, _daily_max_name(allowed_days)), StructType.fromDDL(DAILY_MAX_SCHEMA))
 
 
-def follow_daily_max(
-    reports: DataFrame, out_dir: str, allowed_days: int | None = None, close_after_days: int | None = None
-) -> None:
+def follow_daily_max(reports: DataFrame, out_dir: str, allowed_days: int | None = None) -> None:
     """Keep the highest counts and the number of reports of each region and day.
 
     Reports archived more than ``allowed_days`` after their day go to a side table instead. That follows from a
     report's own dates, so the order of arrival does not matter.
-
-    ``close_after_days`` bounds the state with a watermark, for sources that deliver roughly in order: once a report
-    that many days newer has been seen, a day is final and further reports for it are ignored.
     """
-    reports, keys, set_aside = reports.dropna(subset=REGION_DAY), REGION_DAY, {}
+    reports, set_aside = reports.dropna(subset=REGION_DAY), {}
     if allowed_days is not None:
         is_late = F.datediff(F.to_date("archived_at"), "report_date") > allowed_days
         reports, set_aside = reports.where(~is_late), {"late_reports": reports.where(is_late)}
-    if close_after_days is not None:
-        timed = reports.withColumn("day_start", F.col("report_date").cast("timestamp"))
-        reports, keys = timed.withWatermark("day_start", f"{close_after_days} days"), [*keys, "day_start"]
-    highest = dedupe_by_max(reports, keys, COUNTS, F.count("*").alias("reports")).drop("day_start")
+    highest = dedupe_by_max(reports, REGION_DAY, COUNTS, F.count("*").alias("reports"))
     table = daily_max_table(reports.sparkSession, out_dir, allowed_days)
     merge = partial(table.upsert, keys=REGION_DAY)
     run_aggregation(highest, out_dir, _daily_max_name(allowed_days), merge, **set_aside)

@@ -1,6 +1,5 @@
 """What all streaming jobs share: the inbox, the checkpointed run, side tables and the backfill from a stored table."""
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,11 +10,11 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from epitally.formats import PARQUET
 from epitally.operators.cleaning import columns_of_type
 from epitally.operators.reshape import union_all
-from epitally.operators.selection import split_at, wave_starts
+from epitally.operators.selection import in_waves
 from epitally.session import parallelism, using_settings
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_documents, table_schema
-from epitally.storage import child, list_names, read_note, write_note
+from epitally.storage import child, exists, list_names, materialize, write_note
 
 # No input is ever too late, so state has a row for every key seen. RocksDB keeps it on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -55,10 +54,10 @@ class BatchLog:
         """Store the rows of a batch."""
         publish_table(rows, self.path, batch_name(batch_id))
 
-    def read(self, except_batch: int = -1) -> DataFrame:
-        """The stored rows. A batch in progress leaves itself out, since a failed attempt may have left rows behind."""
-        names = set(list_names(self.spark, self.path, "batch=*")) - {batch_name(except_batch)}
-        return PARQUET.reader(self.spark, self.schema).load([child(self.path, name) for name in names])
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        paths = [self.path] if exists(self.spark, self.path) else []
+        return PARQUET.reader(self.spark, self.schema).load(paths).select(*self.schema.names)
 
 
 def run_until_caught_up(stream: DataFrame, out_dir: str, job: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -102,19 +101,27 @@ def run_aggregation(
     run_until_caught_up(together, out_dir, job, apply)
 
 
-def backfill(spark: SparkSession, data_dir: str, out_dir: str, table: str, waves: int) -> Iterator[DataFrame]:
-    """Deliver a stored table to an inbox in order of arrival, and yield the inbox's stream after each wave.
+def deliver_new_rows(rows: DataFrame, inbox: str, waves: int) -> Iterator[DataFrame]:
+    """Deliver the rows whose id, the first column, is not yet in an inbox, and yield its stream after each wave.
 
-    The waves' limits are noted before the first is delivered, so a backfill that was stopped delivers each row once.
+    A wave counts as delivered once its note is written. One that was stopped before that is written again.
     """
-    inbox, rows = child(out_dir, "inboxes", table), read_documents(spark, data_dir, table, waves)
-    (arrival,) = columns_of_type(rows, TimestampNTZType)
-    if not read_note(spark, child(inbox, "_waves")):
-        write_note(spark, child(inbox, "_waves"), json.dumps(wave_starts(rows, arrival, waves)))
-    starts = json.loads(read_note(spark, child(inbox, "_waves")))
-    for number, wave in enumerate(split_at(rows, arrival, starts), start=1):
-        delivered = child(inbox, f"_wave_{number}_delivered")
-        if not read_note(spark, delivered):
-            PARQUET.writer(wave).save(child(inbox, f"wave_{number}"))
-            write_note(spark, delivered, "yes")
-        yield read_inbox(spark, child(inbox, "wave_*"), table)
+    spark, id_column = rows.sparkSession, rows.columns[0]
+    stream = spark.readStream.schema(rows.schema).options(**INBOX_OPTIONS)
+    if delivered := len(list_names(spark, inbox, "_wave_*_delivered")):
+        known = PARQUET.reader(spark, rows.schema).load([child(inbox, f"wave_{n + 1}") for n in range(delivered)])
+        new_ids = materialize(rows.select(id_column).join(known, id_column, "left_anti"))
+        if new_ids.isEmpty():
+            yield stream.parquet(child(inbox, "wave_*"))
+            return
+        rows = rows.join(new_ids, id_column, "left_semi")
+    orders = [*columns_of_type(rows, TimestampNTZType), id_column]
+    for number, wave in enumerate(in_waves(rows, orders, waves), start=delivered + 1):
+        PARQUET.writer(wave).save(child(inbox, f"wave_{number}"))
+        write_note(spark, child(inbox, f"_wave_{number}_delivered"), "yes")
+        yield stream.parquet(child(inbox, "wave_*"))
+
+
+def backfill(spark: SparkSession, data_dir: str, out_dir: str, table: str, waves: int) -> Iterator[DataFrame]:
+    """A stored table as a stream. Each run adds the rows that no earlier one has seen, however old they are."""
+    return deliver_new_rows(read_documents(spark, data_dir, table, waves), child(out_dir, "inboxes", table), waves)

@@ -1,6 +1,5 @@
 """Streams must end where the batch job does, whatever the order of arrival and wherever they were stopped."""
 
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epitally.plans.regional import from_published
+from epitally.plans.scraping import scrape_status_pages
 from epitally.sources.tables import RAW_TABLES, read_table
 from epitally.streaming import feeds, pages, reports
 from epitally.streaming.runner import read_inbox
@@ -67,14 +67,6 @@ def test_timely_and_late_reports_count_once_despite_a_repeat(spark, tables, tmp_
     assert_same_rows(spark.read.parquet(f"{stream.out_dir}/late_reports").select("row_id"), [(4,)])
 
 
-def test_a_watermark_closes_old_days_and_keeps_their_rows(spark, tmp_path):
-    stream = Stream(spark, tmp_path, "daily_reports", partial(reports.follow_daily_max, close_after_days=7))
-    stream.deliver([(1, 1, "Alder", 1, 0, 0, day(1), at(1)), (2, 1, "Alder", 5, 0, 0, day(20), at(20))])
-    stream.deliver([(3, 1, "Alder", 9, 0, 0, day(1), at(21)), (4, 1, "Alder", 4, 0, 0, day(15), at(21))])
-    highest = reports.daily_max_table(spark, stream.out_dir).read()
-    assert_same_rows(highest.select("report_date", "confirmed"), [(day(1), 1), (day(15), 4), (day(20), 5)])
-
-
 def test_each_report_file_counts_once(spark, tables, tmp_path):
     stream, files = Stream(spark, tmp_path, "report_files", reports.follow_report_files), ODD_ROWS["report_files"]
     stream.deliver(files[3:])
@@ -86,10 +78,62 @@ def test_each_report_file_counts_once(spark, tables, tmp_path):
 def test_csv_files_are_picked_up_from_a_folder(spark, tmp_path):
     folder, out_dir = tmp_path / "csv", str(tmp_path / "out")
     folder.mkdir()
-    for count in (1, 2):
-        (folder / f"{count}.csv").write_text(f"{HEADER}\nAlder,{count},0,0,2020-03-01")
-        reports.follow_report_files(reports.watch_report_folder(spark, folder), out_dir)
-    assert_same_rows(reports.typed_report_log(spark, out_dir).read().select("confirmed"), [(1,), (2,)])
+    for count, name in enumerate(["a.csv", "_b.csv", ".c.csv"], start=1):
+        (folder / name).write_text(f"{HEADER}\nAlder,{count},0,0,2020-03-01")
+        archive = reports.stream_report_files(spark, str(tmp_path), out_dir, csv_dir=str(folder))
+    assert_same_rows(archive.select("confirmed"), [(1,), (2,)])
+    skipped = spark.read.parquet(f"{out_dir}/rejected_report_log").select("file_name", "reason")
+    assert_same_rows(skipped, [(".c.csv", "hidden file")])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (reports.stream_report_files, "report_files"),
+        (reports.stream_daily_max, "daily_reports"),
+        (reports.stream_daily_max_on_time, "daily_reports"),
+        (reports.stream_refresh_metrics, "daily_reports"),
+        (feeds.stream_country_metrics, "country_feeds"),
+        (feeds.stream_patient_status_counts, "case_feeds"),
+        (pages.stream_status_pages, "status_pages"),
+    ],
+)
+def test_a_rerun_takes_in_the_new_and_late_rows_of_a_stored_table(spark, tmp_path, job, table):
+    for rows in (ODD_ROWS[table][1::2], ODD_ROWS[table]):
+        stored = write_tables(tmp_path / "tables", **{table: rows})
+        result = job(spark, stored, str(tmp_path / "out"), waves=1)
+    if job is pages.stream_status_pages:
+        assert_same_rows(result, scrape_status_pages(spark, stored))
+    else:
+        assert_meets_specification(result, stored, job.__name__)
+
+
+def test_rows_of_one_instant_still_come_in_several_batches(spark, tmp_path):
+    stored = write_tables(tmp_path / "tables", report_files=[(2**62 + n, 1, "a.csv", at(1), HEADER) for n in (1, 2)])
+    reports.stream_report_files(spark, stored, str(tmp_path))
+    assert len(list(tmp_path.glob("typed_report_log/batch=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("table", "follow", "kept"),
+    [
+        ("case_feeds", feeds.follow_patient_status_counts, "patient_groups"),
+        ("status_pages", pages.follow_status_pages, "page_ledger"),
+    ],
+)
+def test_a_batch_does_not_read_the_days_of_earlier_batches(spark, tmp_path, table, follow, kept):
+    def fetch(n):
+        if table == "case_feeds":
+            return n, at(n), feed(patient(str(n), "Recovered"))
+        return n, 1, "u", at(n), page((1, "Alder", n, 0, 0))
+
+    stream = Stream(spark, tmp_path, table, follow)
+    stream.deliver([fetch(1)])
+    (part,) = Path(stream.out_dir, kept).glob(f"*={day(1)}/part-*")
+    # Corrupted on purpose, so that reading it would fail.
+    part.write_text("not a Parquet file")
+    stream.deliver([fetch(2)])
+    assert len(list(Path(stream.out_dir, kept).glob("*=*/part-*"))) == 2
 
 
 def test_a_finished_backfill_adds_nothing_when_run_again(spark, tmp_path):
@@ -127,3 +171,4 @@ def test_an_older_page_never_replaces_a_newer_one(spark, tmp_path, newest_lines)
     stream.deliver([(2, 1, "u", at(1, 15), longer), (4, 1, "u", at(1, 20), None)])
     expected = [(1, day(1), 1, 3, *line[1:]) for line in newest_lines]
     assert_same_rows(pages.streamed_snapshots(spark, stream.out_dir).read(), expected)
+    assert_same_rows(spark.read.parquet(f"{stream.out_dir}/unusable_page_log").select("page_id"), [(4,)])
