@@ -1,8 +1,8 @@
 """k-means clustering that gives the same groups however its input is partitioned.
 
-Heavy-tailed features have many poor local optima, so one start is not enough. Many starts are tried on a small
-importance sample (a lightweight coreset; Bachem, Lucic and Krause, 2018), and the best centres are then refined by
-Lloyd's method over all rows, one aggregation per pass.
+Heavy-tailed features have many poor local optima, so one start is not enough. A few passes over all rows draw
+candidates for the centres (k-means||; Bahmani et al., 2012), each weighted by the rows nearest to it. Many starts are
+made from the candidates and scored on all rows at once. Lloyd's method refines the best, one aggregation per pass.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import evaluate_once, nested_literal
 from epitally.functions.numbers import or_zero
 
-SEEDING_ROWS = 1_000
+SEEDING_PASSES = 3
+CANDIDATES_PER_CLUSTER = 10
 STARTS = 60
 PASSES_PER_START = 50
 
@@ -73,18 +74,29 @@ def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rando
     return round(np.average(((points - centres[labels]) ** 2).sum(axis=1), weights=weights), 9), centres.tolist()
 
 
+def _candidates(points: DataFrame, k: int, seed: int) -> Centres:
+    """Rows drawn in several passes, each with odds in proportion to its squared distance from those drawn before."""
+    candidates = []
+    for number in range(SEEDING_PASSES):
+        squared = _nearest(candidates)["squared"] if candidates else 1 + _squared_length(F.col("vector"))
+        wait = -F.log(F.xxhash64(F.lit(seed), F.lit(number), "id") / 2.0**64 + 0.5) / F.col("squared")
+        far = points.withColumn("squared", evaluate_once(squared)).where(F.col("squared") > DISTANCE_NOISE)
+        drawn = far.withColumn("wait", wait).orderBy("wait").take(CANDIDATES_PER_CLUSTER * k)
+        candidates += [row.vector for row in drawn]
+    return candidates
+
+
 def _seed_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    """Starting centres for vectors with mean 0. A row is sampled half by chance and half by its distance from there."""
-    length = _squared_length(F.col("vector"))
-    rows, total_length = points.agg(F.count("*"), F.sum(length)).first()
-    if not rows:
+    """Of the starts that the weighted candidates give, the one with the least squared distance from all rows."""
+    if not (candidates := _candidates(points, k, seed)):
         return []
-    chance = F.least(F.lit(1.0), SEEDING_ROWS / 2 * (1 / rows + length / (total_length or 1.0)))
-    draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
-    sample = sorted(points.where(draw <= chance).select("id", "vector", (1 / chance).alias("weight")).collect())
-    vectors, weights = np.array([row.vector for row in sample]), np.array([row.weight for row in sample])
-    random = np.random.default_rng(seed)
-    return min((_one_start(vectors, weights, k, random) for _ in range(STARTS)), key=lambda start: start[0])[1]
+    cells, random = _assign(points, candidates, []), np.random.default_rng(seed)
+    vectors, weights = np.array([cell.mean for cell in cells]), np.array([cell.rows for cell in cells])
+    starts = list(dict(_one_start(vectors, weights, k, random) for _ in range(STARTS)).values())
+    all_starts = nested_literal(starts, "array<array<array<double>>>")
+    costs = F.transform(all_starts, lambda centres: F.array_min(F.transform(centres, _squared_distance)))
+    by_start = points.select(F.posexplode(costs).alias("start", "cost")).groupBy("start")
+    return starts[min((round(cost, 9), start) for start, cost in by_start.avg("cost").collect())[1]]
 
 
 def _assign(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]:

@@ -2,7 +2,8 @@
 
 With its support fixed, each family has a closed form or a small system of equations. A free support is found by
 profiling: the gap between the series' extreme and the end of the support is searched on a logarithmic scale. Several
-of these likelihoods grow without bound as that gap closes, so it is kept within ``GAP_RANGE``.
+of these likelihoods grow without bound as that gap closes, so it is kept within a range, and fits that end on
+a limit of that range are flagged.
 
 The estimators take values along the last axis with weights that add up to 1, and end with the mean log-likelihood.
 """
@@ -29,7 +30,7 @@ GRID_POINTS = 8
 REFINEMENTS = 8
 SOLVER_STEPS = 12
 
-_RESULTS = [*PARAMETERS, "log_likelihood"]
+_RESULTS = [*PARAMETERS, "log_likelihood", "at_gap_limit"]
 
 
 def _mean(values, weights):
@@ -126,17 +127,17 @@ _ON_INTERVAL = {"beta": _beta, "triang": _triangular}
 
 def _with_zero_location(family, values, weights):
     shape, scale, likelihood = _ON_HALF_LINE[family](values, weights)
-    return shape, np.full_like(shape, np.nan), np.zeros_like(shape), scale, likelihood
+    return shape, np.full_like(shape, np.nan), np.zeros_like(shape), scale, likelihood, np.zeros_like(shape)
 
 
-def _with_free_support(family, values, weights):
+def _with_free_support(gap_range, family, values, weights):
     lowest, span = values[:, :1], values[:, -1:] - values[:, :1]
     unit, weights = ((values - lowest) / span)[:, None], weights[:, None]
 
     def fit(log_gaps):
         gaps = np.exp(log_gaps)
         if family in _ON_HALF_LINE:
-            shape1, shape2, _, scale, likelihood = _with_zero_location(family, unit + gaps, weights)
+            shape1, shape2, _, scale, likelihood, _ = _with_zero_location(family, unit + gaps, weights)
         else:
             scale = 1 + gaps.sum(axis=-1)
             shape1, shape2, likelihood = _ON_INTERVAL[family]((unit + gaps[..., :1]) / scale[..., None], weights)
@@ -147,13 +148,13 @@ def _with_free_support(family, values, weights):
         best = np.nan_to_num(fit(log_gaps)[-1], nan=-np.inf).argmax(axis=1)
         return np.take_along_axis(log_gaps, best[:, None, None], axis=1)
 
-    ends, limits = 1 if family in _ON_HALF_LINE else 2, np.log(GAP_RANGE)
+    ends, limits = 1 if family in _ON_HALF_LINE else 2, np.log(gap_range)
     grid, step = np.linspace(*limits, GRID_POINTS, retstep=True)
     best = best_of(np.tile(list(product(grid, repeat=ends)), (len(values), 1, 1)))
     for _ in range(REFINEMENTS):
         step /= 2
         best = best_of(np.clip(best + list(product((0, -step, step), repeat=ends)), *limits))
-    return fit(best)
+    return *fit(best), np.isin(best, limits).any(axis=-1)
 
 
 def _fitted(estimator: Callable, family: str, values: Column) -> Column:
@@ -172,6 +173,7 @@ def _one_row_per_family(fitted: DataFrame, kept: list[str], fits: dict[str, Colu
     labelled = [F.struct(F.lit(family).alias("family"), fit.alias("fit")) for family, fit in fits.items()]
     rows = fitted.select(*kept, F.inline(F.array(*labelled)))
     rows = rows.select(*kept, "family", F.size("values").cast("bigint").alias("value_count"), "fit.*")
+    rows = rows.withColumn("at_gap_limit", F.col("at_gap_limit").eqNullSafe(1))
     return rows.withColumn("log_likelihood", F.col("log_likelihood") * F.col("value_count"))
 
 
@@ -182,14 +184,18 @@ def fit_with_zero_location(series: DataFrame) -> DataFrame:
     return _one_row_per_family(fitted, series.columns, {name: F.col(name) for name in _ON_HALF_LINE})
 
 
-def fit_by_likelihood(series: DataFrame) -> DataFrame:
-    """All eleven families fitted to each series with every parameter free. A constant series gets null fits."""
+def fit_by_likelihood(series: DataFrame, gap_range: tuple[float, float] = GAP_RANGE) -> DataFrame:
+    """All eleven families fitted to each series with every parameter free. A constant series gets null fits.
+
+    ``at_gap_limit`` marks a fit that is only the best within ``gap_range``, and not a true maximum.
+    """
+    search = partial(_with_free_support, gap_range)
     lowest, mean, std, span = F.col("minimum"), F.col("mean"), F.col("std"), F.col("maximum") - F.col("minimum")
     varies = std.isNotNull()
     values = F.when(varies, F.col("values").cast("array<double>"))
     mirrored = F.reverse(F.transform(values, lambda value: -value))
-    searched = {name: _fitted(_with_free_support, name, values) for name in (*_ON_HALF_LINE, *_ON_INTERVAL)}
-    of_mirror = {f"mirrored_{name}": _fitted(_with_free_support, name, mirrored) for name in ("gamma", "weibull_min")}
+    searched = {name: _fitted(search, name, values) for name in (*_ON_HALF_LINE, *_ON_INTERVAL)}
+    of_mirror = {f"mirrored_{name}": _fitted(search, name, mirrored) for name in ("gamma", "weibull_min")}
 
     def as_pearson3(gamma: Column, direction: int) -> Column:
         return _result(
@@ -197,6 +203,7 @@ def fit_by_likelihood(series: DataFrame) -> DataFrame:
             loc=direction * (gamma["loc"] + gamma["shape1"] * gamma["scale"]),
             scale=F.sqrt(gamma["shape1"]) * gamma["scale"],
             log_likelihood=gamma["log_likelihood"],
+            at_gap_limit=gamma["at_gap_limit"],
         )
 
     right, left = as_pearson3(F.col("gamma"), 1), as_pearson3(F.col("mirrored_gamma"), -1)

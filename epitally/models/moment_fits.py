@@ -109,21 +109,25 @@ def fit_by_moments(series: DataFrame, closed_forms: bool = True, weibull: bool =
     )
 
 
-def pearson3_densities(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
-    """The ``density`` of each daily series' own Pearson III fit at each of its values; null for a constant series."""
-    x, mean, std, skew = F.col(value), F.col("mean"), F.col("std"), snap_to_zero("skew", SYMMETRY_TOLERANCE)
+def with_pearson3_density(curves: DataFrame, points: Column, x: str, margin: float = 0.0) -> DataFrame:
+    """One row for each struct in ``points``, with the ``density`` at its field ``x`` of the row's Pearson III curve.
+
+    The curves have a ``mean``, ``std`` and ``skew``. The density is 0 from ``margin`` scales inside the support's end.
+    """
+    mean, std, skew = F.col("mean"), F.col("std"), snap_to_zero("skew", SYMMETRY_TOLERANCE)
     shape, _, scale = pearson3_as_gamma(skew, mean, std)
-    z = (x - mean) / scale + shape
+    z = (F.col(x) - mean) / scale + shape
     density = (
-        F.when(skew == 0, normal_density((x - mean) / std) / std)
-        .when(z > 0, F.exp((shape - 1) * F.log(z) - z - F.col("log_gamma")) / F.abs(scale))
-        .when(z <= 0, 0.0)
+        F.when(skew == 0, normal_density((F.col(x) - mean) / std) / std)
+        .when(z > margin, F.exp((shape - 1) * F.log(z) - z - F.col("log_gamma")) / F.abs(scale))
+        .when(z <= margin, 0.0)
     )
+    at_points = curves.withColumn("log_gamma", F.when(skew != 0, log_gamma(shape))).select("*", F.inline(points))
+    return at_points.withColumn("density", density).withColumn("density", snap_to_zero("density", MIN_DENSITY))
+
+
+def pearson3_densities(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """The ``density`` of each daily series' own Pearson III fit at each of its values; null for a constant series."""
     series = by_series(df, keys).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(value, day))).alias("days"))
-    return (
-        with_moments(series.withColumn("values", F.col("days")[value]).where(F.size("days") > 0))
-        .withColumn("log_gamma", F.when(skew != 0, log_gamma(shape)))
-        .select(*keys, "mean", "std", "skew", "log_gamma", F.inline("days"))
-        .select(*keys, day, value, density.alias("density"))
-        .withColumn("density", snap_to_zero("density", MIN_DENSITY))
-    )
+    fits = with_moments(series.withColumn("values", F.col("days")[value]).where(F.size("days") > 0))
+    return with_pearson3_density(fits, F.col("days"), value).select(*keys, day, value, "density")

@@ -26,17 +26,21 @@ def sorted_series(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def with_moments(series: DataFrame) -> DataFrame:
     """Add ``minimum``, ``maximum``, ``mean`` and the population ``std`` and ``skew``, the last two null if constant."""
-    values, mean = F.col("values"), F.col("mean")
+    values, lift = F.col("values"), F.col("_lift")
 
     def average(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value)) / F.size(values)
+        """The mean of a term of each value's height above the lowest, which keeps the digits of large values."""
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + term(x - F.col("minimum"))) / F.size(values)
 
     varies = F.col("minimum") < F.col("maximum")
     extremes = {"minimum": F.array_min(values).cast("double"), "maximum": F.array_max(values).cast("double")}
     return (
-        series.withColumns({**extremes, "mean": average(lambda value: value)})
-        .withColumn("std", F.when(varies, F.sqrt(average(lambda value: (value - mean) ** 2))))
-        .withColumn("skew", average(lambda value: (value - mean) ** 2 * (value - mean)) / F.col("std") ** 3)
+        series.withColumns(extremes)
+        .withColumn("_lift", average(lambda height: height))
+        .withColumn("mean", F.col("minimum") + lift)
+        .withColumn("std", F.when(varies, F.sqrt(average(lambda height: (height - lift) ** 2))))
+        .withColumn("skew", average(lambda height: (height - lift) ** 2 * (height - lift)) / F.col("std") ** 3)
+        .drop("_lift")
     )
 
 

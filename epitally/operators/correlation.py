@@ -2,9 +2,12 @@
 
 Written as SQL aggregates, 20 columns need over a thousand running sums per row. Here every task reduces its rows to
 one set of moments per pair with matrix products, and Spark merges the tasks' moments (Chan, Golub and LeVeque, 1979).
+
+The 0/1 indicators of a category never become columns. Their correlations follow from the count and mean of each
+feature within each category, so a row costs the same however many categories there are.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.columns import nested_literal
-from epitally.functions.numbers import or_zero
+from epitally.functions.numbers import is_finite, or_zero
+from epitally.operators.reshape import table_of, union_all
+from epitally.storage import materialize
 from epitally.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _MOMENTS = ["n", "sxy", "mean_x", "sxx", "min_x", "max_x", "mean_y", "syy", "min_y", "max_y"]
+_PAIR_COLUMNS = ["label1", "label2", "pair_count", "correlation"]
 
 
 def _complete_blocks(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,19 +61,15 @@ def _task_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     yield pa.record_batch([seen, *moments], names=["pair", *_MOMENTS])
 
 
-def pairwise_correlations(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """One row per ordered pair of features: ``label1``, ``label2``, ``pair_count``, ``correlation`` and its size.
+def _within_unit(correlation: Column) -> Column:
+    return correlation / F.greatest(F.abs(correlation), F.lit(1.0))
 
-    Null, NaN and infinite values are missing. The correlation is null if either side is constant over the shared rows.
-    """
-    width = len(features)
-    values = df.select([value.cast("double").alias(f"f{place}") for place, value in enumerate(features.values())])
-    schema = "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
-    by_task = values.mapInArrow(lambda batches: _task_moments(batches, width), schema)
 
-    n, pair = F.col("n"), Window.partitionBy("pair")
+def _merged(moments: DataFrame, key: str) -> DataFrame:
+    """The ``pair_count`` and ``correlation`` of each key, from the moments of disjoint sets of rows."""
+    n, whole = F.col("n"), Window.partitionBy(key)
     offsets = {
-        f"d{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
+        f"d{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(whole) / F.sum(n).over(whole)
         for side in "xy"
     }
 
@@ -75,17 +77,24 @@ def pairwise_correlations(df: DataFrame, features: Mapping[str, Column]) -> Data
         return F.sum(F.col(f"s{first}{second}") + n * (F.col(f"d{first}") * F.col(f"d{second}")))
 
     both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
-    pearson = F.try_divide(merged("x", "y"), F.sqrt(merged("x", "x") * merged("y", "y")))
-    by_pair = (
-        by_task.withColumns(offsets)
-        .groupBy("pair")
-        .agg(
-            F.sum(n).cast("bigint").alias("pair_count"),
-            F.when(both_vary, pearson / F.greatest(F.abs(pearson), F.lit(1.0))).alias("correlation"),
-        )
-    )
+    spread = F.sqrt(merged("x", "x") * merged("y", "y"))
+    pearson = F.when(both_vary, _within_unit(F.try_divide(merged("x", "y"), spread)))
+    by_key = moments.withColumns(offsets).groupBy(key)
+    return by_key.agg(F.sum(n).cast("bigint").alias("pair_count"), pearson.alias("correlation"))
+
+
+def pairwise_correlations(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """One row per ordered pair of features: ``label1``, ``label2``, ``pair_count``, ``correlation`` and its size.
+
+    Null, NaN and infinite values are missing. The correlation is null if either side is constant over the shared rows.
+    """
+    width = len(features)
+    values = df.select([value.cast("double").alias(f"f{place}") for place, value in enumerate(features.values())])
+    schema = "pair bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    by_task = values.mapInArrow(lambda batches: _task_moments(batches, width), schema)
+    by_pair = _merged(by_task, "pair")
     labels = nested_literal(list(features), "array<string>")
-    all_pairs = df.sparkSession.range(width * width, numPartitions=1).toDF("pair")
+    all_pairs = df.sparkSession.range(width * width).toDF("pair")
     return all_pairs.join(by_pair, "pair", "left").select(
         F.get(labels, F.floor(F.col("pair") / width).cast("int")).alias("label1"),
         F.get(labels, (F.col("pair") % width).cast("int")).alias("label2"),
@@ -95,6 +104,67 @@ def pairwise_correlations(df: DataFrame, features: Mapping[str, Column]) -> Data
     )
 
 
+def _category_moments(df: DataFrame, features: Sequence[str], indicator: Column, target: str | None) -> DataFrame:
+    """For each ``indicator`` and ``feature``, the moments of the feature (y) with the target (x), or with itself."""
+    values = F.stack(F.lit(len(features)), *[part for n in features for part in (F.lit(n), F.col(n).cast("double"))])
+    long = df.withColumn("indicator", indicator).select("*", values.alias("feature", "value"))
+    pair = {"x": F.col(target or "value").cast("double"), "y": F.col("value")}
+    is_known = is_finite(pair["x"]) & is_finite(pair["y"])
+    long = long.select("indicator", "feature", *[F.when(is_known, value).alias(side) for side, value in pair.items()])
+    n = F.count("x")
+    one_sided = [m for side in pair for m in (F.avg(side), n * F.var_pop(side), F.min(side), F.max(side))]
+    moments = long.groupBy("indicator", "feature").agg(n, n * F.covar_pop("x", "y"), *one_sided)
+    return materialize(moments.toDF("indicator", "feature", *_MOMENTS))
+
+
+def _with_indicators(moments: DataFrame) -> DataFrame:
+    """Each feature's correlation with each indicator, from its mean in that category and its overall mean."""
+    n, whole = F.col("n"), Window.partitionBy("feature")
+    total, offset = F.col("pair_count"), F.col("offset")
+    moments = moments.withColumn("pair_count", F.sum(n).over(whole))
+    mean = F.try_divide(F.sum(n * F.col("mean_y")).over(whole), total)
+    moments = moments.withColumn("offset", F.col("mean_y") - mean)
+    squares = F.sum(F.col("syy") + n * offset * offset).over(whole)
+    both_vary = (n > 0) & (n < total) & (F.min("min_y").over(whole) < F.max("max_y").over(whole))
+    pearson = F.when(both_vary, _within_unit(F.try_divide(n * offset, F.sqrt(squares * n * (total - n) / total))))
+    pairs = moments.select("feature", "indicator", total, pearson).toDF(*_PAIR_COLUMNS)
+    return pairs.where(F.col("label2").isNotNull())
+
+
+def _among_indicators(moments: DataFrame) -> DataFrame:
+    """The correlations of indicators with each other, given the number of rows ``n`` of each. They never overlap."""
+    total, sizes = moments.agg(F.sum("n")).scalar(), moments.select("indicator", "n").dropna()
+    others = sizes.agg(F.collect_list(F.struct("*"))).scalar()
+    pairs = sizes.repartition("indicator").withColumn("other", F.explode(others)).withColumn("total", total)
+    own, other = (F.try_divide(n, F.col("total") - n) for n in (F.col("n"), F.col("other.n")))
+    is_same = F.col("indicator") == F.col("other.indicator")
+    pearson = F.when(own.isNotNull(), F.when(is_same, 1.0).otherwise(_within_unit(-F.sqrt(own * other))))
+    return pairs.select("indicator", "other.indicator", "total", pearson).toDF(*_PAIR_COLUMNS)
+
+
+def correlations_with_categories(df: DataFrame, features: Sequence[str], indicator: Column) -> DataFrame:
+    """``pairwise_correlations`` of numeric features and of a 0/1 indicator for each value of ``indicator``."""
+    df = materialize(df.select(*features, indicator.alias("_category"), F.lit(1).alias("_row")))
+    moments = _category_moments(df, [*features, "_row"], F.col("_category"), None)
+    mixed = _with_indicators(moments.where(F.col("feature") != "_row"))
+    parts = [
+        pairwise_correlations(df, {name: F.col(name) for name in features}),
+        mixed,
+        mixed.toDF("label2", "label1", "pair_count", "correlation"),
+        _among_indicators(moments.where(F.col("feature") == "_row")),
+    ]
+    return union_all(parts).withColumn("abs_correlation", F.abs("correlation"))
+
+
+def correlations_with_target(df: DataFrame, features: Sequence[str], indicator: Column, target: str) -> DataFrame:
+    """The rows of ``correlations_with_categories`` for one of the features, from a single aggregation in the JVM."""
+    moments = _category_moments(df, features, indicator, target)
+    numeric = table_of(df.sparkSession, "feature", features).join(_merged(moments, "feature"), "feature", "left")
+    numeric = numeric.select(F.lit(target), "feature", or_zero("pair_count"), "correlation").toDF(*_PAIR_COLUMNS)
+    pairs = numeric.union(_with_indicators(moments.where(F.col("feature") == target)))
+    return pairs.withColumn("abs_correlation", F.abs("correlation"))
+
+
 def rank_correlates(correlations: DataFrame, target: str) -> DataFrame:
     """The features of a correlation table by the strength of their correlation with ``target``, itself included.
 

@@ -1,6 +1,6 @@
 """Stacking, widening and encoding tables."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from epitally.functions.columns import evaluate_once, nested_literal
 
-MAX_CATEGORIES = 10_000
-
 
 def table_of(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
     """A short list of texts as a table with one column."""
@@ -28,11 +26,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def categories(df: DataFrame, name: str) -> list[str]:
-    """A column's distinct non-null values, sorted. Fails if there are too many to give each a column."""
-    found = df.select(name).dropna().distinct().orderBy(name).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{name} has more than {MAX_CATEGORIES} distinct values, too many for indicator columns.")
-    return [row[0] for row in found]
+    """A column's distinct non-null values, sorted, for giving each a column of its own."""
+    return sorted(row[0] for row in df.select(name).dropna().distinct().collect())
 
 
 def one_hot(name: str, values: Sequence[str], prefix: str) -> dict[str, Column]:
@@ -40,11 +35,9 @@ def one_hot(name: str, values: Sequence[str], prefix: str) -> dict[str, Column]:
     return {prefix + value: F.col(name).eqNullSafe(value).cast("int") for value in values}
 
 
-def side_by_side(
-    key: str, entities: Sequence[str], measure: str, aggregate: Callable[[Column], Column] = F.sum
-) -> list[Column]:
+def side_by_side(key: str, entities: Sequence[str], measure: str) -> list[Column]:
     """Aggregates that give each chosen entity its own column, named in lower case with underscores for spaces."""
     return [
-        aggregate(F.when(F.col(key) == entity, F.col(measure))).alias(entity.lower().replace(" ", "_"))
+        F.sum(F.when(F.col(key) == entity, F.col(measure))).alias(entity.lower().replace(" ", "_"))
         for entity in entities
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import date_literal
-from epitally.functions.numbers import UNKNOWN_AGE, parse_age, ratio, rounded_ratio
+from epitally.functions.numbers import UNKNOWN_AGE, or_zero, parse_age, ratio, rounded_ratio
 from epitally.operators.reshape import side_by_side
 from epitally.operators.selection import search_and_filter, trailing_period
 from epitally.operators.statistics import totals
@@ -19,13 +19,13 @@ from epitally.plans.patients import (
     current_patients,
     detailed_cases,
     exported_cases,
-    parse_case_feeds,
+    feed_records,
 )
 from epitally.plans.regional import daily_counts, panel_reports, with_coordinates, with_daily_changes
 from epitally.session import run_together
 from epitally.sinks.daily_table import distinct_days
 from epitally.sinks.publish import publish_table, scan_table_pattern
-from epitally.sources.tables import read_documents, read_table
+from epitally.sources.tables import read_table
 from epitally.storage import child, list_names, output_dir
 from epitally.vocabulary import CHANGES, COUNTS
 
@@ -39,19 +39,35 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_reports")
 
 
-def _change_by_day(reports: DataFrame, count: str) -> DataFrame:
+def change_by_day(panel: DataFrame, count: str) -> DataFrame:
     """Each day's total change of a count as ``new_case``, and that same day's cumulative total as ``old_case``."""
-    days = with_daily_changes(daily_counts(reports)).groupBy("report_date")
-    return days.agg(F.sum(CHANGES[count]).alias("new_case"), F.sum(count).alias("old_case"))
+    return panel.groupBy("report_date").agg(F.sum(CHANGES[count]).alias("new_case"), F.sum(count).alias("old_case"))
+
+
+def _change_by_day(reports: DataFrame, count: str) -> DataFrame:
+    return change_by_day(with_daily_changes(daily_counts(reports)), count)
+
 
+def new_case_shares(days: DataFrame) -> DataFrame:
+    """Each day's change as a fraction of its cumulative total."""
+    return days.select("report_date", ratio("new_case", "old_case").alias("percent_new"))
 
-def _rises(days: DataFrame) -> DataFrame:
+
+def ranked_rises(days: DataFrame) -> DataFrame:
+    """The days on which the total rose, with the rise as a rounded share of the total, smallest rise first."""
     smallest_first = Window.orderBy("new_case", "report_date")
     return days.where(F.col("new_case") > 0).withColumns(
         {"change": rounded_ratio("new_case", "old_case", 2), "position": F.row_number().over(smallest_first)}
     )
 
 
+def with_age_band(cases: DataFrame, band: int = 10) -> DataFrame:
+    """Add the first year of each patient's ``age_band``. Unknown ages form the band -1."""
+    age = F.col("age_band")
+    in_years = cases.withColumn("age_band", parse_age("age", AGE_RANGES))
+    return in_years.withColumn("age_band", F.when(age == UNKNOWN_AGE, UNKNOWN_AGE).otherwise(age - age % band))
+
+
 def affected_region_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many regions have reported."""
     return panel_reports(_reports(spark, data_dir)).agg(F.count_distinct("region").alias("regions"))
@@ -64,8 +80,7 @@ def confirmed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_case_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new cases as a fraction of its confirmed total."""
-    days = _change_by_day(_reports(spark, data_dir), "confirmed")
-    return days.select("report_date", ratio("new_case", "old_case").alias("percent_new"))
+    return new_case_shares(_change_by_day(_reports(spark, data_dir), "confirmed"))
 
 
 def days_with_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +90,12 @@ def days_with_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_case_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new cases, its cumulative total and their ratio, smallest rise first."""
-    return _rises(_change_by_day(_reports(spark, data_dir), "confirmed"))
+    return ranked_rises(_change_by_day(_reports(spark, data_dir), "confirmed"))
 
 
 def recovery_change(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each day's new recoveries up to ``as_of``, their cumulative total and the ratio, smallest rise first."""
-    return _rises(_change_by_day(_reports(spark, data_dir).where(F.col("report_date") <= as_of), "recovered"))
+    return ranked_rises(_change_by_day(_reports(spark, data_dir).where(F.col("report_date") <= as_of), "recovered"))
 
 
 def region_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +128,10 @@ def compare_regions(
     spark: SparkSession, data_dir: str, regions: Sequence[str] = ("Zarvath", "Odisha", "Punjab")
 ) -> DataFrame:
     """The confirmed cases of chosen regions side by side, on every day on which any region reported."""
-    reports = panel_reports(_reports(spark, data_dir)).fillna(0, ["confirmed"])
-    return reports.groupBy("report_date").agg(*side_by_side("region", regions, "confirmed", F.max))
+    chosen = F.when(F.col("region").isin(*regions), F.col("region")).alias("region")
+    days = panel_reports(_reports(spark, data_dir)).groupBy("report_date", chosen)
+    highest = days.agg(or_zero(F.max("confirmed")).alias("confirmed"))
+    return highest.groupBy("report_date").agg(*side_by_side("region", regions, "confirmed"))
 
 
 def compare_countries(
@@ -140,14 +157,8 @@ def trailing_period_map(spark: SparkSession, data_dir: str, as_of: date = AS_OF,
 
 def age_gender_distribution(spark: SparkSession, data_dir: str, band: int = 10) -> DataFrame:
     """Patients by age band and gender, with their share of all patients. Unknown ages form the band -1."""
-    age = F.col("years")
-    age_band = F.when(age == UNKNOWN_AGE, UNKNOWN_AGE).otherwise(age - age % band)
-    groups = (
-        exported_cases(spark, data_dir)
-        .withColumn("years", parse_age("age", AGE_RANGES))
-        .groupBy(age_band.alias("age_band"), "gender")
-        .agg(F.count("*").alias("patients"))
-    )
+    cases = with_age_band(exported_cases(spark, data_dir), band)
+    groups = cases.groupBy("age_band", "gender").agg(F.count("*").alias("patients"))
     return groups.withColumn("share", ratio("patients", groups.agg(F.sum("patients")).scalar()))
 
 
@@ -172,8 +183,7 @@ def age_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def transmission_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients by transmission category, at state and at district level. Each counts once, by the latest record."""
     state, district, category = fields = ["detectedstate", "detecteddistrict", "typeoftransmission"]
-    records = parse_case_feeds(read_documents(spark, data_dir, "case_feeds")).accepted
-    patients = current_patients(records.select("patientnumber", *RECORD_VERSION, *fields))
+    patients = current_patients(feed_records(spark, data_dir).select("patientnumber", *RECORD_VERSION, *fields))
     level = F.when(F.grouping(district) == 1, "state").otherwise("district")
     return (
         patients.groupingSets([[state, category], fields], *fields)

@@ -1,12 +1,20 @@
 """Which probability distribution describes the confirmed counts, for each region and for the country as a whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.models.goodness import expected_by_bin, rank_fits
-from epitally.models.likelihood import fit_by_likelihood, fit_with_zero_location
-from epitally.models.moment_fits import fit_by_moments, pearson3_densities
-from epitally.models.series import percentile_cutoffs, quantile_histogram, sorted_series, with_quantile_bins
+from epitally.models.likelihood import GAP_RANGE, fit_by_likelihood, fit_with_zero_location
+from epitally.models.moment_fits import fit_by_moments, pearson3_densities, with_pearson3_density
+from epitally.models.series import (
+    percentile_cutoffs,
+    quantile_histogram,
+    sorted_series,
+    with_moments,
+    with_quantile_bins,
+)
 from epitally.operators.statistics import histogram, totals
 from epitally.plans.growth import confirmed_series
 from epitally.plans.regional import regional_reports
@@ -14,6 +22,9 @@ from epitally.sources.tables import read_table
 
 REGION = ["region"]
 
+# A curve is drawn as 0 this close to the end of its support, where it may rise without bound.
+CURVE_MARGIN = 1e-6
+
 
 def _by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_series(confirmed_series(spark, data_dir), REGION, "confirmed")
@@ -50,9 +61,11 @@ def fit_positive_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_with_zero_location(positive).select("region", "family", "value_count", "shape1", "scale")
 
 
-def fit_distributions_max_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_distributions_max_likelihood(
+    spark: SparkSession, data_dir: str, gap_range: tuple[float, float] = GAP_RANGE
+) -> DataFrame:
     """Fit all eleven families to each region's confirmed series by maximum likelihood, then score and rank them."""
-    return rank_fits(fit_by_likelihood(with_quantile_bins(_by_region(spark, data_dir))), REGION)
+    return rank_fits(fit_by_likelihood(with_quantile_bins(_by_region(spark, data_dir)), gap_range), REGION)
 
 
 def expected_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +84,27 @@ def pearson3_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return pearson3_densities(confirmed_series(spark, data_dir), REGION, "report_date", "confirmed")
 
 
+def pearson3_density_curves(
+    spark: SparkSession,
+    data_dir: str,
+    points: Sequence[int] = tuple(range(0, 101, 10)),
+    skew: float = 2.96689285472791,
+    loc: float = 923.5406763153179,
+    scale: float = 1.0,
+) -> DataFrame:
+    """Two Pearson III curves per region: its own fit at chosen ``points``, and a given one at its confirmed values."""
+
+    def curve(name: str, parameters: DataFrame, at: Column) -> DataFrame:
+        structs = F.transform(at.cast("array<bigint>"), lambda x: F.struct(x.alias("x")))
+        drawn = with_pearson3_density(parameters, structs, "x", CURVE_MARGIN)
+        return drawn.select("region", F.lit(name).alias("curve"), "x", "density")
+
+    series = _by_region(spark, data_dir)
+    given = series.withColumns({"skew": F.lit(skew), "mean": F.lit(loc), "std": F.lit(scale)})
+    fitted = curve("fitted", with_moments(series), F.lit(sorted(set(points))))
+    return fitted.union(curve("given", given, F.array_distinct("values")))
+
+
 def rank_national_fits(days: DataFrame) -> DataFrame:
     """The eleven families fitted by their moments to a table of daily ``confirmed`` totals, best first."""
     return rank_fits(fit_by_moments(with_quantile_bins(sorted_series(days, [], "confirmed"))), []).drop("method")
@@ -81,10 +115,12 @@ def national_distribution_ranking(spark: SparkSession, data_dir: str) -> DataFra
     return rank_national_fits(_national_days(spark, data_dir))
 
 
-def national_max_likelihood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_max_likelihood_ranking(
+    spark: SparkSession, data_dir: str, gap_range: tuple[float, float] = GAP_RANGE
+) -> DataFrame:
     """Rank the eleven families against the daily confirmed totals, each fitted by maximum likelihood."""
     series = sorted_series(_national_days(spark, data_dir), [], "confirmed")
-    return rank_fits(fit_by_likelihood(with_quantile_bins(series)), [])
+    return rank_fits(fit_by_likelihood(with_quantile_bins(series), gap_range), [])
 
 
 def national_pearson3_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from epitally.operators.dedupe import last_row
 from epitally.operators.timeseries import Timeline
 from epitally.plans.regional import daily_counts
 from epitally.sinks.publish import publish_table
+from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
 from epitally.storage import output_dir
 
@@ -22,9 +23,15 @@ def dated_tests(tests: DataFrame) -> DataFrame:
     return tests.select("region", test_date.alias("test_date"), "samples", "confirmed", "ratio")
 
 
-def testing_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the testing series with parsed dates. Rows without a readable date are also listed in a side table."""
-    out_dir, tests = output_dir(spark, out_dir), read_table(spark, data_dir, "test_reports")
+def testing_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tests_sheet: str | None = None
+) -> DataFrame:
+    """Publish the testing series with parsed dates. Rows without a readable date are also listed in a side table.
+
+    The figures come from a CSV sheet if its location is given.
+    """
+    out_dir = output_dir(spark, out_dir)
+    tests = read_sheet(spark, tests_sheet, "tests") if tests_sheet else read_table(spark, data_dir, "test_reports")
     publish_table(tests.where(parse_date("test_date", SERIES_DATE_FORMAT).isNull()), out_dir, "undated_tests")
     return publish_table(dated_tests(tests), out_dir, "tests").table
 

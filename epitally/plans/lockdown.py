@@ -15,7 +15,7 @@ from epitally.functions.dates import parse_date
 from epitally.functions.text import strip_whitespace
 from epitally.models.clustering import kmeans
 from epitally.operators.cleaning import exclude_label
-from epitally.operators.correlation import pairwise_correlations, rank_correlates
+from epitally.operators.correlation import correlations_with_categories, correlations_with_target, rank_correlates
 from epitally.operators.dedupe import first_row
 from epitally.operators.joins import fill_from_donor, join_on_named_keys, lookup_join
 from epitally.operators.ordering import position, with_running
@@ -26,6 +26,7 @@ from epitally.plans.profiles import CAPACITY, PARENT_REGION, PROFILE_COLUMNS, re
 from epitally.plans.regional import regional_reports
 from epitally.session import run_together, using_settings
 from epitally.sinks.publish import publish_table
+from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
 from epitally.storage import materialize, output_dir
 from epitally.vocabulary import REPORT_COLUMNS, TOTAL_LABEL
@@ -54,12 +55,18 @@ def _phase() -> Column:
     return F.when(day < first_day, "Open").when(day > last_day, "National").otherwise(local).alias("lockdown_type")
 
 
+def _indicator_name() -> Column:
+    return F.concat(F.lit(PHASE_PREFIX), "lockdown_type")
+
+
 @dataclass
 class Analysis:
     """The inputs of the analysis, each prepared when it is first needed, and the steps that combine them."""
 
     spark: SparkSession
     data_dir: str
+    closures_sheet: str | None = None
+    visitors_sheet: str | None = None
 
     @cached_property
     def archive(self) -> DataFrame:
@@ -79,12 +86,14 @@ class Analysis:
     @cached_property
     def calendar(self) -> DataFrame:
         """Each region's school closures."""
+        if self.closures_sheet:
+            return closure_calendar(read_sheet(self.spark, self.closures_sheet, "closures"))
         return closure_calendar(read_table(self.spark, self.data_dir, "school_closures"))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """The region profiles, stored because they are both joined and searched for the donor."""
-        return materialize(region_profile(self.spark, self.data_dir))
+        return materialize(region_profile(self.spark, self.data_dir, self.visitors_sheet))
 
     @cached_property
     def donor(self) -> DataFrame:
@@ -101,8 +110,8 @@ class Analysis:
         return one_hot("lockdown_type", phases, PHASE_PREFIX)
 
     def prepared(self) -> Self:
-        """Work out side by side the three inputs of the feature matrix that take a pass of their own."""
-        run_together(self.spark, [lambda: self.profiles, lambda: self.phase_indicators, lambda: self.hot_regions])
+        """Work out side by side the two inputs of the features that take a pass of their own."""
+        run_together(self.spark, [lambda: self.profiles, lambda: self.hot_regions])
         return self
 
     def growth(self) -> DataFrame:
@@ -120,8 +129,7 @@ class Analysis:
 
     def correlations(self, growth: DataFrame) -> DataFrame:
         """The correlation of every pair of features and phase indicators."""
-        variables = {**{name: F.col(name) for name in FEATURES}, **self.phase_indicators}
-        return pairwise_correlations(self.features(growth), variables)
+        return correlations_with_categories(self.features(growth), FEATURES, _indicator_name())
 
 
 def with_phase(reports: DataFrame, calendar: DataFrame, hot_regions: HotGroups | None = None) -> DataFrame:
@@ -149,9 +157,14 @@ def reports_with_tourism(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_named_keys(reports, tourism(spark, data_dir), "region", "region", suffix="_tourism")
 
 
-def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every regional report with its lockdown phase and region profile, missing hospital figures filled in."""
-    analysis = Analysis(spark, data_dir)
+def enriched_panel(
+    spark: SparkSession, data_dir: str, closures_sheet: str | None = None, visitors_sheet: str | None = None
+) -> DataFrame:
+    """Every regional report with its lockdown phase and region profile, missing hospital figures filled in.
+
+    School closures and tidy visitor figures come from CSV sheets if their locations are given.
+    """
+    analysis = Analysis(spark, data_dir, closures_sheet, visitors_sheet)
     return analysis.enrich(analysis.reports)
 
 
@@ -194,7 +207,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by the strength of their correlation with confirmed cases."""
-    return rank_correlates(correlation_matrix(spark, data_dir), "confirmed")
+    analysis = Analysis(spark, data_dir).prepared()
+    features = analysis.features(analysis.growth())
+    return rank_correlates(correlations_with_target(features, FEATURES, _indicator_name(), "confirmed"), "confirmed")
 
 
 def cluster_regions(spark: SparkSession, data_dir: str, clusters: int = 4, seed: int = 0) -> DataFrame:

@@ -11,6 +11,7 @@ from epitally.operators.cleaning import drop_trailing_rows
 from epitally.operators.dedupe import first_row
 from epitally.operators.joins import join_dimensions, join_on_named_keys
 from epitally.sinks.publish import publish_table
+from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
 from epitally.storage import output_dir
 
@@ -86,10 +87,11 @@ def census_with_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_named_keys(census, hospitals, "region", "region", suffix="_hospitals")
 
 
-def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_profile(spark: SparkSession, data_dir: str, visitors_sheet: str | None = None) -> DataFrame:
     """One profile for each region of the visitor table, from the first row of its name in each of the three tables."""
+    visits = read_sheet(spark, visitors_sheet, "visitors") if visitors_sheet else tourism(spark, data_dir)
     visitors, *others = [
         first_row(table.drop("source_id"), ["region"], ["row_id"]).drop("row_id")
-        for table in (tourism(spark, data_dir), clean_census(spark, data_dir), clean_hospitals(spark, data_dir))
+        for table in (visits, clean_census(spark, data_dir), clean_hospitals(spark, data_dir))
     ]
     return join_dimensions(visitors, others, ["region"])

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from epitally.operators.cleaning import blank_to_null, replace_non_finite
 from epitally.operators.components import connected_components
-from epitally.operators.correlation import pairwise_correlations
+from epitally.operators.correlation import correlations_with_categories, correlations_with_target, pairwise_correlations
 from epitally.operators.dedupe import dedupe_by_max
 from epitally.operators.joins import fill_from_donor
-from epitally.operators.reshape import MAX_CATEGORIES, categories
+from epitally.operators.reshape import categories
 from epitally.operators.selection import head_tail, split_at, wave_starts
 from epitally.operators.statistics import histogram
 from epitally.operators.timeseries import Timeline
@@ -109,9 +109,24 @@ def test_blank_and_non_finite_values_are_replaced(spark):
     assert_same_rows(cleaned, [(None, 0.0), (" a", 0.0), (None, 0.0), ("b", 1.5)])
 
 
-def test_too_many_categories_fail_instead_of_being_dropped(spark):
-    with pytest.raises(ValueError, match="too many"):
-        categories(spark.range(MAX_CATEGORIES + 1), "id")
+def test_no_category_is_dropped_however_many_there_are(spark):
+    assert categories(spark.range(20_000), "id") == list(range(20_000))
+
+
+def test_correlations_with_hundreds_of_categories_match_pandas(spark):
+    generator = np.random.default_rng(2)
+    data = pd.DataFrame({"a": generator.normal(size=2_000), "flat": 0.1, "phase": generator.integers(300, size=2_000)})
+    data["gappy"] = (data.a + data.phase).where((generator.random(2_000) < 0.6) & (data.phase > 5))
+    wide = pd.get_dummies(data, columns=["phase"], dtype=float)
+    counts = wide.notna().astype(int).T @ wide.notna().astype(int)
+    expected = [
+        (*pair, int(count), None if math.isnan(value) else value)
+        for (pair, value), count in zip(wide.corr().stack(future_stack=True).items(), counts.to_numpy().ravel())
+    ]
+    given = spark.createDataFrame(data), ["a", "flat", "gappy"], F.concat(F.lit("phase_"), "phase")
+    assert_same_rows(correlations_with_categories(*given).drop("abs_correlation"), expected, tolerance=1e-7)
+    of_target = correlations_with_target(*given, "gappy").drop("abs_correlation")
+    assert_same_rows(of_target, [row for row in expected if row[0] == "gappy"], tolerance=1e-7)
 
 
 def test_a_short_table_is_whole_in_both_head_and_tail(spark):
