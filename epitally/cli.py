@@ -32,12 +32,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kinds = {int: {"type": int}, float: {"type": float}, date: {"type": date.fromisoformat}, tuple: {"nargs": "+"}}
+    default, converters = parameter.default, {int: int, float: float, date: date.fromisoformat}
+    is_list = isinstance(default, tuple)
     parser.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
-        **kinds.get(type(parameter.default), {}),
+        default=default,
+        help=None if default is None else "default: %(default)s",
+        nargs="+" if is_list else None,
+        type=converters.get(type(default[0] if is_list and default else default), str),
     )
 
 

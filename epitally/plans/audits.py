@@ -93,12 +93,13 @@ def case_list_vs_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports and patients are put on one timeline, so a running sum replaces a join on a range of dates.
     """
     reports = panel_reports(read_table(spark, data_dir, "daily_reports"))
-    official = reports.select(*REGION_DAY, or_zero("confirmed").alias("confirmed"))
+    official = reports.select(*REGION_DAY, "confirmed", F.lit(0).alias("if_unstated"))
+    highest = F.coalesce(F.max("confirmed"), F.max("if_unstated"))
     listed = exported_cases(spark, data_dir).select("detected_state", "diagnosed_date", "diagnosed_date")
     days = (
         union_all([official, listed.toDF(*REGION_DAY, "diagnosed_date")])
         .groupBy(*REGION_DAY)
-        .agg(F.max("confirmed").alias("confirmed"), F.count("diagnosed_date").alias("listed_today"))
+        .agg(highest.alias("confirmed"), F.count("diagnosed_date").alias("listed_today"))
     )
     return (
         days.withColumn("listed_so_far", REGION_TIMELINE.running_total("listed_today"))

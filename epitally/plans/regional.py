@@ -14,6 +14,7 @@ from epitally.operators.timeseries import Timeline, days_around, revised_rows
 from epitally.sinks.bulk import read_bulk_documents, write_bulk_documents
 from epitally.sinks.daily_table import DailyTable, distinct_days
 from epitally.sinks.publish import publish_table
+from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
 from epitally.storage import child, materialize, output_dir
 from epitally.vocabulary import CHANGES, COUNTS, RATES, REGION_DAY, RENAMED_REGION, TOTAL_LABEL
@@ -86,10 +87,15 @@ def publish_metrics(reports: DataFrame, geo: DataFrame, out_dir: str) -> DataFra
     return from_published(publish_table(as_published(regional_metrics(reports, geo)), out_dir, REGIONS_TABLE).table)
 
 
-def regional_daily_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the archive of cumulative reports into the published panel of daily changes, rates and coordinates."""
-    reports, geo = read_table(spark, data_dir, "daily_reports"), read_table(spark, data_dir, "region_geo")
-    return publish_metrics(reports, geo, output_dir(spark, out_dir))
+def regional_daily_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, geo_sheet: str | None = None
+) -> DataFrame:
+    """Turn the archive of cumulative reports into the published panel of daily changes, rates and coordinates.
+
+    The coordinates come from a CSV sheet if its location is given.
+    """
+    geo = read_sheet(spark, geo_sheet, "coordinates") if geo_sheet else read_table(spark, data_dir, "region_geo")
+    return publish_metrics(read_table(spark, data_dir, "daily_reports"), geo, output_dir(spark, out_dir))
 
 
 def export_bulk_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,11 +119,18 @@ def panel_by_day(spark: SparkSession, out_dir: str, name: str = "regions_by_day"
     return DailyTable(spark, child(out_dir, name), StructType.fromDDL(PUBLISHED_SCHEMA))
 
 
+def _on_days(reports: DataFrame, days: set[date]) -> DataFrame:
+    return reports.where(F.col("report_date").isin(*map(date_literal, days)))
+
+
+def _revised_metrics(panel: DataFrame, counts: DataFrame, geo: DataFrame) -> DataFrame:
+    revised = revised_rows(panel, counts, REGION_TIMELINE, with_daily_changes)
+    return with_coordinates(revised, geo).select(*METRIC_COLUMNS, "action")
+
+
 def changed_metrics(table: DailyTable, counts: DataFrame, days: set[date], geo: DataFrame) -> DataFrame:
     """The rows of a stored panel that fresh ``counts`` on ``days`` insert or update, with that ``action``."""
-    stored = from_published(table.read(days_around(days)))
-    revised = revised_rows(stored, counts, REGION_TIMELINE, with_daily_changes)
-    return with_coordinates(revised, geo).select(*METRIC_COLUMNS, "action")
+    return _revised_metrics(from_published(table.read(days_around(days))), counts, geo)
 
 
 def merge_reports(table: DailyTable, arrived: DataFrame, archive: DataFrame, geo: DataFrame) -> DataFrame:
@@ -128,7 +141,7 @@ def merge_reports(table: DailyTable, arrived: DataFrame, archive: DataFrame, geo
     """
     touched = panel_reports(arrived).select(*REGION_DAY)
     days = distinct_days(touched, "report_date")
-    counts = daily_counts(archive.where(F.col("report_date").isin(*map(date_literal, days))))
+    counts = daily_counts(_on_days(archive, days))
     changes = materialize(changed_metrics(table, counts.join(touched.distinct(), REGION_DAY, "left_semi"), days, geo))
     table.upsert(as_published(changes), REGION_DAY)
     return changes
@@ -140,10 +153,15 @@ def upsert_late_reports(
     """Merge the reports archived from ``since`` on into the stored panel, and list the rows inserted or updated.
 
     If there is no stored panel yet, it is first built from the earlier reports. It ends equal to a full refresh.
+    The list is always that of the changes to the panel of the earlier reports, so a repeated run gives it again.
     """
     archive, geo = read_table(spark, data_dir, "daily_reports"), read_table(spark, data_dir, "region_geo")
     is_new = F.col("archived_at") >= F.lit(since).cast("timestamp_ntz")
     table = panel_by_day(spark, output_dir(spark, out_dir))
     if not table.is_started():
         table.replace_days(as_published(regional_metrics(archive.where(~is_new), geo)))
-    return merge_reports(table, archive.where(is_new), archive, geo)
+        return merge_reports(table, archive.where(is_new), archive, geo)
+    merge_reports(table, archive.where(is_new), archive, geo)
+    nearby = _on_days(archive, days_around(distinct_days(archive.where(is_new), "report_date")))
+    earlier = with_daily_changes(daily_counts(nearby.where(~is_new)))
+    return _revised_metrics(earlier, daily_counts(nearby), geo)

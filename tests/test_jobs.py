@@ -42,8 +42,9 @@ def test_the_panel_from_files_is_the_panel_of_their_reports(spark, tables):
 
 def test_merging_late_reports_ends_in_a_full_refresh_and_can_be_repeated(spark, tmp_path):
     stored, out_dir = write_tables(tmp_path / "tables", daily_reports=DAILY_REPORTS), str(tmp_path / "out")
-    assert regional.upsert_late_reports(spark, stored, out_dir).count() > 0
-    assert regional.upsert_late_reports(spark, stored, out_dir).count() == 0
+    changes = rows_of(regional.upsert_late_reports(spark, stored, out_dir))
+    assert changes
+    assert_same_rows(regional.upsert_late_reports(spark, stored, out_dir), changes)
     regional.regional_daily_metrics(spark, stored, out_dir)
     assert_same_rows(regional.panel_by_day(spark, out_dir).read(), spark.read.parquet(f"{out_dir}/regions"))
 
