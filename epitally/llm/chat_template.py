@@ -75,7 +75,8 @@ class ChatTemplate:
         def read(turn: Column) -> Column:
             role = F.substring_index(turn, "\n", 1)
             text = F.substring(turn, F.length(role) + 2, F.length(turn) - F.length(role) - 1 - len(self.tail))
-            return F.struct(_unescape(role, self._in_roles).alias("role"), _unescape(text, self._in_texts).alias("text"))
+            role, text = _unescape(role, self._in_roles), _unescape(text, self._in_texts)
+            return F.struct(role.alias("role"), text.alias("text"))
 
         opening = "".join(f"\\x{{{ord(character):x}}}" for character in self.opening)
         return F.transform(F.filter(F.split(formatted, opening), lambda _, number: number > 0), read)

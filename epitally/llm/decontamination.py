@@ -148,7 +148,7 @@ def drop_contaminated(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: how many of its words come from benchmark items, which items, and whether that is too many."""
+    """For every document: how many of its words come from which benchmark items, and whether that is too many."""
     found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items, digest = F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")

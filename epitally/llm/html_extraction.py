@@ -69,7 +69,7 @@ def _kinds(tokens: Sequence[Token], elements: Sequence[Element], use_article: bo
 
 
 def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
-    """The range of the scores with the highest sum, by Kadane's scan. Of equal ones, the first; empty if none is above 0."""
+    """The first range of scores with the highest sum, by Kadane's scan; empty if no score is above 0."""
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for end, score in enumerate(scores, 1):
         total += score
@@ -153,7 +153,7 @@ def fit_extraction(
             return _count_kinds(page, article) if (article := _marked_article(page)) else []
 
     sample = examples.where(draw(F.col("html")) < max_pages / max(examples.count(), 1))
-    counted = map_texts(count, "array<struct<name: string, zone: string, inside: bigint, seen: bigint>>", *sample.columns)
+    counted = map_texts(count, "array<struct<name: string, zone: string, inside: long, seen: long>>", *sample.columns)
     totals = sample.select(F.inline(counted)).groupBy("name", "zone").sum("inside", "seen").collect()
     return ExtractionModel({(name, zone): (inside, seen) for name, zone, inside, seen in totals})
 

@@ -19,7 +19,9 @@ PARAGRAPHS = set(
     """address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary table tbody
     tfoot th thead tr ul""".split()
 )
-CONTAINERS = set("article aside body center details dialog div fieldset footer form header main menu nav section td".split())
+CONTAINERS = set(
+    "article aside body center details dialog div fieldset footer form header main menu nav section td".split()
+)
 BLOCKS = PARAGRAPHS | CONTAINERS
 # The elements that a start tag ends if they are still open, apart from a paragraph, which every block ends.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}

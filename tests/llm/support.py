@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING = """id key row rank digest length prefix others count label draw words node any all shingle _record_0 _key_0
-    _hash_0 _word_0 _bits_0 _passes_0 _verdict_0 _salt a.b""".split()
+    _hash_0 _row_0 _words_0 _passes_0 _verdict_0 _salt a.b""".split()
 
 
 def words(seed, number, letters="abcdefghijklmnop"):

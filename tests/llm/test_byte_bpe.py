@@ -35,7 +35,8 @@ def by_rank():
 def test_the_job_gives_the_ids_of_merging_by_rank(spark, corpus, by_rank):
     def expected(row):
         ids = by_rank(row["text"])
-        return row["doc_id"], len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(row["text"])
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return row["doc_id"], len(ids), hashlib.sha256(packed).hexdigest(), sha256(row["text"])
 
     assert_same_rows(token_round_trips(spark, corpus), list(map(expected, stored_rows(corpus, "documents"))))
 
@@ -65,7 +66,8 @@ def test_odd_rows(spark, tokenizer, by_rank):
 
 def test_split_characters_and_unknown_ids(spark, tokenizer):
     split = tokenizer.encode("🦠").tolist()
-    rows = frame(spark, "doc_id int, token_ids array<int>", list(enumerate([split, split[:-1], None, [None, -4, 10**6]])))
+    lists = [split, split[:-1], None, [None, -4, 10**6]]
+    rows = frame(spark, "doc_id int, token_ids array<int>", list(enumerate(lists)))
     assert len(split) > 1 and column(decode_tokens(rows, tokenizer), "decoded") == ["🦠", "\ufffd", "", "\ufffd" * 3]
     assert column(decode_tokens(rows, tokenizer, pieces=True), "decoded")[0] == [""] * (len(split) - 1) + ["🦠"]
 

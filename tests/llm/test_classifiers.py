@@ -22,11 +22,13 @@ def labels(spark, values):
 @pytest.mark.parametrize("job, label, folds, fold, threshold", JOBS)
 def test_held_out_labels_are_predicted(spark, larger_corpus, job, label, folds, fold, threshold):
     rows = job(spark, larger_corpus).collect()
-    assert len(rows) == 10_000 and all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
+    assert len(rows) == 10_000
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     truth = {row["doc_id"]: row[label] for row in stored_rows(larger_corpus, "labels")}
     for value, least in ((0, 0.97), (1, 0.88)):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) > least
+        predictions = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert predictions.count(value) / len(predictions) > least
 
 
 @pytest.mark.parametrize("job, label, folds, fold, threshold", JOBS)

@@ -24,6 +24,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in words(4
 BODY = f"<p>{FIRST}</p><p>{SECOND}<p>{LAST}</p>"
 TALK = "".join(f"<div><b>reader {n}</b><p>{prose(n, 70)}</p></div>" for n in range(10, 14))
 NOTICE = prose(5, 25)
+FRAGMENTS = [*"<>/=\"' x&", "<p>", "</p>", "<td>", "<tr>", "<article>", "</div>", "<nav>", "<!--"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>{TITLE}</h1></header>{BODY}
@@ -103,7 +104,7 @@ def test_odd_pages(spark, model):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p>", "</p>", "<td>", "<tr>", "<article>", "</div>", "<nav>", "<!--"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_read(parts):
     assert all(line == " ".join(line.split()) for line in ExtractionModel().extract("".join(parts)).split("\n"))
 

@@ -83,7 +83,8 @@ def test_probabilities_are_calibrated(spark):
 
 
 def test_without_examples_of_both_kinds_only_rules_block(spark):
-    rows = with_clashing_columns(urls(spark, ["http://a.net/", "http://a.net/", "http://b.io/", None]), "host", "verdict")
+    values = ["http://a.net/", "http://a.net/", "http://b.io/", None]
+    rows = with_clashing_columns(urls(spark, values), "host", "verdict")
     judged = filter_urls(rows, RULES)
     assert column(judged, "verdict", "page_id") == ["block", "block", "allow", "allow"]
     assert len(judged.columns) == len(set(judged.columns)) == len(rows.columns) + 3
