@@ -1,9 +1,9 @@
 """Byte-level BPE with the ``tokenizers`` library, over Arrow batches.
 
 The library works on characters, so each byte is spelt as one visible character. A file of ranked byte strings becomes
-a vocabulary in that spelling, with one merge for every way to make a token out of two others, in the order of the
-ranks. That gives the ids which merging by rank gives. Decoding reverses the byte table. A token may end in the middle
-of a character, so bytes are joined before they are read as UTF-8.
+a vocabulary in that spelling, with the merge that completes each token, in the order of the ranks. That gives the ids
+which merging by rank gives. Decoding reverses the byte table. A token may end in the middle of a character, so bytes
+are joined before they are read as UTF-8.
 """
 
 import base64
@@ -12,7 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,18 @@ _SAFE_CUT = re.compile(r"(?<=\S)[ \n]|(?<=[0-9A-Za-z])[!-/:-@]")
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _last_parts(token: str, ranks: Mapping[str, int]) -> tuple[str, ...]:
+    """What merging by rank makes of a token's bytes, short of the last step. In any text it forms from the same two."""
+    parts = list(token)
+    while len(parts) > 2:
+        possible = [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
+        if not possible:
+            break
+        _, place = min(possible)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return tuple(parts)
+
+
 def _segments(text: str) -> Iterator[tuple[int, str]]:
     """A text in parts, with their starts, that encode as the whole does. The library needs much memory per call."""
     start = 0
@@ -97,8 +109,7 @@ class ByteBpe:
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         ids = {token.decode("latin-1").translate(CHARACTER_OF_BYTE): rank for token, rank in ranks.items()}
-        halves = ((token[:cut], token[cut:]) for token in sorted(ids, key=ids.get) for cut in range(1, len(token)))
-        merges = [(left, right) for left, right in halves if left in ids and right in ids]
+        merges = [halves for token in sorted(ids, key=ids.get) if len(halves := _last_parts(token, ids)) == 2]
         self._tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         decoded = {number: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for token, number in ids.items()}
@@ -198,6 +209,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _groups(chain.from_iterable(map(strings, batches)), CHARS_AT_ONCE):
             yield _outputs(tokenizer, texts, outputs)
+            pa.default_memory_pool().release_unused()
 
     schema = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
     return with_fields(df, F.arrow_udf(encode, schema)(as_column(text)))
