@@ -119,12 +119,14 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = DEFA
     marked = Sieve(rows.groupBy("tree_id", "turn").count().where(F.col("count") > 1), place).mark(rows, place, "tied")
     marked = marked.withColumn("text", F.when(F.col("tied"), F.col("text")))
     in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = marked.withColumn("number", F.row_number().over(in_order))
-    numbered = numbered.withColumn("message_id", F.struct("number", F.col("message_id").alias("content")))
-    parent_id = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("number"))
-    chains = numbered.select("tree_id", "message_id", parent_id.alias("parent_id"), F.lit(None).alias("score"))
-
-    branches = best_branches(chains).withColumn("message_id", F.col("message_id.content"))
+    numbered = marked.withColumns({"content": F.col("message_id"), "message_id": F.row_number().over(in_order)})
+    numbered, number = materialize(numbered.select("tree_id", "message_id", "content")), F.col("message_id")
+
+    # The paths are found among the plain numbers, which compress well, and only then tied to what was said.
+    branches = best_branches(numbered.withColumns({"parent_id": F.when(number > 1, number - 1), "score": F.lit(None)}))
+    contents = numbered.select(_node(number).alias("node"), "content")
+    branches = branches.withColumn("node", _node(number)).join(contents, "node")
+    branches = branches.withColumn("message_id", F.col("content"))
     return _render(branches, rows, template).select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
 
 
