@@ -35,8 +35,8 @@ def labelled_sample(
     chosen = chosen.withColumn("draw", draw(F.col("id"))).orderBy("draw").limit(max_rows)
 
     texts = documents.select(as_column(id_column).alias("id"), or_empty(text).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "id").repartition(parallelism(documents.sparkSession), "text")
-    examples = materialize(examples.groupBy("text", "label").agg(F.min("draw").alias("draw")))
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("text", "label").agg(F.min("draw").alias("draw"))
+    examples = materialize(examples.repartition(parallelism(documents.sparkSession), "draw"))
     examples = examples.where(F.length("text") <= max_chars)
     sizes = sorted(examples.groupBy("draw").agg(F.sum(F.length("text"))).collect())
     beyond = (row.draw for row, total in zip(sizes, accumulate(size for _, size in sizes)) if total > max_chars)
