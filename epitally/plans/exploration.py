@@ -12,9 +12,8 @@ from epitally.operators.statistics import describe_numeric, histogram, profile_c
 from epitally.plans.countries import country_panel, parse_country_feeds
 from epitally.plans.growth import growth_features
 from epitally.plans.regional import regional_reports
-from epitally.sources.csv_files import read_csv_bundle, write_csv_bundle
+from epitally.sources.csv_files import read_csv_bundle
 from epitally.sources.tables import read_documents, read_table, table_schema
-from epitally.storage import child, output_dir
 from epitally.vocabulary import REPORT_COLUMNS
 
 BUNDLED_TABLES = ["test_reports", "hospitals", "census", "case_list"]
@@ -67,11 +66,9 @@ def profile_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "case_list")).drop("text_length")
 
 
-def load_csv_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store four tables as a CSV bundle, load each by name, and report what its columns hold after the trip."""
-    folder = child(output_dir(spark, out_dir), "bundle")
-    write_csv_bundle(spark, folder, {name: read_table(spark, data_dir, name) for name in BUNDLED_TABLES})
-    tables = read_csv_bundle(spark, folder, {name: table_schema(name) for name in BUNDLED_TABLES})
+def profile_csv_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load four CSV tables from the folder ``data_dir``, each by its name, and report what their columns hold."""
+    tables = read_csv_bundle(spark, data_dir, {name: table_schema(name) for name in BUNDLED_TABLES})
     figures = ["column_name", "row_count", "non_null_count", "text_length"]
     return union_all(
         profile_columns(table).select(F.lit(name).alias("table_name"), *figures) for name, table in tables.items()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.formats import CSV, PARQUET
-from epitally.plans.exploration import BUNDLED_TABLES, load_csv_bundle
+from epitally.plans.exploration import BUNDLED_TABLES, profile_csv_bundle
 from epitally.plans.regional import export_bulk_documents
 from epitally.plans.report_archive import load_report_archive
 from epitally.sinks.daily_table import DailyTable
@@ -104,14 +104,15 @@ def test_every_value_survives_the_csv_bundle(spark, rows):
     assert_same_rows(spark.table("sheet"), rows, tolerance=0)
 
 
-def test_the_bundle_report_describes_the_source_tables(spark, tables):
+def test_the_bundle_report_describes_the_source_tables(spark, tables, tmp_path):
     expected = []
     for name in BUNDLED_TABLES:
         source = read_table(spark, tables, name)
         for (column, kind), values in zip(source.dtypes, zip(*rows_of(source))):
             known = [value for value in values if value is not None]
             expected.append((name, column, len(values), len(known), sum(map(len, known)) if kind == "string" else None))
-    assert_same_rows(load_csv_bundle(spark, tables), expected)
+    write_csv_bundle(spark, str(tmp_path), {name: read_table(spark, tables, name) for name in BUNDLED_TABLES})
+    assert_same_rows(profile_csv_bundle(spark, str(tmp_path)), expected)
 
 
 def test_a_missing_bundle_table_is_an_error(spark, tmp_path):
