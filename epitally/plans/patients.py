@@ -21,7 +21,7 @@ from epitally.sinks.publish import publish_table, setting_aside
 from epitally.sources.json_feeds import parse_record_list, reject_records
 from epitally.sources.parsed import Parsed
 from epitally.sources.tables import check_columns, read_documents, read_table
-from epitally.storage import child, materialize, output_dir
+from epitally.storage import child, materialize, output_dir, temporary_tables
 
 NOT_AVAILABLE = "Not Available"
 DATE_FORMATS = ["d/M/yyyy", "yyyy-M-d"]
@@ -187,7 +187,8 @@ def merge_patient_feeds(feeds: DataFrame, out_dir: str, run: str) -> DailyTable:
         arrivals = current_patients(records)
         table = DailyTable(feeds.sparkSession, child(out_dir, "current_patients"), arrivals.schema, "first_seen")
         if table.is_started():
-            _merge_arrivals(table, arrivals)
+            with temporary_tables():
+                _merge_arrivals(table, arrivals)
         else:
             table.replace_days(arrivals)
     return table

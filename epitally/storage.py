@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.session import is_local, using_settings
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` inside ``folder``, which may be any URI that Spark can read."""
@@ -95,11 +98,39 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_dir(spark)
 
 
+class ScratchTable:
+    """The ``rows`` of a DataFrame, computed once into a new scratch folder that only this object knows."""
+
+    def __init__(self, df: DataFrame):
+        self._folder = scratch_dir(df.sparkSession)
+        path = child(self._folder, "rows")
+        df.write.parquet(path)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the folder that this table made for itself. Its rows cannot be read afterwards."""
+        file_system, location = _locate(self.rows.sparkSession, self._folder)
+        if file_system.delete(location, True):
+            file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """When the block ends, release the tables that its own thread has made with ``materialize``."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table. This cuts its lineage and survives the loss of executors."""
-    path = child(scratch_dir(df.sparkSession), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute ``df`` once into a scratch table. This cuts its lineage and survives the loss of executors.
+
+    The table lasts until the enclosing block of ``temporary_tables`` ends, or else until the application does.
+    """
+    table = ScratchTable(df)
+    if releases := _releases.get():
+        releases.callback(table.release)
+    return table.rows
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from epitally.operators.selection import in_waves
 from epitally.session import parallelism, using_settings
 from epitally.sinks.publish import publish_table
 from epitally.sources.tables import read_documents, table_schema
-from epitally.storage import child, exists, list_names, materialize, write_note
+from epitally.storage import child, exists, list_names, materialize, temporary_tables, write_note
 
 # No input is ever too late, so state has a row for every key seen. RocksDB keeps it on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -63,13 +63,19 @@ class BatchLog:
 def run_until_caught_up(stream: DataFrame, out_dir: str, job: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Give ``apply`` the new or changed rows of each batch that has arrived, then stop.
 
-    After a failure Spark repeats the unfinished batch under the same id, so ``apply`` must be safe to repeat.
+    After a failure Spark repeats the unfinished batch under the same id, so ``apply`` must be safe to repeat. The
+    scratch tables that it makes are released after each batch.
     """
+
+    def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables():
+            apply(batch, batch_id)
+
     partitions = {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
     with using_settings(stream.sparkSession, {**STATE_SETTINGS, **partitions}):
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(apply)
+            .foreachBatch(apply_and_release)
             .option("checkpointLocation", child(out_dir, "_checkpoints", job))
             .trigger(availableNow=True)
             .start()

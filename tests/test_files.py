@@ -20,7 +20,7 @@ from epitally.sources.csv_files import read_csv, read_csv_bundle, read_indexed_c
 from epitally.sources.report_files import parse_report_files, read_report_folder
 from epitally.sources.sheets import read_sheet
 from epitally.sources.tables import read_table
-from epitally.storage import materialize, move, scratch_dir
+from epitally.storage import exists, materialize, move, scratch_dir, temporary_tables
 from tests.odd_rows import BOM, HEADER, REPORT_FILES
 from tests.support import assert_same_rows, day, frame, rows_of, specified, write_tables
 
@@ -168,6 +168,18 @@ def test_each_bulk_action_is_followed_by_its_document(spark, tables, tmp_path):
     assert all(doc["location"] == {"lat": doc["lat"], "lon": doc["lon"]} for doc in documents if "location" in doc)
 
 
+def test_a_block_releases_its_own_scratch_tables_and_nothing_else(spark):
+    earlier = materialize(spark.range(3))
+    with pytest.raises(KeyError), temporary_tables():
+        outer, output = materialize(earlier), scratch_dir(spark)
+        with temporary_tables():
+            inner = materialize(outer)
+        assert outer.count() == 3 and not exists(spark, inner.inputFiles()[0])
+        raise KeyError
+    assert not exists(spark, outer.inputFiles()[0]) and exists(spark, output)
+    assert materialize(earlier).count() == 3
+
+
 def test_scratch_tables_live_in_the_shared_checkpoint_folder(spark):
     (path, *_) = materialize(spark.range(1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
