@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epitally.llm.corpus import or_empty, read_spread
 from epitally.llm.features import map_texts
 from epitally.llm.html_tokens import BLOCKS, INLINE, VOID, Element, Token, blocks, tokenize
-from epitally.llm.training import draw
+from epitally.llm.training import distinct_sample
 from epitally.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -141,7 +141,8 @@ def fit_extraction(
     """Count the kinds of tokens on a random sample of about ``max_pages`` whole labelled pages at most.
 
     The column ``content`` holds a page's known main text, a block to a line; pages where it is null are ignored.
-    Without such a column, the labelled pages are those that mark their main text with an ``article`` element.
+    Without such a column, the labelled pages are those that mark their main text with an ``article`` element. A
+    repeated page counts once.
     """
     if content:
         examples = pages.select(or_empty(html).alias("html"), F.col(content).alias("content")).dropna()
@@ -152,7 +153,8 @@ def fit_extraction(
         def count(page: str) -> list[tuple[str, str, int, int]]:
             return _count_kinds(page, article) if (article := _marked_article(page)) else []
 
-    sample = examples.where(draw(F.col("html")) < max_pages / max(examples.count(), 1))
+    n_pages = examples.agg(F.approx_count_distinct("html")).first()[0]
+    sample = distinct_sample(examples, "html", max_pages / max(n_pages, 1))
     counted = map_texts(count, "array<struct<name: string, zone: string, inside: long, seen: long>>", *sample.columns)
     totals = sample.select(F.inline(counted)).groupBy("name", "zone").sum("inside", "seen").collect()
     return ExtractionModel({(name, zone): (inside, seen) for name, zone, inside, seen in totals})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from epitally.functions.columns import as_column, nested_literal
 from epitally.llm.corpus import in_fold, read_spread, with_fields
 from epitally.llm.features import code_points, count_features, map_texts, ngram_hashes, odd_multipliers
-from epitally.llm.training import draw
+from epitally.llm.training import distinct_sample
 from epitally.storage import materialize
 from epitally.tasks import ship_with_tasks
 
@@ -119,13 +119,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``rows_per_language`` whole texts of each language; rows with a null in either are ignored.
 
-    The filters take ``max_bytes`` at most. If that is tight they err more often, which the scores allow for.
+    A repeated text counts once, so a large group of copies neither swells the sample nor drowns out its language. The
+    filters take ``max_bytes`` at most. If that is tight they err more often, which the scores allow for.
     """
     labelled = documents.select(as_column(language).alias("language"), as_column(text).alias("text")).dropna()
-    sizes = dict(sorted(labelled.groupBy("language").count().collect(), key=lambda row: (-row[1], row[0])))
+    counted = labelled.groupBy("language").agg(F.count("*").alias("rows"), F.approx_count_distinct("text")).collect()
+    sizes = {name: texts for name, _, texts in sorted(counted, key=lambda row: (-row.rows, row.language))}
     label = nested_literal({name: number for number, name in enumerate(sizes)}, "map<string, int>")[F.col("language")]
     share = nested_literal([rows_per_language / size for size in sizes.values()], "array<double>")[F.col("label")]
-    examples = labelled.withColumn("label", label).where(draw(F.col("text")) < share)
+    examples = distinct_sample(labelled.select(label.alias("label"), "text"), "text", share)
 
     filters = _build_filters(materialize(_typical_ngrams(examples, len(sizes))), len(sizes) // 8 + 1, max_bytes)
     filled = np.array([np.count_nonzero(filters[:, n // 8] & (1 << n % 8)) for n in range(len(sizes))]) / len(filters)
@@ -149,7 +151,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 def keep_known_languages(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text: str = "text"
 ) -> DataFrame:
-    """The rows that score above ``min_score``: not those without letters, or in a script that the model never saw."""
+    """The rows that score above ``min_score``: not those without letters, or in a script that the model never saw.
+
+    A model without languages has no grounds to reject a language, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return documents.where(as_column(text).rlike(r"\p{L}"))
     return documents.where(_identified(model, text)["score"] > min_score)
 
 

@@ -19,6 +19,11 @@ def draw(value: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("draw"), value), F.lit(DRAWS)) / DRAWS
 
 
+def distinct_sample(rows: DataFrame, text: str, share: Column | float) -> DataFrame:
+    """The distinct rows whose ``text`` is drawn. Copies are drawn together, so each task merges its own first."""
+    return rows.where(draw(F.col(text)) < share).distinct()
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int, id_column: str, text: str
 ) -> DataFrame:

@@ -114,3 +114,8 @@ def test_broken_markup_takes_linear_time(broken):
     start = time.process_time()
     ExtractionModel().extract(broken * 50_000)
     assert time.process_time() - start < 5
+
+
+def test_a_large_group_of_copies_counts_as_one_page(spark):
+    pages = spark.range(20_000).selectExpr("concat('<article><p>Story ', least(id, 3), '</p></article>') AS html")
+    assert fit_extraction(pages).counts == fit_extraction(pages.distinct()).counts != {}

@@ -63,3 +63,14 @@ def test_ties_and_models_without_languages(spark):
     tied = examples(spark, [("same", "c"), ("same", "c"), ("same", "b"), ("same", "b"), ("same", "a")])
     assert fit_languages(tied).identify("same") == ("b", 1.0)
     assert fit_languages(examples(spark, [])).identify("words") == ("und", 0.0)
+
+
+def test_a_model_without_languages_keeps_all_texts_with_a_letter(spark):
+    model = fit_languages(examples(spark, [("unlabelled words", None)]))
+    assert column(keep_known_languages(documents(spark, ["words", "1 + 2", None, "", "語"]), model), "doc_id") == [0, 4]
+
+
+def test_a_large_group_of_copies_counts_as_one_text(spark, labelled):
+    copies = spark.range(50_000).selectExpr(f"'{prose(50, 5, LETTERS['l00'])}' AS text", "'l00' AS lang")
+    once, flooded = (fit_languages(labelled.select("text", "lang").union(rows)) for rows in (copies.limit(1), copies))
+    assert flooded.languages == once.languages and np.array_equal(flooded.filters, once.filters)
