@@ -1,10 +1,12 @@
 """Toxicity scores from a linear classifier of character n-grams, scaled by naive Bayes log-count ratios.
 
-A text's feature for an n-gram is 0 if it lacks it, and otherwise the logarithm of how much more often toxic texts have
-it than clean ones (Wang and Manning, 2012). Telling n-grams thus cost the regularized logistic regression little
-weight. Its L1 term leaves all others at exactly 0, so a long text neither dilutes an insult nor adds up noise.
+A text's feature for an n-gram is its count, times the logarithm of how much more often toxic texts have it than clean
+ones (Wang and Manning, 2012). Telling n-grams thus cost the regularized logistic regression little weight. Its L1 term
+leaves all others at exactly 0, and counts level off at three, so a long text neither dilutes an insult nor adds up
+noise, while repeated abuse still stands out from one chance resemblance.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,10 +24,14 @@ ORDERS = (3, 4, 5, 6)
 SMOOTHING = 4.0
 L1_PENALTY, L2_PENALTY = 0.5, 0.25
 SWEEPS = 40
+COUNT_BITS = 2
+FULL_COUNT = (1 << COUNT_BITS) - 1
 _BUCKET_SHIFT = np.uint64(64 - 18)
 
+SparseColumn = tuple[np.ndarray, np.ndarray]
 
-def _ngrams(text: str):
+
+def _ngrams(text: str) -> Iterator[np.ndarray]:
     return ngram_hashes(np.maximum(code_points(f" {text.lower()} "), ord(" ")), ORDERS)
 
 
@@ -41,19 +47,19 @@ class NgramSet:
         used[self.hashes >> _BUCKET_SHIFT] = True
         return used
 
-    def present_in(self, text: str) -> np.ndarray:
-        """For each of the n-grams, whether the text has it."""
-        present = np.zeros(len(self.hashes), bool)
+    def counts_in(self, text: str) -> np.ndarray:
+        """For each of the n-grams, how often the text has it, from 0 to ``FULL_COUNT``."""
+        counts = np.zeros(len(self.hashes), np.int64)
         for found in _ngrams(text):
             found = found[self._buckets.take((found >> _BUCKET_SHIFT).view(np.int64))]
             places = np.searchsorted(self.hashes[:-1], found)
-            present[places[self.hashes[places] == found]] = True
-        return present
+            counts += np.bincount(places[self.hashes[places] == found], minlength=len(counts))
+        return np.minimum(counts, FULL_COUNT).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-grams that matter, and what each adds to the log odds: its coefficient times its log-count ratio."""
+    """The n-grams that matter, and what an occurrence adds to the log odds: the coefficient times the ratio."""
 
     ngrams: NgramSet
     weights: np.ndarray
@@ -61,7 +67,7 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         """The probability that a text is toxic."""
-        return float(sigmoid(self.bias + self.weights[self.ngrams.present_in(text)].sum()))
+        return float(sigmoid(self.bias + self.weights @ self.ngrams.counts_in(text)))
 
 
 def _log_count_ratios(examples: DataFrame, size: int) -> tuple[NgramSet, np.ndarray]:
@@ -81,21 +87,33 @@ def _log_count_ratios(examples: DataFrame, size: int) -> tuple[NgramSet, np.ndar
     return NgramSet(np.sort(hashes)), table["ratio"].to_numpy()[np.argsort(hashes)]
 
 
-def _elastic_net(rows_by_feature: list[np.ndarray], scales: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression by coordinate descent, for features that are ``scale`` in the given rows and 0 elsewhere."""
+def _packed(counts: np.ndarray) -> bytes:
+    bits = np.unpackbits(counts[:, None], axis=1, count=COUNT_BITS, bitorder="little")
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _sparse_columns(packed_rows: list[bytes], width: int) -> list[SparseColumn]:
+    """For each n-gram, the rows that have it and their counts."""
+    table = np.frombuffer(b"".join(packed_rows), np.uint8).reshape(len(packed_rows), -(-width * COUNT_BITS // 8))
+    columns = (table[:, bit // 8] >> bit % 8 & FULL_COUNT for bit in range(0, width * COUNT_BITS, COUNT_BITS))
+    return [(np.flatnonzero(counts).astype(np.int32), counts[counts > 0]) for counts in columns]
+
+
+def _elastic_net(columns: list[SparseColumn], scales: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression by coordinate descent, for features that are a column's counts times its scale."""
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
     coefficients, log_odds = np.zeros(len(scales)), np.full(len(labels), bias)
     usable = np.flatnonzero(scales)[np.argsort(-np.abs(scales[scales != 0]), kind="stable")]
     for sweep in range(SWEEPS if len(usable) else 0):
         for feature in usable if sweep % 4 == 0 else usable[coefficients[usable] != 0]:
-            rows, scale, old = rows_by_feature[feature], scales[feature], coefficients[feature]
-            fitted = sigmoid(log_odds[rows])
-            curvature = scale**2 * (fitted @ (1 - fitted))
-            pull = curvature * old - scale * (fitted - labels[rows]).sum()
+            (rows, counts), scale, old = columns[feature], scales[feature], coefficients[feature]
+            values, fitted = scale * counts, sigmoid(log_odds[rows])
+            curvature = (values**2 * fitted * (1 - fitted)).sum()
+            pull = curvature * old - (values * (fitted - labels[rows])).sum()
             new = np.sign(pull) * max(abs(pull) - L1_PENALTY, 0) / (curvature + L2_PENALTY)
             step = min(max(new - old, -1 / abs(scale)), 1 / abs(scale))
             coefficients[feature] += step
-            log_odds[rows] += step * scale
+            log_odds[rows] += step * values
         fitted = sigmoid(log_odds)
         step = np.clip((labels - fitted).sum() / (fitted @ (1 - fitted) + 1e-9), -1, 1)
         bias, log_odds = bias + step, log_odds + step
@@ -114,17 +132,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a random sample of at most ``max_rows`` whole labelled texts and ``max_chars`` characters.
 
-    Spark counts the sample's n-grams and picks the ``ngrams`` most telling. The regression then needs one bit per
+    Spark counts the sample's n-grams and picks the ``ngrams`` most telling. The regression then needs two bits per
     text and n-gram. Null labels are ignored. Without examples of both kinds, every text scores the smoothed share of
     toxic ones, which is a third if there are none at all.
     """
     examples = labelled_sample(documents, labels, label, max_rows, max_chars, id_column, text)
     chosen, ratios = _log_count_ratios(examples, ngrams)
-    bits = map_texts(lambda text: np.packbits(chosen.present_in(text)).tobytes(), "binary", "text")
-    rows = sorted(examples.select("draw", "label", bits.alias("bits")).collect())
-    packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8).reshape(len(rows), -(-len(ratios) // 8))
-    having = [np.flatnonzero(packed[:, n // 8] & (128 >> n % 8)).astype(np.int32) for n in range(len(ratios))]
-    coefficients, bias = _elastic_net(having, ratios, np.array([row.label for row in rows], float))
+    counts = map_texts(lambda text: _packed(chosen.counts_in(text)), "binary", "text")
+    rows = sorted(examples.select("draw", "label", counts.alias("counts")).collect())
+    columns = _sparse_columns([row.counts for row in rows], len(ratios))
+    coefficients, bias = _elastic_net(columns, ratios, np.array([row.label for row in rows], float))
     used = coefficients != 0
     return ToxicityModel(NgramSet(chosen.hashes[used]), (coefficients * ratios)[used], bias)
 

@@ -54,6 +54,14 @@ def test_an_insult_is_found_anywhere_in_a_text_of_any_length(spark):
     assert scored.columns == unseen.columns and "Exchange" not in plan_of(scored)
 
 
+def test_a_word_that_is_abusive_only_when_repeated(spark):
+    times = [n % 4 for n in range(400) if n % 4 != 2]
+    texts = [f" {INSULT} ".join(prose(4 * n + k, 60 // (t + 1)) for k in range(t + 1)) for n, t in enumerate(times)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [int(t == 3) for t in times]))
+    scores = [model.score(f"{INSULT} " * t) for t in (0, 1, 4, 400)]
+    assert scores[0] < scores[1] < 0.5 < scores[2] == scores[3]
+
+
 @pytest.mark.parametrize("values, toxic, good", [([], False, 0.5), ([0, 0, None], False, 0), ([1, 1, 1], True, 1)])
 def test_missing_classes_give_constant_verdicts(spark, values, toxic, good):
     texts = with_clashing_columns(documents(spark, ["one text", None, "another"]))
