@@ -1,7 +1,8 @@
 """From raw documents to token ids: five stages, each of which works on all that the one before it kept.
 
 A stage is a function of a session, the documents, and the folder of the corpus's tables. All but the last return the
-documents' own columns. The operators' docstrings say what becomes of nulls, empty texts, ties and repeated rows.
+documents' own columns. Every stage reads whole texts, passes other columns through whatever their names and values,
+and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from epitally.llm.exact_dedup import drop_exact_duplicates
 from epitally.llm.language_id import fit_languages, keep_known_languages
 from epitally.llm.near_dedup import drop_near_duplicates
 from epitally.operators.skew import spread
-from epitally.storage import materialize
+from epitally.storage import ScratchTable, temporary_tables
 
 BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -25,30 +26,48 @@ def _prefer_small_batches(spark: SparkSession) -> None:
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them."""
+    """Learn the languages that the documents are labelled with, and drop the texts that are in none of them.
+
+    Null, empty and letterless texts go. A row without a label is judged by its text like any other, and if no row has
+    a label, all texts with a letter stay. Repeated rows stay or go together.
+    """
     _prefer_small_batches(spark)
     docs = spread(docs, "doc_id")
     return keep_known_languages(docs, fit_languages(docs))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space at most."""
+    """Keep one of the documents that differ in white space at most.
+
+    That is the longest, then the one with the smallest id, null ids last. Repeated rows leave one, and so do all null,
+    empty and blank texts together.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    That is the one with the smallest id, null ids last. Repeated rows leave one, and so do all null, empty and blank
+    texts together.
+    """
     _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark.
+
+    Null and empty texts are clean. Rows with a null or repeated id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and the digests of the ids and of their decoding."""
+    """Replace each text by its ``token_ids``, with their number and the digests of the ids and of their decoding.
+
+    Null and empty texts have no tokens. Every row stays, and the new columns replace any of the same names.
+    """
     _prefer_small_batches(spark)
     return encode_texts(docs, ByteBpe.from_file(), outputs=["token_ids", *ROUND_TRIP]).drop("text")
 
@@ -63,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again for the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again for the next.
+
+    A stage's working tables and its predecessor's result are then released, so two copies are stored at most.
+    """
+    docs, earlier = read_corpus(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            result = ScratchTable(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.release()
+        docs, earlier = result.rows, result
     return docs
