@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -13,7 +16,7 @@ from epitally.llm.quality import quality_scores
 from epitally.llm.reply_trees import formatted_conversations
 from epitally.llm.toxicity import toxicity_scores
 from epitally.llm.url_filter import url_verdicts
-from epitally.storage import materialize
+from epitally.storage import materialize, scratch_dir
 from tests.llm.support import column, prose, sha256, with_clashing_columns, write_corpus
 
 JOBS = [
@@ -54,6 +57,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert ByteBpe.from_file().decode(np.array(column(result, "token_ids")[0])).decode() == clean[0]
 
 
+def test_clean_texts_survive_nulls_in_all_other_columns_and_only_the_result_stays_stored(spark, tmp_path):
+    texts, scratch = [prose(n, 100) for n in range(5)], Path(urlparse(scratch_dir(spark)).path).parent
+    folder = write_corpus(tmp_path, documents=[(None, text) for text in [*texts, *texts, None]])
+    earlier = set(scratch.iterdir())
+    result = corpus_pipeline.run(spark, folder)
+    assert sorted(row.decoded_sha256 for row in result.collect()) == sorted(map(sha256, texts))
+    assert len(set(scratch.iterdir()) ^ earlier) == 1
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
