@@ -1,8 +1,8 @@
 """Turning trees of replies into formatted conversations, in DataFrame operations alone.
 
 Self-joins follow every leaf up to its root. Each join doubles the distance covered, so a path of a thousand messages
-takes ten, and paths that have arrived take no further part. A path is one narrow row per message, never an array, and
-the texts are joined only to the branches that are chosen. No step holds a whole tree.
+takes ten, and paths that have arrived take no further part. A path is one narrow row per message, never an array. Texts
+take no part in this, and are shuffled once, to their tree. A very large tree first sheds all but its chosen branches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from epitally.llm.chat_template import ChatTemplate
 from epitally.llm.corpus import or_empty, read_corpus
-from epitally.llm.sieve import Sieve
 from epitally.operators.joins import lookup_join
 from epitally.operators.reshape import union_all
+from epitally.operators.skew import find_hot_groups
 from epitally.storage import materialize
 
 DEFAULT_TEMPLATE = ChatTemplate()
@@ -75,12 +75,29 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     return chosen.select("node.tree_id", "branch", "score", turn.alias("turn"), "node.message_id")
 
 
-def _render(branches: DataFrame, messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    node = _node(F.col("message_id")).alias("node")
-    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    contents = messages.groupBy(node).agg(F.max(said).alias("said"))
-    turns = lookup_join(materialize(branches.select(node, "branch", "score", "turn")), [contents], ["node"])
-    turns = turns.select("node.tree_id", "branch", "score", "turn", "said.*")
+def _said() -> Column:
+    return F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said")
+
+
+def _thinned(contents: DataFrame, branches: DataFrame) -> DataFrame:
+    """The messages, but of a tree that is too large for one task only those on its chosen branches, once each."""
+    hot, node = find_hot_groups(contents, ["tree_id"]), _node(F.col("message_id")).alias("node")
+    if not hot:
+        return contents
+    large = contents.where(hot.contains_row()).groupBy(node).agg(F.max("said").alias("said"))
+    chosen = large.join(branches.where(hot.contains_row()).select(node), "node", "left_semi")
+    return contents.where(~hot.contains_row()).unionByName(chosen.select("node.*", "said"))
+
+
+def _by_tree(contents: DataFrame, branches: DataFrame) -> DataFrame:
+    """Both kinds of rows in one table. All later steps work within a tree, so texts are not shuffled again."""
+    return union_all([contents, branches]).repartition("tree_id")
+
+
+def _render(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Give each turn of a branch what its message ``said``, and write the branch out."""
+    turns = rows.withColumn("said", F.max("said").over(Window.partitionBy("tree_id", "message_id")))
+    turns = turns.where(F.col("branch").isNotNull()).select("tree_id", "branch", "score", "turn", "said.*")
     turns = turns.withColumns({"head": template.head(F.col("role")), "text": template.body(F.col("text"))})
 
     so_far = Window.partitionBy("tree_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
@@ -101,7 +118,9 @@ def format_reply_trees(messages: DataFrame, keep: int = 1, template: ChatTemplat
     same ids, the last by role and text is used. Texts are never shortened. The spans cover the text of each turn of a
     trained role and nothing else, in code points from 0, the end not included.
     """
-    return _render(best_branches(messages, keep), messages, template)
+    branches = materialize(best_branches(messages, keep))
+    contents = _thinned(messages.select("tree_id", "message_id", _said()), branches)
+    return _render(_by_tree(contents, branches), template)
 
 
 def format_conversations(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -111,23 +130,15 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = DEFA
     turn number are ordered by role and text, and those without a number come last. Null roles and texts are empty,
     the rows without a ``conv_id`` form one conversation, and other columns are ignored.
     """
-    rows = conversations.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    rows = rows.toDF("tree_id", "turn", "role", "text").withColumn("message_id", F.xxhash64("role", "text"))
-
-    # Texts are needed only to order rows that share a turn number, so the others leave theirs behind.
-    place = F.struct("tree_id", "turn")
-    marked = Sieve(rows.groupBy("tree_id", "turn").count().where(F.col("count") > 1), place).mark(rows, place, "tied")
-    marked = marked.withColumn("text", F.when(F.col("tied"), F.col("text")))
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = marked.withColumns({"content": F.col("message_id"), "message_id": F.row_number().over(in_order)})
-    numbered, number = materialize(numbered.select("tree_id", "message_id", "content")), F.col("message_id")
-
-    # The paths are found among the plain numbers, which compress well, and only then tied to what was said.
-    branches = best_branches(numbered.withColumns({"parent_id": F.when(number > 1, number - 1), "score": F.lit(None)}))
-    contents = numbered.select(_node(number).alias("node"), "content")
-    branches = branches.withColumn("node", _node(number)).join(contents, "node")
-    branches = branches.withColumn("message_id", F.col("content"))
-    return _render(branches, rows, template).select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+    contents, number = conversations.select("conv_id", "turn", _said()).toDF("tree_id", "logged", "said"), F.col("n")
+    # Which row comes n-th depends on the texts only where turn numbers tie, so the paths need just the rows' number.
+    numbers = contents.groupBy("tree_id").count().withColumn("n", F.explode(F.sequence(F.lit(1), "count")))
+    chains = numbers.withColumns({"message_id": number, "parent_id": F.nullifzero(number - 1), "score": F.lit(None)})
+
+    in_order = Window.partitionBy("tree_id", "branch").orderBy(F.asc_nulls_last("logged"), "said")
+    rows = _by_tree(contents, best_branches(chains))
+    rows = rows.withColumn("message_id", F.coalesce("message_id", F.row_number().over(in_order)))
+    return _render(rows, template).select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
 
 
 def audit_formatted(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:

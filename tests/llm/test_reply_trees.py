@@ -94,6 +94,16 @@ def test_one_message_with_a_third_of_all_replies(spark):
     assert paths(branches.where("tree_id = 0")) == {(0, 1): [0, 300]} and branches.count() == 20_002
 
 
+def test_a_tree_with_a_third_of_all_messages_is_formatted_like_the_others(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS tree_id", "id AS message_id", "if(id % 3 = 0 AND id > 0, 0, NULL) AS parent_id"
+    )
+    rows = rows.selectExpr("*", "-abs(message_id - 300) AS score", "'user' AS role", "string(message_id) AS text")
+    formatted = dict(format_reply_trees(rows.union(rows)).select("tree_id", "formatted").collect())
+    turn = "<|im_start|>user\n{}<|im_end|>\n".format
+    assert formatted == {None: turn(0) + turn(300)} | {n: turn(n) for n in range(30_000) if n % 3}
+
+
 @pytest.mark.parametrize("fields", [{"opening": ""}, {"reserved": ("1>",)}, {"opening": "##"}, {"closing": "a\nb"}])
 def test_templates_that_could_not_be_read_back_are_refused(fields):
     with pytest.raises(ValueError):
