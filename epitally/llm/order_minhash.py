@@ -78,8 +78,8 @@ class OrderMinHash:
     that match. That is the Jaccard similarity of the shingles if they are in the same order, and less if they are not.
 
     A sketch lists the ``minima`` smallest shingles under one hash function, in the order of the text. Two texts at the
-    default threshold agree in at least one of the ``sketches`` in all but about 3 cases in a million; texts of under a
-    dozen words are missed more often, up to 1 in 200.
+    default threshold agree in at least one of the ``sketches`` in all but about 3 cases in a million, or up to 60 for
+    texts of a dozen words.
     """
 
     threshold: float = 0.8
@@ -107,8 +107,17 @@ class OrderMinHash:
         return np.concatenate(list(ngram_hashes(words, [min(self.shingle_words, len(words))])))
 
     def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash for each sketch of a sequence."""
-        labelled, minima = with_occurrence_numbers(shingles), min(self.minima, len(shingles))
+        """One hash for each sketch of a sequence.
+
+        A sketch of all of a short sequence would seldom or never equal that of a longer one. Such sequences, and those
+        short enough to be similar to them, therefore get sketches of a single minimum as well.
+        """
+        labelled, sizes = with_occurrence_numbers(shingles), {min(self.minima, len(shingles))}
+        if self.threshold * len(shingles) <= self.minima + ROUNDING:
+            sizes.add(1)
+        return np.concatenate([self._sketches_of(labelled, minima) for minima in sorted(sizes)])
+
+    def _sketches_of(self, labelled: np.ndarray, minima: int) -> np.ndarray:
         functions, by_place = self._multipliers[: self.sketches], self._multipliers[-minima:]
         step, lowest = max(CELLS_AT_ONCE // len(labelled), 1), []
         for first in range(0, self.sketches, step):

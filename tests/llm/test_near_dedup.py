@@ -73,6 +73,14 @@ def test_sketches_and_alignment_notice_order_and_repetition():
     assert not method.are_similar(shingles_of("again " * 50), shingles_of("again " * 100))
 
 
+@pytest.mark.parametrize("threshold, n_words", [(0.8, 8), (0.75, 7), (0.5, 5)])
+def test_short_texts_share_a_sketch_with_those_that_have_one_word_more(threshold, n_words):
+    method = OrderMinHash(threshold)
+    for seed in range(1_500):
+        shorter, longer = shingles_of(prose(seed, n_words)), shingles_of(prose(seed, n_words + 1))
+        assert method.are_similar(shorter, longer) and set(method.sketch(shorter)) & set(method.sketch(longer))
+
+
 def test_links_join_long_chains_hubs_and_earlier_classes(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((9_000, spoke) for spoke in range(1_000, 5_000)), (-1, -2), (-7, -7)]
