@@ -192,8 +192,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     indicators = analysis.phase_indicators
     flags = F.array(*indicators.values()).cast("array<int>")
     matrix = analysis.features(analysis.growth()).withColumn("phase_flags", flags)
-    # Phases come from the data, so two of them may differ only in case.
-    with using_settings(spark, {"spark.sql.caseSensitive": "true"}):
+    # Phases come from the data, so two of them may differ only in case. Only then is the shared session changed.
+    case_matters = len({name.lower() for name in indicators}) < len(indicators)
+    with using_settings(spark, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
         wide = matrix.select("*", *[indicator.alias(name) for name, indicator in indicators.items()])
         published = publish_table(wide, output_dir(spark, out_dir), "feature_matrix")
     return spark.read.schema(matrix.schema).parquet(published.path)
