@@ -68,7 +68,10 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each place, from the word ``start`` up to ``end``, where a document has a window of an item."""
+    """Each place, from the word ``start`` up to ``end``, where a document has a window of an item.
+
+    Repeated rows, and copies without an id, share a key. Their places are merged, so one text bounds a key's rows.
+    """
     windows = _window_shingles(benchmark, window_words)
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     frequencies = materialize(_document_shingles(texts, widths, windows).groupBy("shingle").count())
@@ -85,7 +88,7 @@ def _occurrences(texts: DataFrame, benchmark: DataFrame, window_words: int) -> D
     fits = (length <= F.col("n_words")) & start.between(F.col("first"), F.col("n_words") - length)
     is_contained = F.when(fits, F.slice("nearby", start - F.col("first") + 1, length) == F.col("window"))
     verified = candidates.join(prefixes, "shingle").where(is_contained)
-    return verified.select("key", "n_words", "item_id", start.alias("start"), (start + length).alias("end"))
+    return verified.select("key", "n_words", "item_id", start.alias("start"), (start + length).alias("end")).distinct()
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

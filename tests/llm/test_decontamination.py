@@ -3,7 +3,9 @@ import re
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from epitally.llm import decontamination
 from epitally.llm.decontamination import benchmark_contamination, drop_contaminated, find_contamination
 from tests.llm.support import DOCUMENTS, column, documents, prose, specified, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -70,5 +72,19 @@ def test_odd_rows(spark):
     assert_same_rows(clean.select("doc_id", "text"), [row for row, found in zip(rows, expected) if not found[-1]])
 
 
+def test_copies_under_one_key_are_merged_before_their_spans_are(spark, monkeypatch):
+    item, occurrences, places = prose(1, 20), decontamination._occurrences, []
+
+    def counting(*arguments):
+        places.append((found := occurrences(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(decontamination, "_occurrences", counting)
+    copies = spark.range(3_000).select(F.lit(None).cast("bigint").alias("doc_id"), F.lit(item).alias("text"))
+    found = find_contamination(copies, benchmark(spark, [(1, item)]))
+    assert_same_rows(found.groupBy("n_hit", "contaminated").count(), [(20, True, 3_000)])
+    assert places == [8]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert column(find_contamination(documents(spark, ["some words"]), benchmark(spark, [])), "n_hit") == [0]
